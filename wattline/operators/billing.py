@@ -210,3 +210,9 @@ def settle_invoices(pays: DataFrame, invoices: DataFrame, payments: DataFrame) -
                .withColumn("updated_at", F.coalesce("_paid_at", "updated_at"))
                .drop("_paid_at"))
     return {"outcomes": outcomes, "payments": new_payments, "invoices": updated}
+
+
+def list_tariffs(tariffs: DataFrame) -> DataFrame:
+    """All tariffs by name (code point order, NULL last), then id, whatever their validity dates."""
+    w = Window.orderBy(F.col("name").asc_nulls_last(), F.col("id"))
+    return tariffs.select("*", F.row_number().over(w).cast("int").alias("position"))

@@ -33,3 +33,8 @@ def payment_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.reconcile_payments(table(spark, data_dir, "invoices"), table(spark, data_dir, "payments"))
+
+
+def list_tariffs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tariffs ordered by name. The table is a small fixed catalogue, so one ordered window is fine."""
+    return billing.list_tariffs(table(spark, data_dir, "tariffs")).select("id", "name", "currency", "position")

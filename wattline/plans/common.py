@@ -17,3 +17,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def calls(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
     """Distinct calls of one route from the data folder's request log, with typed bodies."""
     return rq.route_requests(table(spark, data_dir, "api_requests"), route)
+
+
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one run of a job, inside the cluster's shared checkpoint folder."""
+    import uuid
+
+    from wattline.session import checkpoint_dir
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/wattline-out/{name}-{uuid.uuid4().hex}"

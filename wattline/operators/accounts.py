@@ -55,11 +55,12 @@ def register_users(signups: DataFrame, users: DataFrame) -> dict[str, DataFrame]
     r = r.join(winners, "email", "left")
     won = ~F.col("_bad") & F.col("_exists").isNull() & (F.col("_first") == F.col("req_id"))
     r = r.withColumn("reason", F.when(F.col("_bad"), F.lit("bad_request")).when(~won, F.lit("email_taken")))
-    accepted = assign_ids(r.where(F.col("reason").isNull()), users, id_col="user_id")
-    new_users = accepted.select(F.col("user_id").alias("id"), "email", "password_hash", "name", "phone",
+    accepted = assign_ids(r.where(F.col("reason").isNull()).drop("user_id"), users, id_col="new_user_id")
+    new_users = accepted.select(F.col("new_user_id").alias("id"), "email", "password_hash", "name", "phone",
                                 F.lit("driver").alias("role"), F.col("req_ts").alias("created_at"),
                                 F.col("req_ts").alias("updated_at"))
-    outcomes = r.join(accepted.select("req_id", "user_id"), "req_id", "left").select("req_id", "reason", "user_id")
+    outcomes = r.join(accepted.select("req_id", F.col("new_user_id").alias("_new")), "req_id", "left").select(
+        "req_id", "reason", F.col("_new").alias("user_id"))
     return {"outcomes": outcomes, "new_users": new_users, "accepted": accepted}
 
 

@@ -19,6 +19,7 @@ from wattline.functions.intervals import overlap_candidates
 from wattline.functions.ordering import assign_ids, first_per_key
 from wattline.functions.timeparse import iso_to_utc
 from wattline.operators.grouped import fold_booking_island
+from wattline.session import materialize
 
 BLOCKING = ("pending", "confirmed", "in_progress")
 CANCELLABLE = ("pending", "confirmed")
@@ -160,7 +161,7 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, sessions: DataFrame
     ``outcomes`` (req_id, reason, booking_id), the appended ``new_bookings`` rows
     and the full ``bookings`` table after the batch.
     """
-    r = parse_windows(requests)
+    r = materialize(parse_windows(requests))
     r = r.withColumn("reason", F.when(~F.col("body_ok"), F.lit("bad_request")).otherwise(window_reason()))
     r = check_booking_connector(r, connectors)
     r = r.withColumn("reason", F.coalesce("reason", "connector_reason")).drop("connector_reason")
@@ -170,9 +171,10 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, sessions: DataFrame
     flagged = (checked.join(taken, "req_id").join(busy, "req_id")
                .withColumn("reason", F.when(F.col("slot_taken"), F.lit("slot_taken"))))
     folded = admission_fold(flagged.where(F.col("reason").isNull()))
-    decided = (r.join(flagged.select("req_id", F.col("reason").alias("_snap")), "req_id", "left")
-               .join(folded, "req_id", "left")
-               .withColumn("reason", F.coalesce("reason", "_snap", "fold_reason")).drop("_snap", "fold_reason"))
+    decided = materialize(r.join(flagged.select("req_id", F.col("reason").alias("_snap")), "req_id", "left")
+                          .join(folded, "req_id", "left")
+                          .withColumn("reason", F.coalesce("reason", "_snap", "fold_reason"))
+                          .drop("_snap", "fold_reason"))
     admitted = assign_ids(decided.where(F.col("reason").isNull()), bookings, id_col="booking_id")
     prices = snapshot_prices(admitted.select("req_id", "req_ts", "connector_id"), connectors)
     new_rows = (admitted.join(prices, "req_id")

@@ -20,8 +20,9 @@ def register_users_run(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     out = ac.register_users(calls(spark, data_dir, rq.REGISTER), table(spark, data_dir, "users"))
     tokens = table(spark, data_dir, "refresh_tokens")
     accepted = out["accepted"].where(F.col("refresh_token").isNotNull())
-    issued = ac.record_tokens(accepted.drop("user_id"), out["new_users"].select("id", "email"), tokens)
-    out["new_tokens"] = issued.drop("req_id")
+    issued = ac.record_tokens(accepted, out["new_users"].select("id", "email"), tokens)
+    issued = issued.drop("req_id")
+    out["new_tokens"] = issued
     return out
 
 

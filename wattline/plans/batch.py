@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import billing, bookings, sessions
 from wattline.plans.common import output_folder, table
+from wattline.session import materialize
 from wattline.sources import requests as rq
 from wattline.sources import snapshots
 
@@ -37,12 +38,15 @@ def charge_day(spark: SparkSession, tables: dict[str, DataFrame], log: DataFrame
         return rq.route_requests(today, name)
 
     admitted = bookings.admit_bookings(route(rq.BOOKING), tables["bookings"], tables["sessions"], tables["connectors"])
-    cancelled = bookings.cancel_bookings(route(rq.CANCEL), admitted["bookings"])
-    started = sessions.start_sessions(spark, route(rq.START), tables["sessions"], cancelled["bookings"],
-                                      tables["connectors"])
-    stopped = sessions.stop_sessions(route(rq.STOP), started["sessions"], started["connectors"], started["bookings"],
+    after_admit = materialize(admitted["bookings"])
+    cancelled = bookings.cancel_bookings(route(rq.CANCEL), after_admit)
+    after_cancel = materialize(cancelled["bookings"])
+    started = sessions.start_sessions(spark, route(rq.START), tables["sessions"], after_cancel, tables["connectors"])
+    live = {n: materialize(started[n]) for n in ("sessions", "connectors", "bookings")}
+    stopped = sessions.stop_sessions(route(rq.STOP), live["sessions"], live["connectors"], live["bookings"],
                                      tables["invoices"])
-    settled = billing.settle_invoices(route(rq.PAY), stopped["invoices"], tables["payments"])
+    after_stop = materialize(stopped["invoices"])
+    settled = billing.settle_invoices(route(rq.PAY), after_stop, tables["payments"])
     changed = {"bookings": stopped["bookings"], "sessions": stopped["sessions"], "connectors": stopped["connectors"],
                "invoices": settled["invoices"], "payments": tables["payments"].unionByName(settled["payments"])}
     manifest = snapshots.write_snapshot(spark, changed, dest)

@@ -56,3 +56,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return spark.sparkContext.getCheckpointDir() or local
+
+
+def materialize(df):
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    Used where an intermediate is read several times or feeds the next step of
+    a chain: the plan is computed once, and the lineage is cut so a lost
+    executor recomputes from the written files rather than from the start.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,0 +1,143 @@
+"""Per-connector state functions for ``applyInPandasWithState``.
+
+They depend only on the standard library and pandas and are shipped by value,
+so executors need not have the package installed. State is one JSON text
+holding the connector's status, its active sessions, the bookings already used
+and the events waiting for the watermark.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+import sys
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+SESSION_STATE = T.StructType([T.StructField("blob", T.StringType())])
+SESSION_OUTPUT = T.StructType([
+    T.StructField("req_id", T.LongType()), T.StructField("ts_us", T.LongType()), T.StructField("kind", T.StringType()),
+    T.StructField("reason", T.StringType()), T.StructField("ref", T.LongType()),
+    T.StructField("ref_is_new", T.BooleanType()), T.StructField("session_id", T.LongType()),
+    T.StructField("total", T.StringType()),
+])
+
+GRACE_US = 15 * 60 * 1_000_000
+MAX_ENERGY = 200.0
+TAX_RATE = Decimal("0.10")
+
+
+def _clean(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
+def _event(row) -> dict:
+    keys = ["req_id", "ts_us", "user_id", "kind", "body_ok", "idem", "booking_id", "req_conn", "energy_kwh", "target",
+            "s_user",
+            "s_status", "s_start_us", "s_p", "s_m", "b_user", "b_status", "b_conn", "b_start_us", "b_end_us"]
+    out = {k: _clean(row.get(k)) for k in keys}
+    # NaN energy is data, not a missing value: keep it as a marker.
+    e = row.get("energy_kwh")
+    out["energy_nan"] = isinstance(e, float) and math.isnan(e)
+    return out
+
+
+def _cents(x: Decimal) -> Decimal:
+    return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def _start(st: dict, ev: dict, gkey) -> tuple:
+    if not ev["body_ok"] or ev["req_conn"] is None:
+        return ("bad_request", None, False, None)
+    key, user = ev["idem"], ev["user_id"]
+    if key:
+        hits = [a for a in st["active"] if a["user"] == user and user is not None and a["key"] == key]
+        if hits:
+            best = max(hits, key=lambda a: (a["start"] is not None, a["start"] or 0, a.get("id") or 0, a["ref"] or 0))
+            return ("replayed", best["ref"] if best["new"] else best["id"], bool(best["new"]), None)
+    if ev["booking_id"] is not None:
+        if ev["b_user"] is None or ev["b_user"] != user:
+            return ("not_found", None, False, None)
+        if ev["b_status"] not in ("pending", "confirmed") or ev["booking_id"] in st["used"]:
+            return ("booking_not_active", None, False, None)
+        if ev["b_conn"] != ev["req_conn"]:
+            return ("connector_mismatch", None, False, None)
+        if ev["b_start_us"] is None or ev["b_end_us"] is None or not (
+                ev["b_start_us"] - GRACE_US <= ev["ts_us"] <= ev["b_end_us"] + GRACE_US):
+            return ("outside_grace", None, False, None)
+    if st["status"] != "available":
+        return ("connector_unavailable", None, False, None)
+    st["status"] = "in_use"
+    if ev["booking_id"] is not None:
+        st["used"].append(ev["booking_id"])
+    st["active"].append({"id": None, "ref": ev["req_id"], "new": True, "user": user, "key": key or None,
+                         "start": ev["ts_us"]})
+    return (None, ev["req_id"], True, None)
+
+
+def _stop(st: dict, ev: dict, gkey) -> tuple:
+    e = ev["energy_kwh"]
+    if e is None or ev["energy_nan"] or e < 0 or e > MAX_ENERGY:
+        return ("bad_energy", None, False, None, ev["target"])
+    if ev["s_user"] is None or ev["s_user"] != ev["user_id"]:
+        return ("not_found", None, False, None, ev["target"])
+    live = [a for a in st["active"] if not a["new"] and a["id"] == ev["target"]]
+    if ev["s_status"] != "active" or not live:
+        return ("session_not_active", None, False, None, ev["target"])
+    st["active"] = [a for a in st["active"] if a is not live[0]]
+    if gkey is not None:
+        st["status"] = "available"
+    us = ev["ts_us"] - ev["s_start_us"] if ev["s_start_us"] is not None else 0
+    price = Decimal(ev["s_p"]) if ev["s_p"] is not None else Decimal(0)
+    per_minute = Decimal(ev["s_m"]) if ev["s_m"] is not None else Decimal(0)
+    n = Decimal(repr(float(e))) * price + Decimal(us) * per_minute / Decimal(60_000_000)
+    return (None, None, False, str(_cents(n * (1 + TAX_RATE))), ev["target"])
+
+
+def connector_session_events(key, pdfs, state):
+    """Buffer a connector's events and apply those older than the watermark in request order."""
+    gkey = _clean(key[0]) if key else None
+    if state.exists:
+        st = json.loads(state.get[0])
+    else:
+        st = None
+    for pdf in pdfs:
+        for row in pdf.to_dict("records"):
+            if st is None:
+                init = row.get("init_active")
+                active = json.loads(init) if isinstance(init, str) else []
+                st = {"status": _clean(row.get("init_status")), "used": [], "buf": [],
+                      "active": [{"id": a.get("id"), "ref": None, "new": False, "user": a.get("user"),
+                                  "key": a.get("key"), "start": a.get("start")} for a in active]}
+            st["buf"].append(_event(row))
+    if st is None:
+        return
+    wm = state.getCurrentWatermarkMs() * 1000
+    ready = sorted([e for e in st["buf"] if e["ts_us"] < wm], key=lambda e: (e["ts_us"], e["req_id"]))
+    st["buf"] = [e for e in st["buf"] if e["ts_us"] >= wm]
+    out = []
+    for ev in ready:
+        if ev["kind"] == "start":
+            reason, ref, is_new, total = _start(st, ev, gkey)
+            out.append((ev["req_id"], ev["ts_us"], "start", reason, ref if is_new else None, is_new,
+                        None if is_new else ref, total))
+        else:
+            reason, ref, is_new, total, target = _stop(st, ev, gkey)
+            out.append((ev["req_id"], ev["ts_us"], "stop", reason, None, False, target, total))
+    state.update((json.dumps(st),))
+    if st["buf"]:
+        state.setTimeoutTimestamp(max(min(e["ts_us"] for e in st["buf"]) // 1000, state.getCurrentWatermarkMs()))
+    if out:
+        yield pd.DataFrame(out, columns=[f.name for f in SESSION_OUTPUT.fields])
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

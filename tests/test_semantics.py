@@ -129,14 +129,17 @@ def test_grid_join_equals_brute_force_near_poles_and_antimeridian(spark):
     pts += [(round(rnd.uniform(-3, 3), 6), round(rnd.choice([-1, 1]) * rnd.uniform(178, 180), 6)) for _ in range(60)]
     st = _stations(spark, pts)
     probes = spark.createDataFrame(
-        [(i, lat + rnd.uniform(-0.5, 0.5) if abs(lat) < 89 else lat, lng, rnd.choice([5.0, 50.0, 200.0]), 200)
+        [(i, lat + rnd.uniform(-0.5, 0.5) if abs(lat) < 89 else lat, lng, rnd.choice([5.0, 50.0, 200.0, 1000.0, 3000.0]),
+          200)
          for i, (lat, lng) in enumerate(pts[::3])], "req_id long, lat double, lng double, radius_km double, k int")
-    grid = {(r.req_id, r.station_id) for r in stations.nearby_join(probes, st, cell_deg=1.0).collect()}
     s = stations.located_stations(st)
     brute = (probes.crossJoin(s)
              .withColumn("d", geo.distance_km(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng")))
              .where(F.col("d") < F.col("radius_km")))
-    assert grid == {(r.req_id, r.station_id) for r in brute.collect()}
+    want = {(r.req_id, r.station_id) for r in brute.collect()}
+    for levels in [(1.0,), (0.5, 2.0, 8.0), stations.GRID_LEVELS]:
+        grid = {(r.req_id, r.station_id) for r in stations.nearby_join(probes, st, levels).collect()}
+        assert grid == want, levels
 
 
 def test_distance_on_top_of_a_station_is_zero(spark):

@@ -63,21 +63,26 @@ def blocking_bookings(bookings: DataFrame) -> DataFrame:
     return bookings.where(F.col("status").isin(list(BLOCKING)) & F.col("connector_id").isNotNull())
 
 
-def booking_conflicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
-    """``slot_taken`` per request: a blocking booking on its connector overlaps it (half-open)."""
+def slot_taken_ids(requests: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Distinct ``req_id`` of requests that a blocking booking on their connector overlaps (half-open)."""
     r = requests.select("req_id", "connector_id", F.col("start_time").alias("r_start"),
                         F.col("end_time").alias("r_end"))
     b = blocking_bookings(bookings).select(F.col("connector_id"), F.col("start_time").alias("b_start"),
                                            F.col("end_time").alias("b_end"))
     pairs = overlap_candidates(r, b, "connector_id", "r_start", "r_end", "b_start", "b_end")
-    hits = (pairs.where((F.col("b_end") > F.col("r_start")) & (F.col("b_start") < F.col("r_end")))
+    return (pairs.where((F.col("b_end") > F.col("r_start")) & (F.col("b_start") < F.col("r_end")))
             .select("req_id").distinct())
-    return (requests.select("req_id").join(hits.withColumn("slot_taken", F.lit(True)), "req_id", "left")
+
+
+def booking_conflicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
+    """``slot_taken`` per request: a blocking booking on its connector overlaps it (half-open)."""
+    hits = slot_taken_ids(requests, bookings).withColumn("slot_taken", F.lit(True))
+    return (requests.select("req_id").join(hits, "req_id", "left")
             .select("req_id", F.coalesce("slot_taken", F.lit(False)).alias("slot_taken")))
 
 
-def session_conflicts(requests: DataFrame, sessions: DataFrame) -> DataFrame:
-    """``active_session`` per request: an active session on the connector reaches into the window (closed).
+def active_session_ids(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Distinct ``req_id`` of requests whose connector has an active session reaching into the window.
 
     Open sessions (no end) are reduced to their earliest start per connector
     before the join, so a connector with many open sessions costs one row.
@@ -95,7 +100,12 @@ def session_conflicts(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     by_ended = (overlap_candidates(r, ended, "connector_id", "r_start", "r_end", "s_start", "s_end")
                 .where((F.col("s_start") <= F.col("r_end")) & (F.col("s_end") >= F.col("r_start")))
                 .select("req_id"))
-    hits = by_open.unionByName(by_ended).distinct().withColumn("active_session", F.lit(True))
+    return by_open.unionByName(by_ended).distinct()
+
+
+def session_conflicts(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+    """``active_session`` per request: an active session on the connector reaches into the window (closed)."""
+    hits = active_session_ids(requests, sessions).withColumn("active_session", F.lit(True))
     return (requests.select("req_id").join(hits, "req_id", "left")
             .select("req_id", F.coalesce("active_session", F.lit(False)).alias("active_session")))
 
@@ -128,14 +138,39 @@ def snapshot_json(with_key: bool) -> "F.Column":
 _FOLD_SCHEMA = T.StructType([T.StructField("req_id", T.LongType()), T.StructField("fold_reason", T.StringType())])
 
 
+# Islands up to this many requests are folded inside the JVM; larger ones in pandas.
+JVM_FOLD_LIMIT = 256
+
+_JVM_FOLD = """
+aggregate(
+  _items,
+  named_struct('adm', CAST(array() AS array<struct<s:timestamp_ntz,e:timestamp_ntz>>),
+               'out', CAST(array() AS array<struct<req_id:bigint,fold_reason:string>>)),
+  (acc, x) -> CASE
+    WHEN exists(acc.adm, a -> a.e > x.start_time AND a.s < x.end_time)
+      THEN named_struct('adm', acc.adm,
+                        'out', concat(acc.out, array(named_struct('req_id', x.req_id, 'fold_reason', 'slot_taken'))))
+    WHEN x.active_session
+      THEN named_struct('adm', acc.adm,
+                        'out', concat(acc.out, array(named_struct('req_id', x.req_id,
+                                                                  'fold_reason', 'active_session'))))
+    ELSE named_struct('adm', concat(acc.adm, array(named_struct('s', x.start_time, 'e', x.end_time))),
+                      'out', concat(acc.out, array(named_struct('req_id', x.req_id,
+                                                                'fold_reason', CAST(NULL AS STRING)))))
+  END,
+  acc -> acc.out)
+"""
+
+
 def admission_fold(candidates: DataFrame) -> DataFrame:
     """``fold_reason`` for requests that passed every check against the snapshot except maybe J14.
 
     ``candidates`` carries req_id, req_ts, connector_id, start_time, end_time and
     active_session. Windows of a connector are ordered by start; a new island
     starts where a window begins at or after every earlier end. An island of a
-    single request needs no fold and is decided by an expression; only islands
-    of several requests go through the ordered pandas fold.
+    single request needs no fold; islands of up to ``JVM_FOLD_LIMIT`` requests
+    are folded in request order by a higher-order ``aggregate``; larger islands
+    go through the pandas fold, whose interval search is O(n log n).
     """
     by_start = Window.partitionBy("connector_id").orderBy("start_time", "req_ts", "req_id")
     prev_end = F.max("end_time").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
@@ -145,10 +180,14 @@ def admission_fold(candidates: DataFrame) -> DataFrame:
                .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("connector_id", "_island"))))
     single = islands.where(F.col("_size") == 1).select(
         "req_id", F.when(F.col("active_session"), F.lit("active_session")).alias("fold_reason"))
-    several = (islands.where(F.col("_size") > 1)
-               .select("connector_id", "_island", "req_id", "req_ts", "start_time", "end_time", "active_session")
-               .groupBy("connector_id", "_island").applyInPandas(fold_booking_island, _FOLD_SCHEMA))
-    return single.unionByName(several)
+    item = F.struct("req_ts", "req_id", "start_time", "end_time", "active_session")
+    small = (islands.where((F.col("_size") > 1) & (F.col("_size") <= JVM_FOLD_LIMIT))
+             .groupBy("connector_id", "_island").agg(F.array_sort(F.collect_list(item)).alias("_items"))
+             .select(F.explode(F.expr(_JVM_FOLD)).alias("o")).select("o.req_id", "o.fold_reason"))
+    large = (islands.where(F.col("_size") > JVM_FOLD_LIMIT)
+             .select("connector_id", "_island", "req_id", "req_ts", "start_time", "end_time", "active_session")
+             .groupBy("connector_id", "_island").applyInPandas(fold_booking_island, _FOLD_SCHEMA))
+    return single.unionByName(small).unionByName(large)
 
 
 def admit_bookings(requests: DataFrame, bookings: DataFrame, sessions: DataFrame,
@@ -165,11 +204,13 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, sessions: DataFrame
     r = r.withColumn("reason", F.when(~F.col("body_ok"), F.lit("bad_request")).otherwise(window_reason()))
     r = check_booking_connector(r, connectors)
     r = r.withColumn("reason", F.coalesce("reason", "connector_reason")).drop("connector_reason")
-    checked = r.where(F.col("reason").isNull())
-    taken = booking_conflicts(checked, bookings)
-    busy = session_conflicts(checked, sessions)
-    flagged = (checked.join(taken, "req_id").join(busy, "req_id")
-               .withColumn("reason", F.when(F.col("slot_taken"), F.lit("slot_taken"))))
+    checked = r.where(F.col("reason").isNull()).select("req_id", "req_ts", "connector_id", "start_time", "end_time")
+    taken = slot_taken_ids(checked, bookings).withColumn("slot_taken", F.lit(True))
+    busy = active_session_ids(checked, sessions).withColumn("active_session", F.lit(True))
+    flagged = materialize(
+        checked.join(taken, "req_id", "left").join(busy, "req_id", "left")
+        .withColumn("active_session", F.coalesce("active_session", F.lit(False)))
+        .withColumn("reason", F.when(F.col("slot_taken").isNotNull(), F.lit("slot_taken"))))
     folded = admission_fold(flagged.where(F.col("reason").isNull()))
     decided = materialize(r.join(flagged.select("req_id", F.col("reason").alias("_snap")), "req_id", "left")
                           .join(folded, "req_id", "left")

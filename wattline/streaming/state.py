@@ -140,4 +140,60 @@ def connector_session_events(key, pdfs, state):
         yield pd.DataFrame(out, columns=[f.name for f in SESSION_OUTPUT.fields])
 
 
+BOOKING_EVENTS = T.StructType([
+    T.StructField("connector_id", T.LongType()), T.StructField("kind", T.StringType()),
+    T.StructField("req_id", T.LongType()), T.StructField("ts_us", T.LongType()), T.StructField("user_id", T.LongType()),
+    T.StructField("booking_id", T.LongType()), T.StructField("new_ref", T.LongType()),
+    T.StructField("b_user", T.LongType()), T.StructField("b_status", T.StringType()),
+    T.StructField("start_us", T.LongType()), T.StructField("end_us", T.LongType()),
+    T.StructField("pre_reason", T.StringType()), T.StructField("active_session", T.BooleanType()),
+])
+BOOKING_OUTPUT = T.StructType([
+    T.StructField("req_id", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("booking_id", T.LongType()), T.StructField("new_ref", T.LongType()),
+])
+BLOCKING = ("pending", "confirmed", "in_progress")
+
+
+def decide_connector_bookings(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Apply one connector's released booking and cancel calls in request order.
+
+    Rows of kind 'existing' are the connector's bookings that matter to this
+    release (windows near a request, or named by a cancellation); 'admit' and
+    'cancel' rows are the calls. A cancellation frees its window for later
+    calls, and may cancel a booking admitted earlier in the same release
+    (``new_ref``, the admitting call).
+    """
+    live: dict = {}
+    rows = [{k: _clean(v) for k, v in r.items()} for r in pdf.to_dict("records")]
+    for r in rows:
+        if r["kind"] == "existing":
+            live[("id", r["booking_id"])] = [r["start_us"], r["end_us"], r["b_status"], r["b_user"]]
+    out = []
+    for r in sorted((r for r in rows if r["kind"] != "existing"), key=lambda r: (r["ts_us"], r["req_id"])):
+        if r["kind"] == "admit":
+            if r["pre_reason"] is not None:
+                out.append((r["req_id"], "admit", r["pre_reason"], None, None))
+                continue
+            s, e = r["start_us"], r["end_us"]
+            clash = any(w[2] in BLOCKING and w[0] is not None and w[1] is not None and w[1] > s and w[0] < e
+                        for w in live.values())
+            if clash:
+                out.append((r["req_id"], "admit", "slot_taken", None, None))
+            elif r["active_session"]:
+                out.append((r["req_id"], "admit", "active_session", None, None))
+            else:
+                live[("new", r["req_id"])] = [s, e, "confirmed", r["user_id"]]
+                out.append((r["req_id"], "admit", None, None, r["req_id"]))
+        else:
+            key = ("new", r["new_ref"]) if r["new_ref"] is not None else ("id", r["booking_id"])
+            w = live.get(key)
+            if w is not None and r["user_id"] is not None and w[3] == r["user_id"] and w[2] in ("pending", "confirmed"):
+                w[2] = "cancelled"
+                out.append((r["req_id"], "cancel", None, r["booking_id"], r["new_ref"]))
+            else:
+                out.append((r["req_id"], "cancel", "not_cancellable", r["booking_id"], r["new_ref"]))
+    return pd.DataFrame(out, columns=[f.name for f in BOOKING_OUTPUT.fields])
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

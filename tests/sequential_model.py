@@ -276,3 +276,57 @@ def classify(data_dir: str) -> dict[int, str | None]:
             else:
                 out[r["req_id"]] = None
     return out
+
+
+def delete_vehicles(data_dir: str) -> tuple[dict, dict]:
+    """(reason per call, is_default per surviving vehicle) after the delete calls, in order."""
+    vehicles = {v["id"]: dict(v) for v in rows(data_dir, "vehicles")}
+    used = {b["vehicle_id"] for b in rows(data_dir, "bookings")} | {s["vehicle_id"] for s in rows(data_dir, "sessions")}
+    out = {}
+    for r in calls(data_dir, "DELETE /api/users/vehicles/{vehicle_id}"):
+        v = vehicles.get(r["path_id"])
+        if v is None or v["user_id"] is None or v["user_id"] != r["user_id"]:
+            out[r["req_id"]] = "not_found"
+        elif v["id"] in used:
+            out[r["req_id"]] = "referenced"
+        else:
+            del vehicles[v["id"]]
+            out[r["req_id"]] = None
+            if v["is_default"]:
+                mine = [x for x in vehicles.values() if x["user_id"] == v["user_id"]]
+                if mine:
+                    best = max(mine, key=lambda x: (x["created_at"] is None, x["created_at"] or dt.datetime.min,
+                                                    x["id"]))
+                    for x in mine:
+                        x["is_default"] = x["id"] == best["id"]
+    return out, {k: v["is_default"] for k, v in vehicles.items()}
+
+
+def set_default(data_dir: str) -> dict[int, bool]:
+    vehicles = {v["id"]: dict(v) for v in rows(data_dir, "vehicles")}
+    touched = set()
+    for r in calls(data_dir, "POST /api/users/vehicles/{vehicle_id}/set-default"):
+        v = vehicles.get(r["path_id"])
+        if v is None or v["user_id"] is None or v["user_id"] != r["user_id"]:
+            continue
+        touched.add(v["user_id"])
+        for x in vehicles.values():
+            if x["user_id"] == v["user_id"]:
+                x["is_default"] = x["id"] == v["id"]
+    return {k: v["is_default"] for k, v in vehicles.items() if v["user_id"] in touched}
+
+
+def patch_profiles(data_dir: str) -> dict[int, tuple]:
+    users = {u["id"]: dict(u) for u in rows(data_dir, "users")}
+    touched = {}
+    for r in calls(data_dir, "PATCH /api/users/profile"):
+        u = users.get(r["user_id"])
+        if u is None:
+            continue
+        b = r["parsed"] or {}
+        if isinstance(b.get("name"), str):
+            u["name"] = b["name"]
+        if isinstance(b.get("phone"), str):
+            u["phone"] = b["phone"]
+        touched[u["id"]] = r["req_ts"]
+    return {k: (users[k]["name"], users[k]["phone"], ts) for k, ts in touched.items()}

@@ -54,3 +54,25 @@ def test_register_users(spark, data_dir):
 def test_classify_tokens(spark, data_dir):
     got = {r.req_id: r.reason for r in accounts.classify_tokens_job(spark, data_dir).collect()}
     assert got == model.classify(data_dir)
+
+
+def test_delete_vehicles(spark, data_dir):
+    from wattline.operators import accounts as ac
+    from wattline.plans.common import calls, table
+    from wattline.sources import requests as rq
+
+    out = ac.delete_vehicles(calls(spark, data_dir, rq.VEHICLE_DELETE), table(spark, data_dir, "vehicles"),
+                             table(spark, data_dir, "bookings"), table(spark, data_dir, "sessions"))
+    reasons, defaults = model.delete_vehicles(data_dir)
+    assert {r.req_id: r.reason for r in out["outcomes"].collect()} == reasons
+    assert {r.id: r.is_default for r in out["vehicles"].collect()} == defaults
+
+
+def test_set_default_vehicles(spark, data_dir):
+    got = {r.id: r.is_default for r in accounts.set_default_vehicles_job(spark, data_dir).collect()}
+    assert got == model.set_default(data_dir)
+
+
+def test_patch_profiles(spark, data_dir):
+    got = {r.id: (r.name, r.phone, r.updated_at) for r in accounts.patch_profiles_job(spark, data_dir).collect()}
+    assert got == model.patch_profiles(data_dir)

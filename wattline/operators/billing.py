@@ -216,3 +216,21 @@ def list_tariffs(tariffs: DataFrame) -> DataFrame:
     """All tariffs by name (code point order, NULL last), then id, whatever their validity dates."""
     w = Window.orderBy(F.col("name").asc_nulls_last(), F.col("id"))
     return tariffs.select("*", F.row_number().over(w).cast("int").alias("position"))
+
+
+def revenue_by_station_day(invoices: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Invoiced money per station and UTC day of the session's end.
+
+    Joins each invoice to its session (one invoice per stopped session), then
+    sums amount, tax and total, the paid part of the total (status exactly
+    'paid') and counts invoices. Invoices without a known session are left out.
+    """
+    s = sessions.select(F.col("id").alias("session_id"), "station_id", F.to_date("end_time").alias("day"))
+    joined = invoices.join(s, "session_id", "inner")
+    paid = F.col("status") == "paid"
+    return (joined.groupBy("station_id", "day")
+            .agg(F.count(F.lit(1)).alias("invoices"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("amount"),
+                 F.coalesce(F.sum("tax_amount"), F.lit(0)).cast(MONEY_SUM).alias("tax_amount"),
+                 F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY_SUM).alias("total_amount"),
+                 F.coalesce(F.sum(F.when(paid, F.col("total_amount"))), F.lit(0)).cast(MONEY_SUM).alias("paid_amount")))

@@ -38,3 +38,8 @@ def reconcile_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_tariffs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tariffs ordered by name. The table is a small fixed catalogue, so one ordered window is fine."""
     return billing.list_tariffs(table(spark, data_dir, "tariffs")).select("id", "name", "currency", "position")
+
+
+def revenue_by_station_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoiced amount, tax, total and paid total per station and day."""
+    return billing.revenue_by_station_day(table(spark, data_dir, "invoices"), table(spark, data_dir, "sessions"))

@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ORDER = ("req_ts", "req_id")
+from wattline.session import materialize
 
-# Width of the time buckets used to number new rows, in seconds.
-ID_BUCKET_SECONDS = 3600
+ORDER = ("req_ts", "req_id")
 
 
 def order_key(ts: str = "req_ts", rid: str = "req_id") -> Column:
@@ -27,29 +26,17 @@ def max_id(table: DataFrame, id_col: str = "id") -> DataFrame:
 
 
 def assign_ids(rows: DataFrame, existing: DataFrame, id_col: str = "id", existing_id: str = "id",
-               ts: str = "req_ts", rid: str = "req_id", bucket_seconds: int = ID_BUCKET_SECONDS) -> DataFrame:
+               ts: str = "req_ts", rid: str = "req_id") -> DataFrame:
     """Give ``rows`` fresh ids above ``existing``'s maximum, increasing in request order.
 
-    The rank is computed without moving all rows to one partition: rows are
-    numbered inside time buckets, and each bucket is offset by the row count of
-    all earlier buckets. The bucket table has one row per bucket (its size is
-    bounded by the time span of the batch, not by the row count), and the base id
-    is a single row, so both joins are broadcasts of bounded inputs.
+    The rank in request order comes from :func:`ranked`, which never sorts the
+    whole batch in one partition, and the base id is a single-row broadcast.
     """
-    width = bucket_seconds * 1_000_000
-    bucketed = rows.withColumn(
-        "_bucket", F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(width)).cast("bigint"))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
     base = max_id(existing, existing_id)
-    within = Window.partitionBy("_bucket").orderBy(F.col(ts), F.col(rid))
-    return (bucketed.join(F.broadcast(offsets), "_bucket")
-            .crossJoin(F.broadcast(base))
-            .withColumn(id_col, (F.col("_base") + F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-            .drop("_bucket", "_offset", "_base"))
+    numbered = ranked(rows, [], [F.col(ts), F.col(rid)], name="_rank")
+    return (numbered.crossJoin(F.broadcast(base))
+            .withColumn(id_col, (F.col("_base") + F.col("_rank")).cast("bigint"))
+            .drop("_rank", "_base"))
 
 
 def first_per_key(rows: DataFrame, keys: list[str], ts: str = "req_ts", rid: str = "req_id",
@@ -58,3 +45,40 @@ def first_per_key(rows: DataFrame, keys: list[str], ts: str = "req_ts", rid: str
     agg = F.max if last else F.min
     return (rows.groupBy(*keys).agg(agg(order_key(ts, rid)).alias("_o"))
             .select(*keys, F.col("_o.rid").alias("_first")))
+
+
+# Groups up to this many rows are ranked by a plain window, which sorts a group in one task.
+WINDOW_GROUP_ROWS = 1_000_000
+
+
+def ranked(df: DataFrame, by: list[str], order: list[Column], name: str = "position",
+           partitions: int | None = None, max_group_rows: int = WINDOW_GROUP_ROWS) -> DataFrame:
+    """Add ``name``: the 1-based rank of each row within its ``by`` group under ``order``.
+
+    One aggregate measures the largest group. When it holds at most
+    ``max_group_rows`` rows, a window sorts each group in one task. Otherwise no
+    group is sorted in one task: rows are range-partitioned on the group and
+    sort keys (Spark samples the keys, so a group holding a large share of the
+    rows spans several partitions), the layout is written once so partition ids
+    stay fixed, rows are numbered within each (partition, group), and each
+    group's counts in earlier partitions are added. The offset table has at most
+    one row per (partition, group).
+    """
+    if by:
+        largest = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    else:
+        largest = df.count()
+    if (largest or 0) <= max_group_rows:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("int"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in by] + list(order)
+    laid = materialize(df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()))
+    local = laid.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *by).orderBy(*order)))
+    counts = laid.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col("_pid").alias("_opid"), *[F.col(c).alias(f"_o_{c}") for c in by],
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    cond = [F.col("_pid") == F.col("_opid")] + [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in by]
+    joined = local.join(offsets, cond).drop("_opid", *[f"_o_{c}" for c in by])
+    return (joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_pid", "_local", "_offset"))

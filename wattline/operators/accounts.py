@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.ordering import assign_ids, first_per_key, order_key
+from wattline.functions.ordering import assign_ids, first_per_key, order_key, ranked
 
 TOKEN_DAYS = 30
 PROFILE_COLUMNS = ["id", "email", "name", "phone", "role", "created_at"]
@@ -166,9 +166,9 @@ def list_vehicles(vehicles: DataFrame, user_id: int | None = None) -> DataFrame:
     """Vehicles per user: default first (NULL before true), then newest first (NULL first), then id."""
     if user_id is not None:
         vehicles = vehicles.where(F.col("user_id") == F.lit(user_id))
-    w = Window.partitionBy("user_id").orderBy(F.col("is_default").desc_nulls_first(),
-                                              F.col("created_at").desc_nulls_first(), F.col("id").desc())
-    return vehicles.select("id", "user_id", "is_default", F.row_number().over(w).cast("int").alias("position"))
+    order = [F.col("is_default").desc_nulls_first(), F.col("created_at").desc_nulls_first(), F.col("id").desc()]
+    listed = vehicles.select("id", "user_id", "is_default", "created_at")
+    return ranked(listed, ["user_id"], order).drop("created_at")
 
 
 def delete_vehicles(refs: DataFrame, vehicles: DataFrame, bookings: DataFrame,

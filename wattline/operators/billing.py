@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.ordering import assign_ids, first_per_key
+from wattline.functions.ordering import assign_ids, first_per_key, ranked
 
 ENERGY_SUM = "decimal(20,3)"
 MONEY_SUM = "decimal(20,2)"
@@ -53,8 +53,8 @@ def billing_summary(users: DataFrame, sessions: DataFrame, invoices: DataFrame)
                     F.coalesce("pending_amount", F.lit(0)).cast(MONEY_SUM).alias("pending_amount")))
 
 
-def _newest_first(ts: str = "created_at") -> Window:
-    return Window.partitionBy("user_id").orderBy(F.col(ts).desc_nulls_first(), F.col("id").desc())
+def _newest_first(ts: str = "created_at") -> list:
+    return [F.col(ts).desc_nulls_first(), F.col("id").desc()]
 
 
 def invoice_list(invoices: DataFrame, sessions: DataFrame, stations: DataFrame,
@@ -72,10 +72,10 @@ def invoice_list(invoices: DataFrame, sessions: DataFrame, stations: DataFrame,
                .join(stations.select(F.col("id").alias("station_id"), F.col("name").alias("station_name")),
                      "station_id", "inner")
                .drop("station_id"))
-    return (invoices.join(located, "session_id", "left")
-            .select("id", "user_id", "total_amount", "status", "station_name", "energy_kwh",
-                    "session_start", "session_end",
-                    F.row_number().over(_newest_first()).cast("int").alias("position")))
+    listed = invoices.join(located, "session_id", "left").select(
+        "id", "user_id", "total_amount", "status", "station_name", "energy_kwh", "session_start", "session_end",
+        "created_at")
+    return ranked(listed, ["user_id"], _newest_first()).drop("created_at")
 
 
 def invoice_detail(keys: DataFrame, invoices: DataFrame, sessions: DataFrame, stations: DataFrame,
@@ -112,9 +112,9 @@ def payment_history(payments: DataFrame, invoices: DataFrame, user_id: int | Non
     if user_id is not None:
         payments = payments.where(F.col("user_id") == F.lit(user_id))
     totals = invoices.select(F.col("id").alias("invoice_id"), F.col("total_amount").alias("invoice_total"))
-    return (payments.join(totals, "invoice_id", "inner")
-            .select("id", "user_id", "invoice_id", "amount", "invoice_total",
-                    F.row_number().over(_newest_first()).cast("int").alias("position")))
+    listed = payments.join(totals, "invoice_id", "inner").select(
+        "id", "user_id", "invoice_id", "amount", "invoice_total", "created_at")
+    return ranked(listed, ["user_id"], _newest_first()).drop("created_at")
 
 
 def reconcile_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:

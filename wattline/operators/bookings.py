@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattline.functions.intervals import overlap_candidates
-from wattline.functions.ordering import assign_ids, first_per_key
+from wattline.functions.ordering import assign_ids, first_per_key, ranked
 from wattline.functions.timeparse import iso_to_utc
 from wattline.operators.grouped import fold_booking_island
 from wattline.session import materialize
@@ -279,8 +279,8 @@ def _with_details(facts: DataFrame, stations: DataFrame, connectors: DataFrame)
     return facts.join(s, "station_id", "inner").join(c, "connector_id", "inner")
 
 
-def latest_start_first() -> Window:
-    return Window.partitionBy("user_id").orderBy(F.col("start_time").desc_nulls_first(), F.col("id").desc())
+def latest_start_first() -> list:
+    return [F.col("start_time").desc_nulls_first(), F.col("id").desc()]
 
 
 def booking_history(bookings: DataFrame, stations: DataFrame, connectors: DataFrame,
@@ -291,8 +291,7 @@ def booking_history(bookings: DataFrame, stations: DataFrame, connectors: DataFr
     """
     if user_id is not None:
         bookings = bookings.where(F.col("user_id") == F.lit(user_id))
-    return (_with_details(bookings, stations, connectors)
-            .withColumn("position", F.row_number().over(latest_start_first()).cast("int")))
+    return ranked(_with_details(bookings, stations, connectors), ["user_id"], latest_start_first())
 
 
 def booking_detail(keys: DataFrame, bookings: DataFrame, stations: DataFrame, connectors: DataFrame) -> DataFrame:

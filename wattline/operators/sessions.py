@@ -270,12 +270,12 @@ def stop_sessions(stops: DataFrame, sessions: DataFrame, connectors: DataFrame,
 def session_history(sessions: DataFrame, stations: DataFrame, connectors: DataFrame,
                     user_id: int | None = None) -> DataFrame:
     """Sessions with station and connector details, latest start first per user (others dropped)."""
+    from wattline.functions.ordering import ranked
     from wattline.operators.bookings import _with_details, latest_start_first
 
     if user_id is not None:
         sessions = sessions.where(F.col("user_id") == F.lit(user_id))
-    return (_with_details(sessions, stations, connectors)
-            .withColumn("position", F.row_number().over(latest_start_first()).cast("int")))
+    return ranked(_with_details(sessions, stations, connectors), ["user_id"], latest_start_first())
 
 
 def active_sessions(sessions: DataFrame, stations: DataFrame, connectors: DataFrame,

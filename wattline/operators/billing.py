@@ -188,18 +188,18 @@ def settle_invoices(pays: DataFrame, invoices: DataFrame, payments: DataFrame) -
     unpaid = found & ~bad & ~F.coalesce(F.col("_status") == "paid", F.lit(False))
     candidates = r.withColumn("_candidate", unpaid)
     winners = first_per_key(candidates.where("_candidate"), ["invoice_id"])
-    judged = candidates.join(winners, "invoice_id", "left")
+    checked = candidates.join(winners, "invoice_id", "left")
     won = F.col("_candidate") & (F.col("_first") == F.col("req_id"))
-    judged = judged.withColumn(
+    checked = checked.withColumn(
         "reason", F.when(bad, F.lit("bad_request")).when(~found, F.lit("not_found"))
         .when(~won, F.lit("already_paid")))
-    accepted = judged.where(F.col("reason").isNull())
+    accepted = checked.where(F.col("reason").isNull())
     with_ids = assign_ids(accepted, payments, id_col="payment_id")
     new_payments = with_ids.select(
         F.col("payment_id").alias("id"), "invoice_id", "user_id", F.col("_total").alias("amount"),
         "payment_method", transaction_id().alias("transaction_id"), F.lit("completed").alias("status"),
         F.col("req_ts").alias("created_at"), F.col("req_ts").alias("updated_at"))
-    outcomes = (judged.join(with_ids.select("req_id", "payment_id"), "req_id", "left")
+    outcomes = (checked.join(with_ids.select("req_id", "payment_id"), "req_id", "left")
                 .select("req_id", "invoice_id", "reason", "payment_id",
                         F.when(F.col("reason").isNull(), F.col("_total")).alias("amount"),
                         F.when(F.col("reason").isNull(), transaction_id()).alias("transaction_id")))

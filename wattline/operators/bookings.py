@@ -163,7 +163,7 @@ aggregate(
 
 
 def admission_fold(candidates: DataFrame) -> DataFrame:
-    """``fold_reason`` for requests that passed every check against the snapshot except maybe J14.
+    """``fold_reason`` for requests that passed every snapshot check except perhaps the active-session one.
 
     ``candidates`` carries req_id, req_ts, connector_id, start_time, end_time and
     active_session. Windows of a connector are ordered by start; a new island

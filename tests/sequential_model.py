@@ -330,3 +330,73 @@ def patch_profiles(data_dir: str) -> dict[int, tuple]:
             u["phone"] = b["phone"]
         touched[u["id"]] = r["req_ts"]
     return {k: (users[k]["name"], users[k]["phone"], ts) for k, ts in touched.items()}
+
+
+def add_vehicles(data_dir: str) -> dict[int, tuple]:
+    next_id = max([v["id"] for v in rows(data_dir, "vehicles")] or [0])
+    out = {}
+    for r in calls(data_dir, "POST /api/users/vehicles"):
+        if r["user_id"] is None:
+            continue
+        next_id += 1
+        flag = (r["parsed"] or {}).get("is_default") is True
+        out[r["req_id"]] = (next_id, r["user_id"], flag)
+    return out
+
+
+def patch_vehicles(data_dir: str) -> dict[int, str | None]:
+    owners = {v["id"]: v["user_id"] for v in rows(data_dir, "vehicles")}
+    return {r["req_id"]: None if r["path_id"] in owners and owners[r["path_id"]] is not None
+            and owners[r["path_id"]] == r["user_id"] else "not_found"
+            for r in calls(data_dir, "PATCH /api/users/vehicles/{vehicle_id}")}
+
+
+def record_tokens(data_dir: str) -> dict[int, tuple]:
+    by_email = {u["email"]: u["id"] for u in rows(data_dir, "users")}
+    next_id = max([t["id"] for t in rows(data_dir, "refresh_tokens")] or [0])
+    out = {}
+    for r in calls(data_dir, "POST /api/auth/login"):
+        b = r["parsed"] or {}
+        tok, email = b.get("refresh_token"), b.get("email")
+        if not isinstance(tok, str) or not isinstance(email, str) or email not in by_email:
+            continue
+        next_id += 1
+        out[r["req_id"]] = (by_email[email], hashlib.sha256(tok.encode("utf-8")).hexdigest(),
+                            r["req_ts"] + dt.timedelta(days=30))
+    return out
+
+
+def revoke_tokens(data_dir: str) -> dict[int, object]:
+    first = {}
+    for r in calls(data_dir, "POST /api/auth/logout"):
+        tok = (r["parsed"] or {}).get("refresh_token")
+        if isinstance(tok, str):
+            key = (r["user_id"], hashlib.sha256(tok.encode("utf-8")).hexdigest())
+            first.setdefault(key, r["req_ts"])
+    return {t["id"]: t["revoked_at"] if t["revoked_at"] is not None else first.get((t["user_id"], t["token_hash"]))
+            for t in rows(data_dir, "refresh_tokens")}
+
+
+def create_banners(data_dir: str) -> dict[int, tuple]:
+    roles = {u["id"]: u["role"] for u in rows(data_dir, "users")}
+    next_id = max([b["id"] for b in rows(data_dir, "home_banners")] or [0])
+    out = {}
+    for r in calls(data_dir, "POST /api/admin/banners"):
+        b = r["parsed"]
+        if r["user_id"] is None or r["user_id"] not in roles:
+            out[r["req_id"]] = ("unknown_user", None, None)
+            continue
+        if roles[r["user_id"]] not in ("admin", "superadmin"):
+            out[r["req_id"]] = ("forbidden", None, None)
+            continue
+        if b is None or not isinstance(b.get("title"), str) or not isinstance(b.get("image_url"), str):
+            out[r["req_id"]] = ("bad_request", None, None)
+            continue
+        times = {k: b.get(k) for k in ("start_at", "end_at")}
+        parsed = {k: parse_time(v) for k, v in times.items()}
+        if any(times[k] is not None and parsed[k] is None for k in times):
+            out[r["req_id"]] = ("bad_timestamp", None, None)
+            continue
+        next_id += 1
+        out[r["req_id"]] = (None, next_id, parsed["start_at"])
+    return out

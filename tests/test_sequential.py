@@ -76,3 +76,28 @@ def test_set_default_vehicles(spark, data_dir):
 def test_patch_profiles(spark, data_dir):
     got = {r.id: (r.name, r.phone, r.updated_at) for r in accounts.patch_profiles_job(spark, data_dir).collect()}
     assert got == model.patch_profiles(data_dir)
+
+
+def test_add_vehicles(spark, data_dir):
+    got = {r.req_id: (r.vehicle_id, r.user_id, r.is_default) for r in accounts.add_vehicles_job(spark, data_dir).collect()}
+    assert got == model.add_vehicles(data_dir)
+
+
+def test_patch_vehicles(spark, data_dir):
+    got = {r.req_id: r.reason for r in accounts.patch_vehicles_job(spark, data_dir).collect()}
+    assert got == model.patch_vehicles(data_dir)
+
+
+def test_record_tokens(spark, data_dir):
+    got = {r.req_id: (r.user_id, r.token_hash, r.expires_at) for r in accounts.record_tokens_job(spark, data_dir).collect()}
+    assert got == model.record_tokens(data_dir)
+
+
+def test_revoke_tokens(spark, data_dir):
+    got = {r.id: r.revoked_at for r in accounts.revoke_tokens_job(spark, data_dir).collect()}
+    assert got == model.revoke_tokens(data_dir)
+
+
+def test_create_banners(spark, data_dir):
+    got = {r.req_id: (r.reason, r.banner_id, r.start_at) for r in accounts.create_banners_job(spark, data_dir).collect()}
+    assert got == model.create_banners(data_dir)

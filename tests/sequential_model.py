@@ -400,3 +400,38 @@ def create_banners(data_dir: str) -> dict[int, tuple]:
         next_id += 1
         out[r["req_id"]] = (None, next_id, parsed["start_at"])
     return out
+
+
+def rotate_tokens(data_dir: str) -> dict[int, tuple]:
+    ledger = [dict(t) for t in rows(data_dir, "refresh_tokens")]
+    issued: list = []
+    out = {}
+
+    def sha(t):
+        return hashlib.sha256(t.encode("utf-8")).hexdigest() if isinstance(t, str) else None
+
+    for r in calls(data_dir, "POST /api/auth/refresh"):
+        b = r["parsed"] or {}
+        d, new = sha(b.get("refresh_token")), b.get("new_refresh_token")
+        uid = r["user_id"]
+        matches = [t for t in ledger if uid is not None and d is not None and t["user_id"] == uid
+                   and t["token_hash"] == d]
+        live = [t for t in matches if t["revoked_at"] is None]
+        if not matches:
+            reason = "deferred" if (uid, d) in issued else "token_unknown"
+        elif not live:
+            reason = "token_revoked"
+        elif all(t["expires_at"] < r["req_ts"] for t in live):
+            reason = "token_expired"
+        elif not isinstance(new, str):
+            reason = "bad_request"
+        else:
+            reason = None
+        if reason is None:
+            for t in live:
+                t["revoked_at"] = r["req_ts"]
+            issued.append((uid, sha(new)))
+            out[r["req_id"]] = (None, sha(new))
+        else:
+            out[r["req_id"]] = (reason, None)
+    return out

@@ -101,3 +101,8 @@ def test_revoke_tokens(spark, data_dir):
 def test_create_banners(spark, data_dir):
     got = {r.req_id: (r.reason, r.banner_id, r.start_at) for r in accounts.create_banners_job(spark, data_dir).collect()}
     assert got == model.create_banners(data_dir)
+
+
+def test_rotate_tokens(spark, data_dir):
+    got = {r.req_id: (r.reason, r.new_token_hash) for r in accounts.rotate_tokens_job(spark, data_dir).collect()}
+    assert got == model.rotate_tokens(data_dir)

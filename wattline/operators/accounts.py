@@ -232,9 +232,11 @@ def record_tokens(logins: DataFrame, users: DataFrame, tokens: DataFrame, days:
 def rotate_tokens(refreshes: DataFrame, tokens: DataFrame, days: int = TOKEN_DAYS) -> dict[str, DataFrame]:
     """Refresh calls in request order: a valid token is revoked and its successor recorded.
 
-    A token rotated by an earlier request of the batch is ``token_revoked``; a
-    token first issued by an earlier rotation of this batch is ``deferred`` to
-    the next batch. Returns ``outcomes`` and the updated ``tokens`` ledger.
+    Reasons are those of :func:`classify_tokens`; a token rotated by an earlier
+    request of the batch is ``token_revoked``, a token first issued by an
+    earlier rotation of this batch is ``deferred`` to the next batch, and a
+    valid token sent without its successor is ``bad_request``. Returns
+    ``outcomes`` and the updated ``tokens`` ledger.
     """
     r = classify_tokens(refreshes, tokens)
     issued = (r.where(F.col("new_refresh_token").isNotNull())
@@ -245,12 +247,13 @@ def rotate_tokens(refreshes: DataFrame, tokens: DataFrame, days: int = TOKEN_DAY
     r = r.join(born, "req_id", "left")
     r = r.withColumn("_reason0", F.when((F.col("token_reason") == "token_unknown") & F.col("_deferred").isNotNull(),
                                         F.lit("deferred")).otherwise(F.col("token_reason")))
-    valid = F.col("_reason0").isNull() & F.col("body_ok")
+    no_successor = F.col("new_refresh_token").isNull()
+    valid = F.col("_reason0").isNull() & ~no_successor
     winners = first_per_key(r.where(valid), ["user_id", "_digest"])
     r = r.join(winners, ["user_id", "_digest"], "left")
     won = valid & (F.col("_first") == F.col("req_id"))
-    r = r.withColumn("reason", F.when(~F.col("body_ok"), F.lit("bad_request"))
-                     .when(F.col("_reason0").isNotNull(), F.col("_reason0"))
+    r = r.withColumn("reason", F.when(F.col("_reason0").isNotNull(), F.col("_reason0"))
+                     .when(no_successor, F.lit("bad_request"))
                      .when(~won, F.lit("token_revoked")))
     accepted = r.where(F.col("reason").isNull())
     outcomes = r.select("req_id", "reason", F.when(F.col("reason").isNull(),

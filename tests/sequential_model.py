@@ -435,3 +435,55 @@ def rotate_tokens(data_dir: str) -> dict[int, tuple]:
         else:
             out[r["req_id"]] = (reason, None)
     return out
+
+
+FOREIGN = [("refresh_tokens", "user_id", "users", True), ("vehicles", "user_id", "users", True),
+           ("connectors", "station_id", "stations", True), ("bookings", "user_id", "users", True),
+           ("bookings", "vehicle_id", "vehicles", False), ("bookings", "station_id", "stations", True),
+           ("bookings", "connector_id", "connectors", False), ("sessions", "user_id", "users", True),
+           ("sessions", "vehicle_id", "vehicles", False), ("sessions", "station_id", "stations", True),
+           ("sessions", "connector_id", "connectors", False), ("sessions", "booking_id", "bookings", False),
+           ("invoices", "user_id", "users", True), ("invoices", "session_id", "sessions", False),
+           ("payments", "invoice_id", "invoices", False), ("payments", "user_id", "users", False),
+           ("home_banners", "created_by", "users", False)]
+
+
+def cascade(data_dir: str, requests: list[tuple[str, int]]) -> dict[tuple, tuple]:
+    """(reason, removed_rows) per (table, id), each checked against the tables as given."""
+    tables = {t: rows(data_dir, t) for t in {c for c, _, _, _ in FOREIGN} | {"users", "stations"}}
+    out = {}
+    for root, rid in requests:
+        if not any(r["id"] == rid for r in tables[root]):
+            out[(root, rid)] = ("not_found", 0)
+            continue
+        removed = {(root, rid)}
+        for child, col, parent, cascades in FOREIGN:
+            if cascades and parent == root:
+                removed |= {(child, r["id"]) for r in tables[child] if r[col] == rid}
+        blocked = any((parent, r[col]) in removed and (child, r["id"]) not in removed
+                      for child, col, parent, _ in FOREIGN for r in tables[child] if r[col] is not None)
+        out[(root, rid)] = ("referenced", 0) if blocked else (None, len(removed))
+    return out
+
+
+BANNER_COLUMNS = ["title", "subtitle", "image_url", "cta_text", "cta_action", "priority", "is_active", "start_at",
+                  "end_at", "target_role", "target_city", "target_state", "min_app_version", "max_app_version"]
+
+
+def patch_banners(data_dir: str) -> dict[int, str | None]:
+    roles = {u["id"]: u["role"] for u in rows(data_dir, "users")}
+    known = {b["id"] for b in rows(data_dir, "home_banners")}
+    out = {}
+    for r in calls(data_dir, "PATCH /api/admin/banners/{banner_id}"):
+        b = r["parsed"]
+        if r["user_id"] is None or r["user_id"] not in roles:
+            out[r["req_id"]] = "unknown_user"
+        elif roles[r["user_id"]] not in ("admin", "superadmin"):
+            out[r["req_id"]] = "forbidden"
+        elif r["path_id"] not in known:
+            out[r["req_id"]] = "not_found"
+        elif b is None or any(b.get(k) is not None and parse_time(b.get(k)) is None for k in ("start_at", "end_at")):
+            out[r["req_id"]] = "bad_timestamp"
+        else:
+            out[r["req_id"]] = None
+    return out

@@ -106,3 +106,20 @@ def test_create_banners(spark, data_dir):
 def test_rotate_tokens(spark, data_dir):
     got = {r.req_id: (r.reason, r.new_token_hash) for r in accounts.rotate_tokens_job(spark, data_dir).collect()}
     assert got == model.rotate_tokens(data_dir)
+
+
+def test_cascade_delete(spark, data_dir):
+    from wattline.operators.constraints import cascade_delete
+    from wattline.plans.integrity import snapshot
+
+    tables = snapshot(spark, data_dir)
+    reqs = ([("users", r.id) for r in tables["users"].select("id").collect()]
+            + [("stations", r.id) for r in tables["stations"].select("id").collect()] + [("users", -5)])
+    df = spark.createDataFrame(reqs, "table_name string, id long")
+    got = {(r.table_name, r.id): (r.reason, r.removed_rows) for r in cascade_delete(tables, df)["outcomes"].collect()}
+    assert got == model.cascade(data_dir, reqs)
+
+
+def test_patch_banners(spark, data_dir):
+    got = {r.req_id: r.reason for r in accounts.patch_banners_job(spark, data_dir).collect()}
+    assert got == model.patch_banners(data_dir)

@@ -31,7 +31,7 @@ BUCKET_BITS = 18
 MIN_EVIDENCE = 4.0
 STEPS = 300
 LEARNING_RATE = 0.05
-PENALTY = 2e-4
+PENALTY = 5e-5
 FOLDS = 5
 
 #: Bytes that end a word: ASCII characters other than letters and digits.

@@ -106,6 +106,16 @@ def mixed(docs: DataFrame, size: Column, quality: Column, seed: int = SEED, **ta
         (F.col("size") * (F.col("_epochs") + chosen.cast("long"))).alias("taken"))
 
 
+def drawn_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
+    """The rows of ``docs``, each as many times as the mix takes it."""
+    taken = (mixed(docs, text_size(F.col("text")), text_quality(F.col("text")), seed).where("taken > 0")
+             .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("row_key").alias("_row"))
+             .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_key") == F.col("_row"))
+    return (docs.withColumn("_key", F.xxhash64("text")).join(taken, same)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns))
+
+
 def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes of every document."""
     docs = read_table(spark, data_dir, "documents")

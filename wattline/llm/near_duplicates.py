@@ -218,6 +218,16 @@ def near_duplicates(docs: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
     return classes.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stand for their class, one per document id; rows without an id stay."""
+    classes = materialize(near_duplicates(docs).where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.min("class_id").alias("class_id"), F.count("*").alias("copies")))
+    dropped = classes.where("doc_id != class_id").select("doc_id")
+    repeated = classes.where("doc_id = class_id AND copies > 1").select("doc_id")
+    single = docs.join(dropped.unionByName(repeated), "doc_id", "left_anti")
+    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of every document, and whether it stands for its class."""
     return near_duplicates(read_table(spark, data_dir, "documents")).withColumn(

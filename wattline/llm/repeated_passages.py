@@ -370,6 +370,23 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return judged.mapInArrow(finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def with_shortened_text(docs: DataFrame) -> DataFrame:
+    """``docs`` (one row per id) with the repeated passages cut from ``text``; rows left without text go.
+
+    Where a cut splits a character, its remaining bytes go too.
+    """
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [bytes(x.as_buffer()).decode("utf-8", "ignore") for x in batch.column("kept")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    texts = without_repeats(docs).where("n_removed < n_bytes").select("doc_id", "kept").mapInArrow(
+        decode, "doc_id long, text string").where("text != ''")
+    rest = docs.drop("text", "n_chars").withColumn("_id", F.col("doc_id").cast("long")).drop("doc_id")
+    joined = texts.withColumn("n_chars", F.length("text").cast("long")).join(rest, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return joined.select([c for c in docs.columns if c in joined.columns])
+
+
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Removed bytes of every document, and the digest of the rest."""
     return without_repeats(read_table(spark, data_dir, "documents")).select(

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.common import read_table
+from wattline.llm.common import materialize, read_table
 
 MIN_PAGES = 5
 MIN_SHARE = 0.2
@@ -166,8 +166,8 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
                                              ["host", "subtrees"])
 
     # the hash 0 stands for the page itself
-    counts = (with_host(pages).mapInArrow(run, "host string, subtrees array<long>")
-              .select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count())
+    counts = materialize(with_host(pages).mapInArrow(run, "host string, subtrees array<long>")
+                         .select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count())
     total = counts.where("subtree = 0").select("host", F.col("count").alias("pages"))
     return (counts.where((F.col("subtree") != 0) & (F.col("count") >= min_pages)).join(total, "host")
             .where(F.col("count") >= F.col("pages") * min_share)

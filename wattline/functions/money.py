@@ -28,7 +28,7 @@ def _round_div(n: Column, d: int) -> Column:
     """n / d rounded half away from zero, as a long number of cents."""
     half = F.lit(d // 2).cast(BIG)
     mag = (F.abs(n) + half).cast(BIG)
-    q = F.floor(mag / F.lit(d).cast(BIG)).cast("bigint")
+    q = F.call_function("div", mag, F.lit(d).cast(BIG))
     return F.when(n < 0, -q).otherwise(q)
 
 

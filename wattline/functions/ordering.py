@@ -47,29 +47,17 @@ def first_per_key(rows: DataFrame, keys: list[str], ts: str = "req_ts", rid: str
             .select(*keys, F.col("_o.rid").alias("_first")))
 
 
-# Groups up to this many rows are ranked by a plain window, which sorts a group in one task.
-WINDOW_GROUP_ROWS = 1_000_000
-
-
 def ranked(df: DataFrame, by: list[str], order: list[Column], name: str = "position",
-           partitions: int | None = None, max_group_rows: int = WINDOW_GROUP_ROWS) -> DataFrame:
+           partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based rank of each row within its ``by`` group under ``order``.
 
-    One aggregate measures the largest group. When it holds at most
-    ``max_group_rows`` rows, a window sorts each group in one task. Otherwise no
-    group is sorted in one task: rows are range-partitioned on the group and
+    No group is sorted in one task: rows are range-partitioned on the group and
     sort keys (Spark samples the keys, so a group holding a large share of the
     rows spans several partitions), the layout is written once so partition ids
     stay fixed, rows are numbered within each (partition, group), and each
     group's counts in earlier partitions are added. The offset table has at most
     one row per (partition, group).
     """
-    if by:
-        largest = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    else:
-        largest = df.count()
-    if (largest or 0) <= max_group_rows:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("int"))
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in by] + list(order)
     laid = materialize(df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()))
@@ -80,5 +68,4 @@ def ranked(df: DataFrame, by: list[str], order: list[Column], name: str = "posit
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     cond = [F.col("_pid") == F.col("_opid")] + [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in by]
     joined = local.join(offsets, cond).drop("_opid", *[f"_o_{c}" for c in by])
-    return (joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_pid", "_local", "_offset"))
+    return joined.withColumn(name, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")

@@ -168,7 +168,7 @@ def list_vehicles(vehicles: DataFrame, user_id: int | None = None) -> DataFrame:
         vehicles = vehicles.where(F.col("user_id") == F.lit(user_id))
     order = [F.col("is_default").desc_nulls_first(), F.col("created_at").desc_nulls_first(), F.col("id").desc()]
     listed = vehicles.select("id", "user_id", "is_default", "created_at")
-    return ranked(listed, ["user_id"], order).drop("created_at")
+    return ranked(listed, ["user_id"], order).drop("created_at").withColumn("position", F.col("position").cast("int"))
 
 
 def delete_vehicles(refs: DataFrame, vehicles: DataFrame, bookings: DataFrame,
@@ -239,7 +239,13 @@ def rotate_tokens(refreshes: DataFrame, tokens: DataFrame, days: int = TOKEN_DAY
     ``outcomes`` and the updated ``tokens`` ledger.
     """
     r = classify_tokens(refreshes, tokens)
-    issued = (r.where(F.col("new_refresh_token").isNotNull())
+    no_successor = F.col("new_refresh_token").isNull()
+    valid = F.col("token_reason").isNull() & ~no_successor
+    winners = first_per_key(r.where(valid), ["user_id", "_digest"])
+    r = r.join(winners, ["user_id", "_digest"], "left")
+    won = valid & (F.col("_first") == F.col("req_id"))
+    # only accepted rotations issue a successor that a later request may present
+    issued = (r.where(won)
               .select(F.col("user_id").alias("_iu"), digest(F.col("new_refresh_token")).alias("_id_digest"),
                       order_key().alias("_io")))
     born = (r.join(issued, (r["user_id"] == issued["_iu"]) & (r["_digest"] == issued["_id_digest"])
@@ -247,11 +253,6 @@ def rotate_tokens(refreshes: DataFrame, tokens: DataFrame, days: int = TOKEN_DAY
     r = r.join(born, "req_id", "left")
     r = r.withColumn("_reason0", F.when((F.col("token_reason") == "token_unknown") & F.col("_deferred").isNotNull(),
                                         F.lit("deferred")).otherwise(F.col("token_reason")))
-    no_successor = F.col("new_refresh_token").isNull()
-    valid = F.col("_reason0").isNull() & ~no_successor
-    winners = first_per_key(r.where(valid), ["user_id", "_digest"])
-    r = r.join(winners, ["user_id", "_digest"], "left")
-    won = valid & (F.col("_first") == F.col("req_id"))
     r = r.withColumn("reason", F.when(F.col("_reason0").isNotNull(), F.col("_reason0"))
                      .when(no_successor, F.lit("bad_request"))
                      .when(~won, F.lit("token_revoked")))

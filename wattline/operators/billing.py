@@ -75,7 +75,7 @@ def invoice_list(invoices: DataFrame, sessions: DataFrame, stations: DataFrame,
     listed = invoices.join(located, "session_id", "left").select(
         "id", "user_id", "total_amount", "status", "station_name", "energy_kwh", "session_start", "session_end",
         "created_at")
-    return ranked(listed, ["user_id"], _newest_first()).drop("created_at")
+    return ranked(listed, ["user_id"], _newest_first()).drop("created_at").withColumn("position", F.col("position").cast("int"))
 
 
 def invoice_detail(keys: DataFrame, invoices: DataFrame, sessions: DataFrame, stations: DataFrame,
@@ -114,7 +114,7 @@ def payment_history(payments: DataFrame, invoices: DataFrame, user_id: int | Non
     totals = invoices.select(F.col("id").alias("invoice_id"), F.col("total_amount").alias("invoice_total"))
     listed = payments.join(totals, "invoice_id", "inner").select(
         "id", "user_id", "invoice_id", "amount", "invoice_total", "created_at")
-    return ranked(listed, ["user_id"], _newest_first()).drop("created_at")
+    return ranked(listed, ["user_id"], _newest_first()).drop("created_at").withColumn("position", F.col("position").cast("int"))
 
 
 def reconcile_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:

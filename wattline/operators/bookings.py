@@ -291,7 +291,7 @@ def booking_history(bookings: DataFrame, stations: DataFrame, connectors: DataFr
     """
     if user_id is not None:
         bookings = bookings.where(F.col("user_id") == F.lit(user_id))
-    return ranked(_with_details(bookings, stations, connectors), ["user_id"], latest_start_first())
+    return ranked(_with_details(bookings, stations, connectors), ["user_id"], latest_start_first()).withColumn("position", F.col("position").cast("int"))
 
 
 def booking_detail(keys: DataFrame, bookings: DataFrame, stations: DataFrame, connectors: DataFrame) -> DataFrame:

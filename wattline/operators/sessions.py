@@ -275,7 +275,7 @@ def session_history(sessions: DataFrame, stations: DataFrame, connectors: DataFr
 
     if user_id is not None:
         sessions = sessions.where(F.col("user_id") == F.lit(user_id))
-    return ranked(_with_details(sessions, stations, connectors), ["user_id"], latest_start_first())
+    return ranked(_with_details(sessions, stations, connectors), ["user_id"], latest_start_first()).withColumn("position", F.col("position").cast("int"))
 
 
 def active_sessions(sessions: DataFrame, stations: DataFrame, connectors: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattline.operators import accounts as ac
 from wattline.operators import banners as bn
 from wattline.operators.constraints import apply_defaults
-from wattline.plans.common import calls, table
+from wattline.plans.common import calls, published, table
 from wattline.sources import requests as rq
 
 
@@ -26,30 +26,39 @@ def register_users_run(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     return out
 
 
-def register_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return register_users_run(spark, data_dir)["outcomes"]
+def register_users_job(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Register every sign-up of the log, with its first token; publishes users and refresh_tokens."""
+    out = register_users_run(spark, data_dir)
+    return published(spark, "register_users", out["outcomes"], {
+        "users": table(spark, data_dir, "users").unionByName(out["new_users"]),
+        "refresh_tokens": table(spark, data_dir, "refresh_tokens").unionByName(out["new_tokens"])}, dest)
 
 
-def patch_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ac.patch_profiles(calls(spark, data_dir, rq.PROFILE), table(spark, data_dir, "users"))["touched"]
+def patch_profiles_job(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    out = ac.patch_profiles(calls(spark, data_dir, rq.PROFILE), table(spark, data_dir, "users"))
+    return published(spark, "patch_profiles", out["touched"], {"users": out["users"]}, dest)
 
 
-def add_vehicles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ac.add_vehicles(calls(spark, data_dir, rq.VEHICLE_ADD), table(spark, data_dir, "vehicles"))["outcomes"]
+def add_vehicles_job(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    out = ac.add_vehicles(calls(spark, data_dir, rq.VEHICLE_ADD), table(spark, data_dir, "vehicles"))
+    return published(spark, "add_vehicles", out["outcomes"], {"vehicles": out["vehicles"]}, dest)
 
 
-def patch_vehicles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ac.patch_vehicles(calls(spark, data_dir, rq.VEHICLE_PATCH), table(spark, data_dir, "vehicles"))["outcomes"]
+def patch_vehicles_job(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    out = ac.patch_vehicles(calls(spark, data_dir, rq.VEHICLE_PATCH), table(spark, data_dir, "vehicles"))
+    return published(spark, "patch_vehicles", out["outcomes"], {"vehicles": out["vehicles"]}, dest)
 
 
-def set_default_vehicles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ac.set_default_vehicles(calls(spark, data_dir, rq.VEHICLE_DEFAULT),
-                                   table(spark, data_dir, "vehicles"))["touched"]
+def set_default_vehicles_job(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    out = ac.set_default_vehicles(calls(spark, data_dir, rq.VEHICLE_DEFAULT),
+            table(spark, data_dir, "vehicles"))
+    return published(spark, "set_default_vehicles", out["touched"], {"vehicles": out["vehicles"]}, dest)
 
 
-def delete_vehicles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ac.delete_vehicles(calls(spark, data_dir, rq.VEHICLE_DELETE), table(spark, data_dir, "vehicles"),
-                              table(spark, data_dir, "bookings"), table(spark, data_dir, "sessions"))["outcomes"]
+def delete_vehicles_job(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    out = ac.delete_vehicles(calls(spark, data_dir, rq.VEHICLE_DELETE), table(spark, data_dir, "vehicles"),
+            table(spark, data_dir, "bookings"), table(spark, data_dir, "sessions"))
+    return published(spark, "delete_vehicles", out["outcomes"], {"vehicles": out["vehicles"]}, dest)
 
 
 def latest_vehicle_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +79,16 @@ def classify_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "req_id", "user_id", F.col("token_reason").alias("reason"))
 
 
-def record_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    logins = calls(spark, data_dir, rq.LOGIN)
-    return ac.record_tokens(logins, table(spark, data_dir, "users"), table(spark, data_dir, "refresh_tokens")).select(
-        "req_id", "user_id", "token_hash", "expires_at")
+def record_tokens_job(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    tokens = table(spark, data_dir, "refresh_tokens")
+    issued = ac.record_tokens(calls(spark, data_dir, rq.LOGIN), table(spark, data_dir, "users"), tokens)
+    return published(spark, "record_tokens", issued.select("req_id", "user_id", "token_hash", "expires_at"),
+                     {"refresh_tokens": tokens.unionByName(issued.drop("req_id"))}, dest)
 
 
-def rotate_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ac.rotate_tokens(calls(spark, data_dir, rq.REFRESH), table(spark, data_dir, "refresh_tokens"))["outcomes"]
+def rotate_tokens_job(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    out = ac.rotate_tokens(calls(spark, data_dir, rq.REFRESH), table(spark, data_dir, "refresh_tokens"))
+    return published(spark, "rotate_tokens", out["outcomes"], {"refresh_tokens": out["tokens"]}, dest)
 
 
 def revoke_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +96,16 @@ def revoke_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "revoked_at")
 
 
-def create_banners_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bn.create_banners(calls(spark, data_dir, rq.BANNER_ADD), table(spark, data_dir, "users"),
-                             table(spark, data_dir, "home_banners"))["outcomes"]
+def create_banners_job(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    out = bn.create_banners(calls(spark, data_dir, rq.BANNER_ADD), table(spark, data_dir, "users"),
+            table(spark, data_dir, "home_banners"))
+    return published(spark, "create_banners", out["outcomes"], {"home_banners": out["banners"]}, dest)
 
 
-def patch_banners_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bn.patch_banners(calls(spark, data_dir, rq.BANNER_PATCH), table(spark, data_dir, "users"),
-                            table(spark, data_dir, "home_banners"))["outcomes"]
+def patch_banners_job(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    out = bn.patch_banners(calls(spark, data_dir, rq.BANNER_PATCH), table(spark, data_dir, "users"),
+            table(spark, data_dir, "home_banners"))
+    return published(spark, "patch_banners", out["outcomes"], {"home_banners": out["banners"]}, dest)
 
 
 def apply_defaults_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline.session import ensure_conf
 from wattline.sources import requests as rq
+from wattline.sources import snapshots
+from wattline.sources.schemas import TABLES
 from wattline.sources.tables import load_table
 
 
@@ -19,6 +21,19 @@ def calls(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
     return rq.route_requests(table(spark, data_dir, "api_requests"), route)
 
 
+def published(spark: SparkSession, name: str, outcomes: DataFrame, changed: dict[str, DataFrame],
+              dest: str | None = None) -> DataFrame:
+    """Publish the tables that a batch changed, with its outcomes, as one snapshot version; returns the outcomes.
+
+    ``dest`` is the snapshot root to publish under, by default a fresh folder in
+    the cluster's checkpoint folder.
+    """
+    root = dest or output_folder(spark, name)
+    changed = {n: df.select(TABLES[n].fieldNames()) for n, df in changed.items()}
+    snapshots.write_snapshot(spark, {**changed, f"{name}_outcomes": outcomes}, root)
+    return snapshots.read_published(spark, root, f"{name}_outcomes")
+
+
 def output_folder(spark: SparkSession, name: str) -> str:
     """A fresh output folder for one run of a job, inside the cluster's shared checkpoint folder."""
     import uuid

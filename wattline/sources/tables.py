@@ -33,7 +33,7 @@ def load_table(spark: SparkSession, name: str, source: str, fmt: str = "parquet"
 
 
 def _check_physical_schema(spark: SparkSession, df: DataFrame, name: str, path: str, fmt: str) -> None:
-    """Fail on a type mismatch between the files and the declared schema.
+    """Fail on a missing column or a type mismatch between the files and the declared schema.
 
     Only the file footer is read (no data), so this is cheap at any scale.
     """
@@ -42,7 +42,9 @@ def _check_physical_schema(spark: SparkSession, df: DataFrame, name: str, path:
     physical = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema.fields}
     for field in TABLES[name].fields:
         found = physical.get(field.name)
-        if found is not None and found != field.dataType:
+        if found is None:
+            raise TypeError(f"{name}.{field.name}: missing from the files")
+        if found != field.dataType:
             raise TypeError(f"{name}.{field.name}: files hold {found.simpleString()}, "
                             f"schema declares {field.dataType.simpleString()}")
 

@@ -97,14 +97,14 @@ def decide_release(released: DataFrame, bookings: DataFrame, sessions: DataFrame
     cancels = released.where(F.col("route") == rq.CANCEL).select("req_id", "req_ts", "user_id",
                                                                  F.col("path_id").alias("target"))
     state = bookings.select(F.col("id").alias("target"), F.col("connector_id").alias("_conn"),
-                            F.col("user_id").alias("_owner"), F.col("status").alias("_status"))
+                            F.lit(True).alias("_exists"))
     cancels = cancels.join(state, "target", "left")
     near = overlap_candidates(
         valid.select("req_id", "connector_id", F.col("start_time").alias("r_s"), F.col("end_time").alias("r_e")),
         bk.blocking_bookings(bookings).select(F.col("id").alias("bid"), "connector_id",
                                               F.col("start_time").alias("b_s"), F.col("end_time").alias("b_e")),
         "connector_id", "r_s", "r_e", "b_s", "b_e").select(F.col("bid").alias("id")).distinct()
-    named = cancels.where(F.col("_conn").isNotNull()).select(F.col("target").alias("id")).distinct()
+    named = cancels.where("_exists").select(F.col("target").alias("id")).distinct()
     existing = (bookings.join(near.unionByName(named).distinct(), "id", "left_semi")
                 .select("connector_id", F.lit("existing").alias("kind"), F.lit(None).cast("long").alias("req_id"),
                         F.lit(None).cast("long").alias("ts_us"), F.lit(None).cast("long").alias("user_id"),
@@ -114,7 +114,7 @@ def decide_release(released: DataFrame, bookings: DataFrame, sessions: DataFrame
                         F.lit(None).cast("string").alias("pre_reason"), F.lit(None).cast("boolean").alias("active_session")))
     base = bookings.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id"))
     spark = released.sparkSession
-    unknown = materialize(cancels.where(F.col("_conn").isNull()).select("req_id", "target"))
+    unknown = materialize(cancels.where(F.col("_exists").isNull()).select("req_id", "target"))
     needs_routing = not unknown.isEmpty()
     # Cancellations naming a booking admitted in this release: (req_id, admitting req_id, connector).
     routing: set = set()

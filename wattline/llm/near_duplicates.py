@@ -207,7 +207,9 @@ def near_duplicates(docs: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
     links = materialize(similar(pairs, elements, at_least))
     # who failed against a hub may still be like another member of that bucket
     failed = tried.join(links, ["doc_id", "hub"], "left_anti").select("doc_id", "bucket")
-    paired = (failed.join(banded.withColumnRenamed("bucket", "other"), "doc_id").where("bucket != other")
+    # bands that no other document has, or where it is the hub and so compared with all, add nothing
+    others = tried.select("doc_id", F.col("bucket").alias("other"))
+    paired = (failed.join(others, "doc_id").where("bucket != other")
               .select("doc_id", F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket")).distinct())
     more = with_hubs(paired).select("doc_id", "hub").distinct().join(pairs, ["doc_id", "hub"], "left_anti")
     roots = components(links.unionByName(similar(more, elements, at_least)))

@@ -41,6 +41,8 @@ SMOOTHING = 0.5
 SLICE_BYTES = 1 << 20
 #: Words per step of the sampling loops, so that their arrays stay in the processor's cache.
 CHUNK = 1 << 15
+#: Pieces of a path looked at first for departures.
+FIRST_LOOK = 512
 #: No noise drawn from 53 random bits is larger.
 MAX_NOISE = 38.0
 NONE = -np.inf
@@ -75,39 +77,44 @@ def build_trie(pieces: Pieces) -> Trie:
 
 
 class Lattice(NamedTuple):
-    """Nodes are places in different words, ordered by their distance to the word's end; node 0.. are the ends."""
-    first: np.ndarray      # node of each word's start
-    distance: np.ndarray   # bytes from node to the end of its word
+    """Nodes are the distinct word endings, ordered by length in bytes; node 0 is the end of every word."""
+    distance: np.ndarray   # length of each node's ending
     edges: np.ndarray      # first edge of each node, and the total
     target: np.ndarray
     piece: np.ndarray
     log_p: np.ndarray      # of the edge, given its node
-    sums: np.ndarray       # running sum of probabilities over all edges
+    up_to: np.ndarray      # chance of the edge or one before it, given its node; infinite for the last
     degree: np.ndarray     # of the edge's node
 
 
-def build_lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, trie: Trie) -> Lattice:
-    """The lattice of the words ``data[starts:ends]``."""
+def build_lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, trie: Trie) -> tuple[Lattice, np.ndarray]:
+    """The lattice of the different words ``data[starts:ends]``, and the node where each starts."""
     lengths = ends - starts
-    order = np.argsort(-lengths, kind="stable")
-    lengths, starts = lengths[order], starts[order]
-    # a level holds the nodes at one distance; only the longest words have far ones
-    width = np.searchsorted(-lengths, -np.arange(lengths[0] + 1), side="right")
-    level = np.concatenate([[0], np.cumsum(width)])
-    distance = np.repeat(np.arange(lengths[0] + 1), width)
-    word = np.arange(level[-1]) - level[distance]
-    at = (starts + lengths)[word] - distance
-    inner = np.arange(level[1], level[-1])
+    begin = np.cumsum(lengths) - lengths
+    at = np.arange(int(lengths.sum())) + np.repeat(starts - begin, lengths)
+    end = np.repeat(ends, lengths)
+    # words share their endings, so each is looked at once
+    sample_of, kind = distinct(ta.span_hashes(data, at, end))
+    distance = (end - at)[sample_of]
+    by_length = np.argsort(distance, kind="stable")
+    node_of = np.empty(len(by_length), np.int32)
+    node_of[by_length] = np.arange(1, len(by_length) + 1, dtype=np.int32)
+    node_at = np.empty(len(data) + 1, np.int32)
+    node_at[at] = node_of[kind]
+    first = node_at[starts]
+    place_of = np.concatenate([[0], at[sample_of][by_length]])
+    distance = np.concatenate([[0], distance[by_length]]).astype(np.int32)
+    nodes = len(distance)
     # walk the trie from every place that begins a character
-    lead = inner[(data[at[inner]] & 0xC0) != 0x80]
-    single = np.zeros(level[-1], np.bool_)
-    found = []
+    lead = 1 + np.flatnonzero((data[place_of[1:]] & 0xC0) != 0x80)
+    single = np.zeros(nodes, np.bool_)
+    ways, found = trie.ways.reshape(-1), []
     for i in range(0, len(lead), CHUNK):
         node = lead[i:i + CHUNK]
-        place, room, state, steps = at[node], distance[node], np.ones(len(node), np.uint16), 0
+        place, room, state, steps = place_of[node], distance[node], np.ones(len(node), np.int64), 0
         size = character_size(data[place])
         while len(node):
-            state = trie.ways[state, data[place + steps]]
+            state = ways[state * 256 + data[place + steps]].astype(np.int64)
             steps += 1
             piece = trie.piece[state]
             hit = np.flatnonzero(piece >= 0)
@@ -118,24 +125,21 @@ def build_lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, trie:
             node, place, room, state, size = node[on], place[on], room[on], state[on], size[on]
     # characters without a piece of their own fall back to bytes
     alone = lead[~single[lead]]
-    size = np.minimum(character_size(data[at[alone]]), distance[alone])
-    for i in range(4):
-        within = alone[size > i]
-        place = at[within] + i
-        source = level[distance[within] - i] + word[within]
-        found.append((source, np.ones(len(source), np.int32), trie.byte_ids[data[place]]))
+    size = np.minimum(character_size(data[place_of[alone]]), distance[alone])
+    source = np.unique(np.concatenate([node_at[place_of[alone[size > i]] + i] for i in range(4)]))
+    found.append((source, np.ones(len(source), np.int32), trie.byte_ids[data[place_of[source]]]))
     # long pieces first: they are likelier, and sampling looks at a node's edges in turn
     source, step, piece = (np.concatenate(x[::-1]) for x in zip(*found))
     by_node = np.argsort(source, kind="stable")
     source, step, piece = source[by_node], step[by_node], piece[by_node]
-    target = level[distance[source] - step] + word[source]
-    edges = np.searchsorted(source, np.arange(level[-1] + 1))
+    target = np.where(step < distance[source], node_at[place_of[source] + step], 0)
+    edges = np.searchsorted(source, np.arange(nodes + 1))
     weight = trie.log_weight[piece]
-    mass = np.full(level[-1], NONE)
-    mass[:level[1]] = 0.0
+    mass = np.full(nodes, NONE)
+    mass[0] = 0.0
     value = np.empty(len(source))
-    for d in range(1, len(level) - 1):
-        a, b = edges[level[d]], edges[level[d + 1]]
+    level = edges[np.searchsorted(distance, np.arange(1, distance[-1] + 2))]
+    for a, b in zip(level[:-1], level[1:]):
         if a == b:
             continue
         value[a:b] = weight[a:b] + mass[target[a:b]]
@@ -148,10 +152,22 @@ def build_lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, trie:
             mass[source[a:b][cuts]] = most + np.log(total)
     reach = np.isfinite(mass[source])
     log_p = np.where(reach, value - np.where(reach, mass[source], 0.0), NONE)
-    first = np.empty(len(order), np.int64)
-    first[order] = level[lengths] + np.arange(len(order))
-    return Lattice(first, distance, edges, target, piece, log_p, np.concatenate([[0.0], np.cumsum(np.exp(log_p))]),
-                   np.repeat(np.diff(edges), np.diff(edges)))
+    degree = np.diff(edges)
+    sums = np.concatenate([[0.0], np.cumsum(np.exp(log_p))])
+    up_to = sums[1:] - np.repeat(sums[edges[:-1]], degree)
+    up_to[edges[1:][degree > 0] - 1] = np.inf
+    return Lattice(distance, edges, target, piece, log_p, up_to, np.repeat(degree, degree)), first
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One index for each distinct value, and which of them each value is."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    head = np.ones(len(order), np.bool_)
+    head[1:] = ordered[1:] != ordered[:-1]
+    kind = np.empty(len(order), np.int32)
+    kind[order] = np.cumsum(head, dtype=np.int32) - 1
+    return order[head], kind
 
 
 def character_size(lead: np.ndarray) -> np.ndarray:
@@ -175,17 +191,15 @@ def walk(lattice: Lattice, node: np.ndarray, key: np.ndarray, end: np.ndarray, s
         steps = []
         while len(who):
             edge = lattice.edges[at]
-            low = lattice.sums[edge]
             place = (to - lattice.distance[at]).astype(np.uint64)
-            aim = low + uniform(row_key + place * np.uint64(ta.INVERSE), salt) * (lattice.sums[lattice.edges[at + 1]] - low)
-            last = lattice.edges[at + 1] - 1
-            on = np.flatnonzero((aim >= lattice.sums[edge + 1]) & (edge < last))
+            aim = uniform(row_key + place * np.uint64(ta.INVERSE), salt)
+            on = np.flatnonzero(aim >= lattice.up_to[edge])
             while len(on):
                 edge[on] += 1
-                on = on[(aim[on] >= lattice.sums[edge[on] + 1]) & (edge[on] < last[on])]
+                on = on[aim[on] >= lattice.up_to[edge[on]]]
             steps.append((who, edge))
             at = lattice.target[edge]
-            on = np.flatnonzero(lattice.distance[at] > 0)
+            on = np.flatnonzero(at)
             who, at, row_key, to = who[on], at[on], row_key[on], to[on]
         count = np.bincount(np.concatenate([w for w, _ in steps]), minlength=len(node[i:i + CHUNK]))
         offsets = np.cumsum(count) - count
@@ -203,7 +217,7 @@ def departures(log_p: np.ndarray, degree: np.ndarray, before: float, value: floa
     ``value`` is the value of the path itself, which bounds them. The sets shrink
     along the path; the result ends where no noise could lift one above the best.
     """
-    size = 128
+    size = FIRST_LOOK
     while True:
         chance = log_p[:size]
         prefix = before + np.cumsum(chance) - chance
@@ -242,7 +256,7 @@ def depart(lattice: Lattice, row: Row, value: float, parent: int, draw: random.R
         mass = before + math.log(rest)
         row.left[parent][at] = mass - math.log(math.exp(mass - value) - math.log(1 - draw.random()))
     new = [edge]
-    while lattice.distance[node := int(lattice.target[new[-1]])]:
+    while node := int(lattice.target[new[-1]]):
         new.append(choose(lattice, range(lattice.edges[node], lattice.edges[node + 1]), draw))
     return at, new, before
 
@@ -267,9 +281,9 @@ def slice_samples(part: ta.Slice, keys: np.ndarray, trie: Trie, k: int) -> Itera
     cuts = np.flatnonzero(begins)
     starts, ends = cuts[:-1], cuts[1:]
     row_of = np.searchsorted(offsets, starts, side="right") - 1
-    _, sample_of, kind = np.unique(ta.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    lattice = build_lattice(data, starts[sample_of], ends[sample_of], trie)
-    node, end_in_row = lattice.first[kind], ends - offsets[row_of]
+    sample_of, kind = distinct(ta.span_hashes(data, starts, ends))
+    lattice, first = build_lattice(data, starts[sample_of], ends[sample_of], trie)
+    node, end_in_row = first[kind], ends - offsets[row_of]
     word_at = np.searchsorted(row_of, np.arange(part.rows + 1))
     fresh = [walk(lattice, node, keys[row_of], end_in_row, s) for s in range(k)]
     piece_at = [np.concatenate([[0], np.cumsum(count)]) for _, count in fresh]
@@ -298,7 +312,7 @@ def slice_samples(part: ta.Slice, keys: np.ndarray, trie: Trie, k: int) -> Itera
                     break
                 at, middle, before = depart(lattice, row, value, parent, draw)
                 old = row.paths[parent][:at]
-                w = a + int(np.count_nonzero(lattice.distance[lattice.target[old]] == 0)) + 1
+                w = a + int(np.count_nonzero(lattice.target[old] == 0)) + 1
                 new = np.concatenate([old, middle, fresh[s][0][piece_at[s][w]:piece_at[s][b]]])
                 before += float(lattice.log_p[middle[0]])
         yield [(lattice.piece[path], total, log_inclusion(total - value)) for path, total in zip(row.paths, row.totals)]

@@ -26,6 +26,8 @@ MAX_EPOCHS = 2.0
 SEED = 17
 #: Documents per key range, about.
 RANGE_ROWS = 5000
+#: Tasks that may share the rows of one source when they are joined to its plan.
+PARTS = 64
 
 
 def text_size(text: Column) -> Column:
@@ -80,8 +82,10 @@ def mixed(docs: DataFrame, size: Column, quality: Column, seed: int = SEED, **ta
                        .withColumn("_budget", F.col("target") - F.col("_epochs") * F.col("source_size")))
 
     def by_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        named = right.withColumnRenamed("source", "_source")
-        return left.join(named, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
+        # a source may hold most rows, so they are dealt out and meet copies of the source's one row
+        copies = right.withColumnRenamed("source", "_source").withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        part = F.pmod(F.xxhash64("doc_id", "row_key"), F.lit(PARTS)) == F.col("_part")
+        return left.join(copies, F.col("source").eqNullSafe(F.col("_source")) & part, how).drop("_source", "_part")
 
     ranges = F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("_rows") / RANGE_ROWS)).alias("_range")
     ranged = by_source(rows, plan).select("*", ranges)

@@ -214,3 +214,32 @@ def test_ranking_splits_large_groups_the_same_way(spark):
         want.update({r[2]: i for i, r in enumerate(mine, start=1)})
     assert plain == split == want
     assert flat == {r[2]: i for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[2])), start=1)}
+
+
+def test_admission_of_a_busy_connector_equals_one_by_one(spark):
+    """One connector holds most requests, in one chain of windows that spans many Arrow batches."""
+    rng = random.Random(4)
+    day = dt.datetime(2024, 5, 1)
+    rows = []
+    for i in range(600):
+        start = day + dt.timedelta(minutes=rng.randrange(3000))
+        rows.append((i, day + dt.timedelta(seconds=rng.randrange(200)), 7 if i % 4 else i % 3, start,
+                     start + dt.timedelta(minutes=rng.randrange(5, 90)), rng.random() < 0.1))
+    want, admitted = {}, []
+    for req_id, _, connector, start, end, busy in sorted(rows, key=lambda r: (r[1], r[0])):
+        if any(c == connector and s < end and start < e for c, s, e in admitted):
+            want[req_id] = "slot_taken"
+        elif busy:
+            want[req_id] = "active_session"
+        else:
+            want[req_id] = None
+            admitted.append((connector, start, end))
+    frame = spark.createDataFrame(rows, "req_id long, req_ts timestamp_ntz, connector_id long, start_time timestamp_ntz, "
+                                        "end_time timestamp_ntz, active_session boolean")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        got = {r.req_id: r.fold_reason for r in bookings.admission_fold(frame).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == want

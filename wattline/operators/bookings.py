@@ -13,12 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wattline.functions.intervals import overlap_candidates
 from wattline.functions.ordering import assign_ids, first_per_key, ranked
 from wattline.functions.timeparse import iso_to_utc
-from wattline.operators.grouped import fold_booking_island
+from wattline.operators.grouped import fold_booking_islands
 from wattline.session import materialize
 
 BLOCKING = ("pending", "confirmed", "in_progress")
@@ -135,59 +134,24 @@ def snapshot_json(with_key: bool) -> "F.Column":
     return F.to_json(F.struct(*fields))
 
 
-_FOLD_SCHEMA = T.StructType([T.StructField("req_id", T.LongType()), T.StructField("fold_reason", T.StringType())])
-
-
-# Islands up to this many requests are folded inside the JVM; larger ones in pandas.
-JVM_FOLD_LIMIT = 256
-
-_JVM_FOLD = """
-aggregate(
-  _items,
-  named_struct('adm', CAST(array() AS array<struct<s:timestamp_ntz,e:timestamp_ntz>>),
-               'out', CAST(array() AS array<struct<req_id:bigint,fold_reason:string>>)),
-  (acc, x) -> CASE
-    WHEN exists(acc.adm, a -> a.e > x.start_time AND a.s < x.end_time)
-      THEN named_struct('adm', acc.adm,
-                        'out', concat(acc.out, array(named_struct('req_id', x.req_id, 'fold_reason', 'slot_taken'))))
-    WHEN x.active_session
-      THEN named_struct('adm', acc.adm,
-                        'out', concat(acc.out, array(named_struct('req_id', x.req_id,
-                                                                  'fold_reason', 'active_session'))))
-    ELSE named_struct('adm', concat(acc.adm, array(named_struct('s', x.start_time, 'e', x.end_time))),
-                      'out', concat(acc.out, array(named_struct('req_id', x.req_id,
-                                                                'fold_reason', CAST(NULL AS STRING)))))
-  END,
-  acc -> acc.out)
-"""
-
-
 def admission_fold(candidates: DataFrame) -> DataFrame:
     """``fold_reason`` for requests that passed every snapshot check except perhaps the active-session one.
 
     ``candidates`` carries req_id, req_ts, connector_id, start_time, end_time and
     active_session. Windows of a connector are ordered by start; a new island
-    starts where a window begins at or after every earlier end. An island of a
-    single request needs no fold; islands of up to ``JVM_FOLD_LIMIT`` requests
-    are folded in request order by a higher-order ``aggregate``; larger islands
-    go through the pandas fold, whose interval search is O(n log n).
+    starts where a window begins at or after every earlier end. Islands cannot
+    affect each other, so they are dealt out, a busy connector's too, and each is
+    folded in request order as its sorted rows stream by.
     """
     by_start = Window.partitionBy("connector_id").orderBy("start_time", "req_ts", "req_id")
     prev_end = F.max("end_time").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    islands = (candidates
-               .withColumn("_new", F.when(prev_end.isNull() | (F.col("start_time") >= prev_end), 1).otherwise(0))
-               .withColumn("_island", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("connector_id", "_island"))))
-    single = islands.where(F.col("_size") == 1).select(
-        "req_id", F.when(F.col("active_session"), F.lit("active_session")).alias("fold_reason"))
-    item = F.struct("req_ts", "req_id", "start_time", "end_time", "active_session")
-    small = (islands.where((F.col("_size") > 1) & (F.col("_size") <= JVM_FOLD_LIMIT))
-             .groupBy("connector_id", "_island").agg(F.array_sort(F.collect_list(item)).alias("_items"))
-             .select(F.explode(F.expr(_JVM_FOLD)).alias("o")).select("o.req_id", "o.fold_reason"))
-    large = (islands.where(F.col("_size") > JVM_FOLD_LIMIT)
-             .select("connector_id", "_island", "req_id", "req_ts", "start_time", "end_time", "active_session")
-             .groupBy("connector_id", "_island").applyInPandas(fold_booking_island, _FOLD_SCHEMA))
-    return single.unionByName(small).unionByName(large)
+    return (candidates
+            .withColumn("_new", F.when(prev_end.isNull() | (F.col("start_time") >= prev_end), 1).otherwise(0))
+            .withColumn("_island", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+            .repartition("connector_id", "_island")
+            .sortWithinPartitions("connector_id", "_island", "req_ts", "req_id")
+            .select("req_id", "connector_id", "_island", "start_time", "end_time", "active_session")
+            .mapInPandas(fold_booking_islands, "req_id long, fold_reason string"))
 
 
 def admit_bookings(requests: DataFrame, bookings: DataFrame, sessions: DataFrame,

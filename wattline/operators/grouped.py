@@ -1,4 +1,4 @@
-"""Per-group pandas functions run by ``applyInPandas``.
+"""Folds over sorted rows, run by ``mapInPandas``.
 
 They depend only on the standard library and pandas, and the module asks
 cloudpickle to ship them by value, so executors can run them without the
@@ -9,34 +9,38 @@ from __future__ import annotations
 
 import bisect
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 
 
-def fold_booking_island(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decide one island of booking requests in request order.
+def fold_booking_islands(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decide booking requests that arrive island by island, each island in request order.
 
-    Admitted windows never overlap each other, so they are kept sorted by start
-    and a new window is checked against its one possible neighbour by bisection.
-    A request that meets an active session is refused without blocking anything.
+    An island may continue in the next frame; only its admitted windows are kept.
+    They never overlap each other, so they stay sorted by start and a new window is
+    checked against its one possible neighbour by bisection. A request that meets an
+    active session is refused without blocking anything.
     """
-    pdf = pdf.sort_values(["req_ts", "req_id"], kind="mergesort")
-    starts: list = []
-    ends: list = []
-    out = []
-    for rid, s, e, busy in zip(pdf["req_id"], pdf["start_time"], pdf["end_time"], pdf["active_session"]):
-        i = bisect.bisect_left(starts, e) - 1
-        if i >= 0 and ends[i] > s:
-            out.append((rid, "slot_taken"))
-        elif busy:
-            out.append((rid, "active_session"))
-        else:
-            j = bisect.bisect_left(starts, s)
-            starts.insert(j, s)
-            ends.insert(j, e)
-            out.append((rid, None))
-    return pd.DataFrame(out, columns=["req_id", "fold_reason"])
+    island, starts, ends = None, [], []
+    for pdf in frames:
+        times = (pdf[name].to_numpy().astype("datetime64[us]").astype("int64").tolist() for name in ("start_time", "end_time"))
+        reasons = []
+        for connector, number, busy, s, e in zip(pdf["connector_id"], pdf["_island"], pdf["active_session"], *times):
+            if (connector, number) != island:
+                island, starts, ends = (connector, number), [], []
+            i = bisect.bisect_left(starts, e) - 1
+            if i >= 0 and ends[i] > s:
+                reasons.append("slot_taken")
+            elif busy:
+                reasons.append("active_session")
+            else:
+                j = bisect.bisect_left(starts, s)
+                starts.insert(j, s)
+                ends.insert(j, e)
+                reasons.append(None)
+        yield pd.DataFrame({"req_id": pdf["req_id"], "fold_reason": pd.Series(reasons, dtype=object, index=pdf.index)})
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -88,8 +88,11 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     # the slogan has no telling tag or name, but stands on every page of its site
     rows = [(1, "http://a.org/1", PAGE % article), (2, "http://a.org/2", None), (3, None, ""), (4, "http://a.org/4", "plain < text")]
     rows += [(i, f"http://b.org/{i}", PAGE % f"<div>Our slogan</div><div><p>story {i}</p></div>") for i in range(10, 20)]
+    # copies of one page aren't a template of its site
+    rows += [(i, f"http://c.org/{i}", PAGE % "<div><p>told once</p></div>") for i in range(20, 28)]
     got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got == {1: "A & B\n\none two three\n\nx < y", 2: "", 3: "", 4: "plain < text"} | {i: f"story {i}" for i in range(10, 20)}
+    assert got == {1: "A & B\n\none two three\n\nx < y", 2: "", 3: "", 4: "plain < text"} | {
+        i: f"story {i}" for i in range(10, 20)} | {i: "told once" for i in range(20, 28)}
 
 
 def brute_passages(rows):

@@ -8,8 +8,8 @@ tags and class names, which serves hosts with too few pages to compare. Text
 inside an ``article`` or ``main`` element is never taken for a template, so that
 passages which many articles quote stay.
 
-Null and empty pages give an empty text. Repeated pages count once per address
-and content towards a template and each keep their own row.
+Null and empty pages give an empty text. Copies of a page count once towards the
+templates of their host and each keep their own row.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm.common import materialize, read_table
+from wattline.session import checkpoint_dir
 
 MIN_PAGES = 5
 MIN_SHARE = 0.2
@@ -130,43 +132,45 @@ def parse(page: str) -> tuple[list[tuple[str, bool, list[int]]], list[int]]:
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """``page_id, url, host, text`` and, where no article is marked, the ``blocks`` left to judge."""
+    """``page_id, url, host, content, text, blocks, subtrees`` of every page.
+
+    ``content`` is a hash of the page and ``subtrees`` has the hashes to count.
+    Where no article is marked, ``text`` is null and ``blocks`` are left to judge.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, rest = [], []
+            texts, rest, subtrees = [], [], []
             for page in batch.column("html").to_pylist():
-                blocks = parse(page or "")[0]
+                blocks, hashes = parse(page or "")
                 article = [text for text, main, _ in blocks if main]
                 texts.append("\n\n".join(article) if article or not blocks else None)
                 rest.append(None if texts[-1] is not None else [{"text": t, "subtrees": h} for t, _, h in blocks])
+                subtrees.append(sorted(set(hashes)))
             kind = pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(texts, pa.string()),
-                 pa.array(rest, kind)], ["page_id", "url", "host", "text", "blocks"])
+                [*(batch.column(c) for c in ("page_id", "url", "host", "content")), pa.array(texts, pa.string()),
+                 pa.array(rest, kind), pa.array(subtrees, pa.list_(pa.int64()))],
+                ["page_id", "url", "host", "content", "text", "blocks", "subtrees"])
 
     return with_host(pages).mapInArrow(
-        run, "page_id long, url string, host string, text string, blocks array<struct<text:string,subtrees:array<long>>>")
+        run, "page_id long, url string, host string, content long, text string, "
+             "blocks array<struct<text:string,subtrees:array<long>>>, subtrees array<long>")
 
 
 def with_host(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    return pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
+    return pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"), F.xxhash64("html").alias("content"))
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Per host, the hashes of subtrees found on at least ``min_pages`` pages and ``min_share`` of the host's pages.
+def site_templates(parsed: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+    """Per host, the hashes of subtrees found on at least ``min_pages`` different pages and ``min_share`` of them all.
 
     A page has few subtrees outside its article, and each template lies on a
     share of the pages, so a host's list is short however many pages it has.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            subtrees = [sorted({0, *parse(page or "")[1]}) for page in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(subtrees, pa.list_(pa.int64()))],
-                                             ["host", "subtrees"])
-
     # the hash 0 stands for the page itself
-    counts = materialize(with_host(pages).mapInArrow(run, "host string, subtrees array<long>")
+    different = parsed.select("host", "content", F.array_union(F.array(F.lit(0).cast("long")), "subtrees").alias("subtrees"))
+    counts = materialize(different.dropDuplicates(["host", "content"])
                          .select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count())
     total = counts.where("subtree = 0").select("host", F.col("count").alias("pages"))
     return (counts.where((F.col("subtree") != 0) & (F.col("count") >= min_pages)).join(total, "host")
@@ -175,11 +179,17 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text`` of every page."""
-    parsed = parsed_pages(pages)
+    """``page_id, url, text`` of every page.
+
+    Pages are parsed once, into a compressed table in the shared checkpoint folder.
+    """
+    spark = pages.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/pages-{uuid.uuid4().hex}"
+    parsed_pages(pages).write.option("compression", "zstd").parquet(folder)
+    parsed = spark.read.parquet(folder)
     marked = parsed.where(F.col("text").isNotNull()).select("page_id", "url", "text")
     kept: Column = F.filter("blocks", lambda b: ~F.arrays_overlap(b["subtrees"], F.coalesce("template", F.array().cast("array<long>"))))
-    unmarked = (parsed.where(F.col("text").isNull()).join(site_templates(pages), "host", "left")
+    unmarked = (parsed.where(F.col("text").isNull()).join(site_templates(parsed), "host", "left")
                 .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text")))
     return marked.unionByName(unmarked)
 

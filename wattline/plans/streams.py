@@ -28,7 +28,7 @@ def stream_billing_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pays = billing.settle_invoices(calls(spark, data_dir, rq.PAY), stopped["invoices"],
                                    table(spark, data_dir, "payments"))["outcomes"]
     pays = pays.join(calls(spark, data_dir, rq.PAY).select("req_id", "req_ts"), "req_id")
-    changes = sb.billing_changes(stops, pays, invoices)
+    changes = sb.billing_changes(stops, pays, stopped["invoices"])
     root = output_folder(spark, "billing-stream")
     (changes.withColumn("_day", F.to_date("event_ts")).repartition("_day").drop("_day")
      .write.mode("overwrite").parquet(f"{root}/changes"))

@@ -28,8 +28,9 @@ def billing_changes(stops: DataFrame, pays: DataFrame, invoices: DataFrame) -> D
 
     ``stops`` holds the stop outcomes with the session owner and energy (req_ts,
     user_id, reason, energy_kwh, amount, total_amount); ``pays`` the settlement
-    outcomes (req_ts, invoice_id, reason). Only paying an invoice that was
-    'pending' changes the pending figures.
+    outcomes (req_ts, invoice_id, reason); ``invoices`` the table after the
+    stops, so that an invoice issued by one can be paid. Only paying an invoice
+    that was 'pending' changes the pending figures.
     """
     stopped = stops.where(F.col("reason").isNull()).select(
         "user_id", F.col("req_ts").cast("timestamp").alias("event_ts"), F.lit(1).cast("bigint").alias("d_sessions"),
@@ -57,23 +58,25 @@ def running_sums(changes: DataFrame) -> DataFrame:
 
 def run_billing_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                        max_files_per_trigger: int = 1) -> None:
-    """Consume every change file under ``source`` (``availableNow``) and append updated totals to ``sink``.
+    """Consume every change file under ``source`` (``availableNow``) and write updated totals to ``sink``.
 
-    Each micro-batch's updated rows are written with their batch id, so the
-    latest totals per user are the rows of the highest batch id. Restarting with
-    the same checkpoint resumes after the last committed batch.
+    The latest totals per user are the rows of the highest batch id. Restarting
+    with the same checkpoint resumes after the last committed batch.
     """
     changes = (spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
                .parquet(source))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(sink)
-
-    query = (running_sums(changes).writeStream.outputMode("update").foreachBatch(write)
+    query = (running_sums(changes).writeStream.outputMode("update")
+             .foreachBatch(lambda batch, batch_id: write_totals(batch, batch_id, sink))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def write_totals(batch: DataFrame, batch_id: int, sink: str) -> None:
+    """Write one micro-batch to its own folder, which a replay of the batch overwrites."""
+    batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+
 def latest_totals(spark: SparkSession, sink: str) -> DataFrame:
     """The most recent running totals per user from the sink."""
     rows = spark.read.parquet(sink)

@@ -29,6 +29,7 @@ from wattline.operators import bookings as bk
 from wattline.session import materialize
 from wattline.sources import requests as rq
 from wattline.sources.schemas import TABLES
+from wattline.streaming.progress import run_to_end
 from wattline.streaming.state import BOOKING_EVENTS, BOOKING_OUTPUT, decide_connector_bookings
 
 LATENESS_MINUTES = 10
@@ -213,10 +214,7 @@ def run_booking_stream(spark: SparkSession, source: str, tables: dict[str, DataF
 
     query = (log.writeStream.foreachBatch(step).option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
-    query.awaitTermination()
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
-                  for p in query.recentProgress for op in (p.get("stateOperators") or []))
-    return {"late": dropped}
+    return {"late": run_to_end(query)}
 
 
 def booking_outcomes(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ from wattline.functions.ordering import assign_ids
 from wattline.sources import requests as rq
 from wattline.sources.schemas import TABLES
 from wattline.sources.tables import decode_price_snapshot
+from wattline.streaming.progress import run_to_end
 from wattline.streaming.state import SESSION_OUTPUT, SESSION_STATE, connector_session_events
 
 LATENESS = "10 minutes"
@@ -105,18 +106,12 @@ def run_session_stream(spark: SparkSession, source: str, tables: dict[str, DataF
 
     query = (decided.writeStream.outputMode("append").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
-                  for p in query.recentProgress for op in (p.get("stateOperators") or []))
-    return {"late": dropped}
+    return {"late": run_to_end(query)}
 
 
 def _done_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
-    try:
-        prior = spark.read.parquet(sink)
-    except Exception:
-        return None
-    return prior.where(F.col("batch_id") < batch_id)
+    # every micro-batch writes its folder, so only the first one has none before it
+    return spark.read.parquet(sink).where(F.col("batch_id") < batch_id) if batch_id else None
 
 
 def number_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink: str, base: int) -> None:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.intervals import overlap_candidates
+from wattline.functions.intervals import overlap_candidates, with_days
 from wattline.functions.ordering import assign_ids, first_per_key, ranked
 from wattline.functions.timeparse import iso_to_utc
 from wattline.operators.grouped import fold_booking_islands
@@ -63,14 +63,23 @@ def blocking_bookings(bookings: DataFrame) -> DataFrame:
 
 
 def slot_taken_ids(requests: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Distinct ``req_id`` of requests that a blocking booking on their connector overlaps (half-open)."""
-    r = requests.select("req_id", "connector_id", F.col("start_time").alias("r_start"),
-                        F.col("end_time").alias("r_end"))
-    b = blocking_bookings(bookings).select(F.col("connector_id"), F.col("start_time").alias("b_start"),
-                                           F.col("end_time").alias("b_end"))
-    pairs = overlap_candidates(r, b, "connector_id", "r_start", "r_end", "b_start", "b_end")
-    return (pairs.where((F.col("b_end") > F.col("r_start")) & (F.col("b_start") < F.col("r_end")))
-            .select("req_id").distinct())
+    """Distinct ``req_id`` of requests that a blocking booking on their connector overlaps (half-open).
+
+    A request is taken if, of the bookings that start before its end, the one
+    that ends last ends after its start. So a running maximum over each
+    connector's day answers all its requests, without pairing them with bookings.
+    """
+    asked = with_days(requests.where(F.col("connector_id").isNotNull()).select("req_id", "connector_id", "start_time", "end_time"),
+                      "start_time", "end_time", "_")
+    booked = with_days(blocking_bookings(bookings).select("connector_id", "start_time", "end_time"), "start_time", "end_time", "_")
+    events = (booked.select("connector_id", "_day", F.col("start_time").alias("_at"), F.col("end_time").alias("_until"))
+              .unionByName(asked.select("connector_id", "_day", F.col("end_time").alias("_at"), "req_id",
+                                        F.col("start_time").alias("_from")), allowMissingColumns=True))
+    # a booking that starts as the request ends comes after it
+    earlier = (Window.partitionBy("connector_id", "_day").orderBy("_at", F.col("req_id").isNull())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (events.withColumn("_reach", F.max("_until").over(earlier))
+            .where(F.col("req_id").isNotNull() & (F.col("_reach") > F.col("_from"))).select("req_id").distinct())
 
 
 def booking_conflicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -141,6 +141,31 @@ def test_nearest_vectors(spark):
     assert nearest.nearest(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_of_one_vector_hide_no_neighbours(spark):
+    rng = np.random.default_rng(4)
+    values = rng.standard_normal((30000, 64))
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    values[::3] = values[0]
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(values)), "embedding": list(values)}))
+    found = collections.defaultdict(set)
+    for r in nearest.nearest(rows, F.col("vec_id") % 300 == 1).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = 0
+    for q in range(1, len(values), 300):
+        scores = values @ values[q]
+        scores[q] = -np.inf
+        hits += len(found[q] & set(np.argsort(-scores, kind="stable")[:20].tolist()))
+    assert hits >= 0.9 * 20 * 100
+
+
+def test_few_vectors_are_all_found(spark):
+    rng = np.random.default_rng(5)
+    for n in (2, 15, 40):
+        rows = spark.createDataFrame([(i, rng.standard_normal(4).tolist()) for i in range(n)], "vec_id long, embedding array<double>")
+        got = collections.Counter(r.query_id for r in nearest.nearest(rows, F.lit(True)).collect())
+        assert got == {i: min(20, n - 1) for i in range(n)}
+
+
 def test_urls_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     changes = spark.createDataFrame(

@@ -95,6 +95,20 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
         i: f"story {i}" for i in range(10, 20)} | {i: "told once" for i in range(20, 28)}
 
 
+def test_templates_are_removed_from_pages_with_an_article(spark):
+    rows = [(i, f"http://a.org/{i}", PAGE % f"<div>Our slogan</div><div><p>story {i}</p></div><article><p>teaser {i}</p><p>quoted by all</p>"
+             "<div>Follow us</div></article>") for i in range(10)]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"story {i}\n\nteaser {i}\n\nquoted by all" for i in range(10)}
+
+
+@pytest.mark.parametrize("wrapper", ['div class="layout has-sidebar"', 'div class="no-sidebar"', 'div class="widget"', "form"])
+def test_wrappers_of_the_article_stay(wrapper):
+    page = PAGE % f"<{wrapper}><article><p>A long story</p></article><aside><article>teaser</article></aside></{wrapper.split()[0]}>"
+    assert [text for text, *_ in html_text.parse(page)] == ["A long story"]
+    assert "plain story" in [text for text, *_ in html_text.parse('<div class="layout has-sidebar"><p>plain story</p></div>')]
+
+
 def brute_passages(rows):
     ordered = sorted(rows, key=lambda r: math.inf if r[0] is None else r[0])
     seen, out = {}, []

@@ -1,12 +1,12 @@
 """Main text of web pages, with the templates of each site removed.
 
-Each page is parsed once into text blocks. Elements outside the marked article
-are hashed as subtrees and counted per host over all pages; a subtree found on
-many pages of its host belongs to the site's template and is deleted with all its
-blocks. Menus, forms, adverts, comments and the like are also recognised by their
-tags and class names, which serves hosts with too few pages to compare. Text
-inside an ``article`` or ``main`` element is never taken for a template, so that
-passages which many articles quote stay.
+Each page is parsed once into text blocks. The elements that hold them are hashed as
+subtrees and counted per host over all pages; a subtree found on many pages of its
+host belongs to the site's template and is deleted with all its blocks. Menus, forms,
+adverts, comments and the like are also recognised by their tags and class names,
+which serves hosts with too few pages to compare; an element around the article is
+never one of these. Paragraphs, headings and quotes inside an ``article`` or ``main``
+element are never taken for a template, so that passages which many articles quote stay.
 
 Null and empty pages give an empty text. Copies of a page count once towards the
 templates of their host and each keep their own row.
@@ -42,53 +42,81 @@ BLOCK = frozenset("""address article aside blockquote body caption dd details di
 footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr
 ul""".split())
 DROPPED = frozenset("nav footer aside form button dialog head".split())
-#: Words of class, id and role values that mark what is not article text.
+#: What never holds the article itself, whatever articles are listed in it.
+ASIDE = frozenset("nav footer aside dialog head".split())
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+MAIN = frozenset(["main", "main-content", "maincontent"])
+#: Words of class, id and role names that mark what is not article text.
 CHROME = frozenset("""ad ads advert advertisement adverts advertising sponsor sponsored promo banner cookie cookies consent
 notice notification alert popup modal menu nav navbar navigation breadcrumb breadcrumbs sidebar footer comment comments
 disqus replies share sharing social newsletter subscribe related widget toolbar search contentinfo complementary""".split())
+#: Words that such a name may have besides; any other word, as in "has-sidebar", gives it another meaning.
+PLACE = frozenset("site page box block area list item items link links button buttons bar body post posts".split())
+COMMENTS = frozenset("comment comments disqus replies".split())
 #: Start tags that end an open element of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 
 
 class Element:
-    __slots__ = ("tag", "start", "dropped", "main", "blocks")
+    """An open element: the dropped elements around it, and whether it lies beside the article, in one, or in its prose."""
+    __slots__ = ("tag", "start", "drops", "beside", "article", "prose", "blocks")
 
-    def __init__(self, tag: str, start: int, dropped: bool, main: bool, blocks: int) -> None:
-        self.tag, self.start, self.dropped, self.main, self.blocks = tag, start, dropped, main, blocks
+    def __init__(self, tag: str, start: int, drops: frozenset[int], beside: bool, article: int, prose: bool, blocks: int) -> None:
+        self.tag, self.start, self.drops, self.beside = tag, start, drops, beside
+        self.article, self.prose, self.blocks = article, prose, blocks
 
 
-def words_of(attributes: str) -> set[str]:
-    return {w for m in NAMES.finditer(attributes) for w in re.split(r"[\s_-]+", "".join(filter(None, m.groups())).lower())}
+class Block:
+    __slots__ = ("text", "drops", "prose", "spans")
 
+    def __init__(self, text: str, drops: frozenset[int], prose: bool) -> None:
+        self.text, self.drops, self.prose, self.spans = text, drops, prose, []
 
-def parse(page: str) -> tuple[list[tuple[str, bool, list[int]]], list[int]]:
-    """The text blocks of a page and the hashes of its subtrees outside the article.
 
-    A block has its text, whether it lies in the article, and the hashes of the
-    subtrees that hold it. Blocks of dropped elements are left out.
+def names_of(attributes: str) -> set[str]:
+    return {n for m in NAMES.finditer(attributes) for n in "".join(filter(None, m.groups())).lower().split()}
+
+
+def marks_of(names: set[str]) -> set[str]:
+    """The words of those names that as a whole mark what is not article text."""
+    marks: set[str] = set()
+    for name in names:
+        words = set(re.findall(r"[^\W\d_]+", name))
+        if words <= CHROME | PLACE:
+            marks |= words & CHROME
+    return marks
+
+
+def parse(page: str) -> list[tuple[str, list[int]]]:
+    """The text blocks of a page, each with the hashes of the subtrees that may condemn it.
+
+    Blocks of dropped elements are left out, and the article's prose has no hashes.
     """
-    blocks: list[tuple[str, bool, list[int]]] = []
-    hashes: list[int] = []
-    stack = [Element("", 0, False, False, 0)]
+    blocks: list[Block] = []
+    #: for each article, the dropped elements around it and whether it lies beside the main one; then the length of its text
+    articles: list[tuple[frozenset[int], bool]] = []
+    lengths: list[int] = []
+    stack = [Element("", 0, frozenset(), False, -1, False, 0)]
     pieces: list[str] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
-        if text and not stack[-1].dropped:
-            blocks.append((text, stack[-1].main, []))
+        if text:
+            inner = stack[-1]
+            blocks.append(Block(text, inner.drops, inner.prose))
+            if inner.article >= 0:
+                lengths[inner.article] += len(text)
 
     def close(depth: int, end: int) -> None:
         flush()
         while len(stack) > depth:
             element = stack.pop()
-            if element.tag in BLOCK and element.tag not in ("html", "body") and not element.main:
-                subtree = hashlib.blake2b(page[element.start:end].encode(), digest_size=8).digest()
-                hashes.append(int.from_bytes(subtree, "big", signed=True))
+            if element.tag in BLOCK and element.tag not in ("html", "body"):
                 for block in blocks[element.blocks:]:
-                    if not block[1]:
-                        block[2].append(hashes[-1])
+                    if not block.prose:
+                        block.spans.append((element.start, end))
 
     def open_at(tags: set[str], barrier: frozenset[str] | set[str]) -> int:
         for depth in range(len(stack) - 1, 0, -1):
@@ -121,31 +149,49 @@ def parse(page: str) -> tuple[list[tuple[str, bool, list[int]]], list[int]]:
             close(depth, token.start())
         if tag not in VOID:
             outer = stack[-1]
-            names = words_of(token["attrs"]) if token["attrs"] else set()
-            dropped = outer.dropped or tag in DROPPED or tag == "header" and not outer.main or (
-                tag not in ("body", "html", "article", "main") or "comment" in names) and not names.isdisjoint(CHROME)
-            stack.append(Element(tag, token.start(), dropped, outer.main or not dropped and (
-                tag in ("article", "main") or "main" in names), len(blocks)))
+            names = names_of(token["attrs"]) if token["attrs"] else set()
+            marks = marks_of(names)
+            comments = not marks.isdisjoint(COMMENTS)
+            drops, article = outer.drops, outer.article
+            if tag in DROPPED or tag == "header" and article < 0 or marks and (
+                    tag not in ("body", "html", "article", "main") or comments):
+                drops = drops | {token.start()}
+            beside = outer.beside or tag in ASIDE or comments
+            if tag in ("article", "main") or not names.isdisjoint(MAIN):
+                article = len(articles)
+                articles.append((drops, beside))
+                lengths.append(0)
+            stack.append(Element(tag, token.start(), drops, beside, article, outer.prose or article >= 0 and tag in PROSE, len(blocks)))
     pieces.append(page[at:])
     close(1, len(page))
-    return blocks, hashes
+    around = max(((n, drops) for n, (drops, beside) in zip(lengths, articles) if not beside),
+                 key=lambda x: x[0], default=(0, frozenset()))[1]
+    hashes: dict[tuple[int, int], int] = {}
+
+    def hash_of(span: tuple[int, int]) -> int:
+        if span not in hashes:
+            subtree = hashlib.blake2b(page[slice(*span)].encode(), digest_size=8).digest()
+            hashes[span] = int.from_bytes(subtree, "big", signed=True)
+        return hashes[span]
+
+    return [(b.text, [hash_of(x) for x in b.spans]) for b in blocks if b.drops <= around]
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, host, content, text, blocks, subtrees`` of every page.
 
     ``content`` is a hash of the page and ``subtrees`` has the hashes to count.
-    Where no article is marked, ``text`` is null and ``blocks`` are left to judge.
+    Where a template may hold some of the text, ``text`` is null and ``blocks`` are left to judge.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, rest, subtrees = [], [], []
             for page in batch.column("html").to_pylist():
-                blocks, hashes = parse(page or "")
-                article = [text for text, main, _ in blocks if main]
-                texts.append("\n\n".join(article) if article or not blocks else None)
-                rest.append(None if texts[-1] is not None else [{"text": t, "subtrees": h} for t, _, h in blocks])
-                subtrees.append(sorted(set(hashes)))
+                blocks = parse(page or "")
+                hashes = {h for _, found in blocks for h in found}
+                texts.append(None if hashes else "\n\n".join(text for text, _ in blocks))
+                rest.append([{"text": t, "subtrees": h} for t, h in blocks] if hashes else None)
+                subtrees.append(sorted(hashes))
             kind = pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("page_id", "url", "host", "content")), pa.array(texts, pa.string()),
@@ -165,7 +211,7 @@ def with_host(pages: DataFrame) -> DataFrame:
 def site_templates(parsed: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """Per host, the hashes of subtrees found on at least ``min_pages`` different pages and ``min_share`` of them all.
 
-    A page has few subtrees outside its article, and each template lies on a
+    A page has few subtrees outside its prose, and each template lies on a
     share of the pages, so a host's list is short however many pages it has.
     """
     # the hash 0 stands for the page itself
@@ -187,11 +233,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     folder = f"{checkpoint_dir(spark).rstrip('/')}/pages-{uuid.uuid4().hex}"
     parsed_pages(pages).write.option("compression", "zstd").parquet(folder)
     parsed = spark.read.parquet(folder)
-    marked = parsed.where(F.col("text").isNotNull()).select("page_id", "url", "text")
+    decided = parsed.where(F.col("text").isNotNull()).select("page_id", "url", "text")
     kept: Column = F.filter("blocks", lambda b: ~F.arrays_overlap(b["subtrees"], F.coalesce("template", F.array().cast("array<long>"))))
-    unmarked = (parsed.where(F.col("text").isNull()).join(site_templates(parsed), "host", "left")
+    judged = (parsed.where(F.col("text").isNull()).join(site_templates(parsed), "host", "left")
                 .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text")))
-    return marked.unionByName(unmarked)
+    return decided.unionByName(judged)
 
 
 def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:

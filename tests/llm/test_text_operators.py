@@ -137,6 +137,14 @@ def test_repeated_passages_equal_brute_force(docs, nothing, monkeypatch, block_b
     assert repeated_passages.without_repeats(nothing).count() == 0
 
 
+def test_shortened_texts_keep_their_own_columns(spark):
+    rows = [(None, prose(i, 30), "en", f"source {i}", 0) for i in range(4)] + [(1, prose(9, 30), "de", None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = repeated_passages.with_shortened_text(docs)
+    assert got.columns == docs.columns
+    assert collections.Counter(map(tuple, got.collect())) == collections.Counter((*r[:4], len(r[1])) for r in rows)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.standard_normal(8).tolist()) for i in range(400)]

@@ -21,19 +21,21 @@ The documents are kept in blocks, in a table bucketed by block, so that answers
 joined to them without moving the text again.
 
 Null and empty texts have nothing to remove. Rows that share an id never remove text
-from each other; documents without an id count as last. Only id and text are read.
+from each other; documents without an id count as last. Other columns are read only
+where asked for, and stay in the blocks beside their text.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from wattline.llm import text_arrays as ta
 from wattline.llm.common import materialize, partitions_for, read_table
@@ -116,7 +118,7 @@ def blocks_of(batch: pa.RecordBatch) -> Iterator[Block]:
 
 
 def write_blocks(docs: DataFrame) -> DataFrame:
-    """``docs`` packed into blocks of whole texts: ``block, ids, offsets, text, grams`` (some sampled grams)."""
+    """``doc_id, text, row`` packed into blocks of whole texts: ``block, ids, offsets, text, grams, rows`` (some sampled grams)."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in ta.slices(batch.column("text"), BLOCK_BYTES):
@@ -125,13 +127,15 @@ def write_blocks(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([ids.tobytes()], pa.binary()), pa.array([part.offsets.tobytes()], pa.binary()),
                      pa.array([part.data.tobytes()], pa.binary()),
-                     pa.array([[part.data[i:i + GRAM].tobytes() for i in some]], pa.list_(pa.binary()))],
-                    ["ids", "offsets", "text", "grams"])
+                     pa.array([[part.data[i:i + GRAM].tobytes() for i in some]], pa.list_(pa.binary())),
+                     pa.ListArray.from_arrays(pa.array([0, part.rows], pa.int32()), batch.column("row").slice(part.first, part.rows))],
+                    ["ids", "offsets", "text", "grams", "rows"])
 
     spark = docs.sparkSession
     name = f"passage_blocks_{uuid.uuid4().hex}"
-    packed = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").mapInArrow(
-        pack, "ids binary, offsets binary, text binary, grams array<binary>")
+    schema = (StructType().add("ids", "binary").add("offsets", "binary").add("text", "binary")
+              .add("grams", ArrayType(BinaryType())).add("rows", ArrayType(docs.schema["row"].dataType)))
+    packed = docs.mapInArrow(pack, schema)
     (packed.withColumn("block", F.monotonically_increasing_id()).write.format("parquet")
      .option("compression", "zstd").option("path", f"{checkpoint_dir(spark).rstrip('/')}/{name}")
      .bucketBy(partitions_for(spark), "block").saveAsTable(name))
@@ -339,9 +343,13 @@ def removed_bytes(block: Block, shared: list[dict], repeated: list[dict], groups
     return np.cumsum(change[:-1]) > 0
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept`` of every row; ``kept`` holds the remaining bytes."""
-    blocks = write_blocks(docs)
+def without_repeats(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+    """``row, doc_id, n_bytes, n_removed, n_spans, kept`` of every row.
+
+    ``kept`` holds the remaining bytes, and ``row`` the id and the ``others`` columns as they were.
+    """
+    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct("doc_id", *others).alias("row"))
+    blocks = write_blocks(packed)
     size = blocks.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = int(size * DENSITY // GROUP_ANCHORS) + 1
     ranges = int(size * DENSITY / 4 // GROUP_RECORDS) + 1
@@ -353,7 +361,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for answers, found, block in zip(batch.column("shared").to_pylist(), batch.column("repeated").to_pylist(), blocks_of(batch)):
+            for answers, found, own, block in zip(batch.column("shared").to_pylist(), batch.column("repeated").to_pylist(),
+                                                  batch.column("rows"), blocks_of(batch)):
                 removed = removed_bytes(block, answers, found, groups, splitters)
                 rows = []
                 for a, b in zip(block.offsets, block.offsets[1:]):
@@ -363,28 +372,31 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     rows.append((int(b - a), n, spans, (block.data[a:b][~flags] if n else block.data[a:b]).tobytes()))
                 ids = pa.array(block.ids, pa.int64(), mask=block.ids == LAST)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, *(pa.array([r[i] for r in rows], pa.int64()) for i in range(3)), pa.array([r[3] for r in rows], pa.binary())],
-                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                    [own.values, ids, *(pa.array([r[i] for r in rows], pa.int64()) for i in range(3)), pa.array([r[3] for r in rows], pa.binary())],
+                    ["row", "doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    judged = blocks.select("block", "ids", "offsets", "text").join(shared, "block", "left").join(repeated, "block", "left")
-    return judged.mapInArrow(finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    judged = blocks.select("block", "ids", "offsets", "text", "rows").join(shared, "block", "left").join(repeated, "block", "left")
+    schema = StructType().add("row", packed.schema["row"].dataType).add("doc_id", "long")
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema = schema.add(name, "long")
+    return judged.mapInArrow(finish, schema.add("kept", "binary"))
 
 
 def with_shortened_text(docs: DataFrame) -> DataFrame:
-    """``docs`` (one row per id) with the repeated passages cut from ``text``; rows left without text go.
+    """``docs`` with the repeated passages cut from ``text``; rows left without text go.
 
     Where a cut splits a character, its remaining bytes go too.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [bytes(x.as_buffer()).decode("utf-8", "ignore") for x in batch.column("kept")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    texts = without_repeats(docs).where("n_removed < n_bytes").select("doc_id", "kept").mapInArrow(
-        decode, "doc_id long, text string").where("text != ''")
-    rest = docs.drop("text", "n_chars").withColumn("_id", F.col("doc_id").cast("long")).drop("doc_id")
-    joined = texts.withColumn("n_chars", F.length("text").cast("long")).join(rest, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.select([c for c in docs.columns if c in joined.columns])
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    kept = without_repeats(docs, others).where("n_removed < n_bytes").select("row", "kept")
+    texts = kept.mapInArrow(decode, StructType().add("row", kept.schema["row"].dataType).add("text", "string")).where("text != ''")
+    new = {"doc_id": F.col("row.doc_id").cast("long"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return texts.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,17 +227,35 @@ def test_token_counts_equal_greedy_matching(docs, nothing):
     following = {t for t in texts if t and " " not in t}
 
     def greedy(word):
-        at = count = 0
+        at = next((e for e in range(len(word), 0, -1) if word[:e] in first), 0)
+        count = 1
         while at < len(word):
-            end = next((e for e in range(len(word), at, -1) if word[at:e] in (following if at else first)), None)
-            if end is None:
-                return 1
-            at, count = end, count + 1
+            end = next((e for e in range(len(word), at, -1) if word[at:e] in following), None)
+            count += 1 if end else len(word[at].encode())
+            at = end or at + 1
         return count
 
     got = [(r.doc_id, r.n_words, r.n_tokens) for r in token_counts.token_counts(docs).collect()]
     assert got == [(i, len(words(t)), sum(map(greedy, words(t)))) for i, t in TEXTS]
     assert token_counts.token_counts(nothing).count() == 0
+    lengths = token_counts.counter(texts, True)
+    for word in ["2024", "7", "ñu", "ça", "être", "ßa", "漢字", "a漢b", "🙂", "x🙂🙂y", *words(prose(6, 500))]:
+        assert lengths[word] == greedy(word)
+
+
+def test_words_without_a_first_piece_count_as_the_model_splits_them(spark):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], vocabulary.MODEL_FILE))
+    texts = ["2024", "7", "ñ", "ç", "漢", "🙂"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_tokens, r.n_unknown) for r in token_counts.token_counts(rows).collect()}
+    assert got == {i: (len(model.encode(t)), 0) for i, t in enumerate(texts)}
+
+
+def test_unknown_words_of_a_vocabulary_without_bytes():
+    lengths = token_counts.Counter(["ab"], ["b", "cde"], False, False)
+    assert [lengths[w] for w in ("ab", "abb", "a", "b", "abc", "abcde")] == [1, 2, -1, -1, -1, 2]
 
 
 def test_near_duplicates(docs, nothing):

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from wattline.llm import filter_audit, packing
+from wattline.llm import filter_audit, packing, phrases
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, part string, n long"
 
@@ -21,7 +21,7 @@ def prose(seed, n):
 #: Made-up texts: null, empty, blank, copies, repeated ids, a very long text, odd white space, no white space.
 TEXTS = [(1, prose(1, 300)), (2, None), (3, ""), (4, " \t\n "), (5, "word"), (6, prose(1, 300)), (6, prose(1, 300)),
          (7, "Word word\x0bwörd x é\n\rÉ # done."), (8, "a b " * 150), (9, prose(2, 9000)), (None, prose(1, 300)),
-         (None, "don't <|endoftext|> l'été"), (10, prose(3, 250) + " $"), (11, "x" * 700 + " " + "x" * 700 + " " + "x" * 699 + "y"),
+         (None, "Don't <|endoftext|> l'été. Été, Σίσυφοσ; İx?! x². a.b, ,. <|ENDOFTEXT|>. <|endoftext|>. e\u0301. Word's"), (10, prose(3, 250) + " $"), (11, "x" * 700 + " " + "x" * 700 + " " + "x" * 699 + "y"),
          (12, "WORD " * 260), (13, "word"), (14, "日本語" * 50)]
 
 
@@ -125,3 +125,48 @@ def test_transducer_figures(docs):
         texts = [t or "" for i, t in TEXTS if i == r.doc_id]
         assert tuple(r[2:7]) in [(len(words(t)), len(set(words(t))), len(re.findall("[A-Z]", t)), len(t), len(re.findall(r"[#$%&*|]", t)))
                                  for t in texts]
+
+
+def phrases_by_hand(rows, least, reported):
+    count, n = collections.Counter(), collections.Counter()
+    for _, text, lang in rows:
+        lang = lang or "und"
+        text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", text):
+            w = re.findall(r"[^\x20\x09]+", piece)
+            n[lang] += len(w)
+            count.update((lang, tuple(w[i:i + size])) for size in (1, 2, 3) for i in range(len(w) - size + 1))
+    found = {k: v for k, v in count.items() if len(k[1]) > 1 and v >= least}
+    longer = [(lang, p[i:i + 2], v) for (lang, p), v in found.items() if len(p) == 3 for i in (0, 1)]
+    held = {(lang, p) for lang, p, v in longer if 100 * v >= 50 * count[lang, p]}
+    result = collections.defaultdict(list)
+    for (lang, p), a in found.items():
+        if (lang, p) not in held:
+            cuts = [(10**6 * a * a // (count[lang, p[:k]] * count[lang, p[k:]]), k) for k in range(1, len(p))]
+            score, k = min(cuts)
+            result[lang].append((-score, -a, " ".join(p).encode(), count[lang, p[:k]], count[lang, p[k:]]))
+    return [(lang, rank, p.decode(), -a, left, right, n[lang], -score) for lang, found in result.items()
+            for rank, (score, a, p, left, right) in enumerate(sorted(found)[:reported], 1)]
+
+
+def test_collocations_equal_counting_by_hand(spark, docs, nothing):
+    # made-up texts of few words, so that phrases recur; stops, odd white space and copies among them
+    rng = np.random.default_rng(8)
+    vocabulary = ["the", "The", "café", "of", "ÉTÉ", "x-ray", "new", "york", "a", "\t", ".", "!", "\n", "\x0b", "日本"]
+    rows = [(i, " ".join(rng.choice(vocabulary, rng.integers(0, 120))), (None, "en", "fr", "und")[i % 4]) for i in range(60)]
+    rows += [(100 + i, rows[5][1] + " new york" * 5, "en") for i in range(20)] + [(r.doc_id, r.text, r.lang) for r in docs.collect()]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5)
+    for least, reported in ((10, 2000), (2, 15)):
+        got = sorted(tuple(r) for r in phrases.collocations(table, least=least, reported=reported).collect())
+        assert got == sorted(phrases_by_hand(rows, least, reported)) and len(got) > 20
+    assert phrases.collocations(nothing).count() == 0
+
+
+def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
+    # made-up counts
+    a, left, right = 4_000_000_007, 4_100_000_011, 5_000_000_029
+    table = spark.createDataFrame([("en", "x y", 2, a), ("en", "x", 1, left), ("en", "y", 1, right), ("en", "", 0, 10**13)],
+                                  "lang string, phrase string, words int, a long")
+    monkeypatch.setattr(phrases, "frequent_phrases", lambda *_: table)
+    assert [tuple(r) for r in phrases.collocations(table).collect()] == [
+        ("en", 1, "x y", a, left, right, 10**13, 10**6 * a * a // (left * right))]

@@ -47,7 +47,10 @@ ID_BYTES = 4
 
 
 class WordTokens(dict):
-    """Little-endian 32-bit token ids of words. The tokenizer must drop white space and never join across it."""
+    """Little-endian 32-bit token ids of words.
+
+    The tokenizer must ignore case and white space, and never join letters with what is not one.
+    """
 
     def __init__(self, path: str) -> None:
         super().__init__()
@@ -56,7 +59,6 @@ class WordTokens(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.split = re.compile(WORD).findall
-        self.plain = re.compile(r"[^\W\d_]+[.,]?").fullmatch
         suffix = self.tokenizer.model.end_of_word_suffix
         self.is_end = np.zeros(self.tokenizer.get_vocab_size(), np.bool_)
         self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
@@ -66,8 +68,13 @@ class WordTokens(dict):
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __missing__(self, word: str) -> bytes:
-        found = self.earlier.get(word)
-        return self.remember(word, self.ids(word).tobytes() if found is None else found)
+        found, letters = self.earlier.get(word), stem(word)
+        if found is None:
+            if letters != word and letters.isalpha():
+                found = self[letters] + (self[word[len(letters):]] if len(letters) < len(word) else b"")
+            else:
+                found = self.ids(word).tobytes()
+        return self.remember(word, found)
 
     def remember(self, word: str, ids: bytes) -> bytes:
         if len(word) <= LONGEST_REMEMBERED:
@@ -78,25 +85,30 @@ class WordTokens(dict):
         return ids
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words together, which is faster, if the marks of word ends tell them apart.
-
-        Letters make one unit at least, and a stop after them another, so if there are no more
-        ends than that in all, each end is where it is expected.
-        """
+        """Encode words of letters together, which is faster. Each has one end at least; with no more in all, they tell them apart."""
         ids = self.ids(" ".join(words))
         ends = np.flatnonzero(self.is_end[ids]) + 1
-        units = np.cumsum([1 + (w[-1] in ".,") for w in words])
-        if len(ends) == units[-1]:
+        if len(ends) == len(words):
             data, start = ids.tobytes(), 0
-            for word, end in zip(words, (ends[units - 1] * ID_BYTES).tolist()):
+            for word, end in zip(words, (ends * ID_BYTES).tolist()):
                 self.remember(word, data[start:end])
                 start = end
 
     def encode(self, text: str) -> bytes:
-        found = self.split(text)
-        if new := [w for w in set(found) if w not in self and w not in self.earlier and self.plain(w)]:
-            self.learn(new)
-        return b"".join([self[w] for w in found])
+        words = self.split(text)
+        ids = list(map(self.get, words))
+        if None in ids:
+            new = {stem(w) for w, known in zip(words, ids) if known is None}
+            if new := [w for w in new if w.isalpha() and w not in self and w not in self.earlier]:
+                self.learn(new)
+            ids = map(self.__getitem__, words)
+        return b"".join(ids)
+
+
+def stem(word: str) -> str:
+    """The word without stops after it; in lower case if all tokenizers agree on what that is."""
+    word = word.rstrip(".,;:!?")
+    return word.lower() if word.isascii() else word
 
 
 class Piece(NamedTuple):

@@ -92,6 +92,19 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bytes of all spans, one after the other; spans may overlap."""
+    lengths = ends - starts
+    return data[np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)]
+
+
+def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans as an Arrow column of texts."""
+    offsets = np.append(0, np.cumsum(ends - starts))
+    column = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(spans(data, starts, ends))])
+    return column.cast(pa.string())
+
+
 def table(characters: bytes) -> np.ndarray:
     """A table of 256 flags that marks the given bytes."""
     flags = np.zeros(256, np.bool_)

@@ -23,6 +23,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -58,6 +59,8 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.of_plain = Tokenizer.from_file(path)
+        self.of_plain.normalizer = None  # it changes no ASCII in lower case
         self.split = re.compile(WORD).findall
         suffix = self.tokenizer.model.end_of_word_suffix
         self.is_end = np.zeros(self.tokenizer.get_vocab_size(), np.bool_)
@@ -65,7 +68,8 @@ class WordTokens(dict):
         self.earlier: dict[str, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        tokenizer = self.of_plain if text.isascii() and text.islower() else self.tokenizer
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __missing__(self, word: str) -> bytes:
         found, letters = self.earlier.get(word), stem(word)
@@ -99,12 +103,20 @@ class WordTokens(dict):
         ids = list(map(self.get, words))
         if None in ids:
             new = {stem(w) for w, known in zip(words, ids) if known is None}
-            if new := [w for w in new if w.isalpha() and w not in self and w not in self.earlier]:
-                self.learn(new)
+            new = [w for w in new if w.isalpha() and w not in self and w not in self.earlier]
+            for plain in (True, False):
+                if some := [w for w in new if w.isascii() == plain]:
+                    self.learn(some)
             ids = map(self.__getitem__, words)
         return b"".join(ids)
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """One memory for all tasks of a Python worker."""
+    return WordTokens(path)
+
+
 def stem(word: str) -> str:
     """The word without stops after it; in lower case if all tokenizers agree on what that is."""
     word = word.rstrip(".,;:!?")
@@ -210,7 +222,7 @@ def packed(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = C
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokens(path).encode
+        encode = word_tokens(path).encode
         end = np.array([end_token], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
 

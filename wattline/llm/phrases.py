@@ -21,7 +21,6 @@ table gives no phrases.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -109,12 +108,15 @@ def longest_phrases(dictionary: DataFrame, longest: int = LONGEST) -> DataFrame:
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> DataFrame:
     """``lang, phrase, words, a``: all phrases found ``least`` times or more, and each language's words as the empty phrase."""
+    counts = longest_phrases(chunks(docs, longest), longest)
     words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    level, levels = longest_phrases(chunks(docs, longest), longest), []
-    for length in range(longest, -1, -1):
-        levels.append(level.where((F.col("a") >= least) if length else F.lit(True)).withColumn("words", words).where(F.col("words") == length))
-        level = level.groupBy("lang", F.substring_index("phrase", " ", length - 1).alias("phrase")).agg(F.sum("a").alias("a"))
-    return reduce(DataFrame.unionByName, levels)
+    for length in range(longest, 0, -1):
+        # phrases of this length are counted in full now: those kept stay as they are, and all but longer ones go on shortened
+        kept = F.when((F.col("words") >= length) & (F.col("a") >= least), F.col("phrase"))
+        shortened = F.when(F.col("words") <= length, F.substring_index("phrase", " ", length - 1))
+        counts = (counts.withColumn("words", words).select("lang", "a", F.explode(F.array(kept, shortened)).alias("phrase"))
+                  .where("phrase IS NOT NULL").groupBy("lang", "phrase").agg(F.sum("a").alias("a")))
+    return counts.withColumn("words", words)
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, reported: int = REPORTED) -> DataFrame:

@@ -48,8 +48,6 @@ CLASSES[list(b"#$%&*|")] = SYMBOL
 CLASSES[0x80:0xC0] = CONTINUATION
 #: What the transducer notes at a byte.
 BEGINS, ENDS, IS_CAPITAL, IS_SYMBOL, IS_CHARACTER = 1, 2, 4, 8, 16
-#: Longer words are compared one by one.
-LONG_WORD = 64
 LAST_ID = (1 << 63) - 1
 
 
@@ -69,20 +67,6 @@ def transducer() -> np.ndarray:
 NOTES = transducer()
 
 
-def same_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Whether the spans of equal length that begin at ``a`` and ``b`` hold equal bytes."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    same = np.ones(len(a), np.bool_)
-    for k in range(0, min(int(length.max(initial=0)), LONG_WORD), 8):
-        rows = np.flatnonzero(length > k)
-        unused = (8 * np.maximum(8 - (length[rows] - k), 0)).astype(np.uint64)
-        same[rows] &= ((eights[a[rows] + k] ^ eights[b[rows] + k]) << unused) == 0
-    for i in np.flatnonzero(same & (length > LONG_WORD)):
-        same[i] = np.array_equal(data[a[i]:a[i] + length[i]], data[b[i]:b[i] + length[i]])
-    return same
-
-
 def distinct_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
     """Different words of each row. All words are inserted at once; those that meet another word try the next slot."""
     mask = (1 << (2 * len(starts)).bit_length()) - 1
@@ -96,7 +80,7 @@ def distinct_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows:
         owner = table[slot[waiting]]
         seen = (rows[owner] == rows[waiting]) & (length[owner] == length[waiting])
         check = np.flatnonzero(seen & (owner != waiting))
-        seen[check] = same_bytes(data, starts[owner[check]], starts[waiting[check]], length[waiting[check]])
+        seen[check] = ta.same_bytes(data, starts[owner[check]], starts[waiting[check]], length[waiting[check]])
         waiting = waiting[~seen]
         slot[waiting] = (slot[waiting] + 1) & mask
     return np.bincount(rows[table[table >= 0]], minlength=n_rows)

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import heapq
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -32,7 +31,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.common import WORD, read_table
+from wattline.llm import text_arrays as ta
+from wattline.llm.common import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 4096
@@ -44,6 +44,9 @@ LEAST_ITEM = 64
 #: New words remembered before those not met since the last time are forgotten, and the longest of them.
 REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
+#: Bytes of text in which each word is looked up once, and new words encoded together.
+SLICE_BYTES = 4 << 20
+LEARNED = 500
 ID_BYTES = 4
 
 
@@ -61,7 +64,6 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.of_plain = Tokenizer.from_file(path)
         self.of_plain.normalizer = None  # it changes no ASCII in lower case
-        self.split = re.compile(WORD).findall
         suffix = self.tokenizer.model.end_of_word_suffix
         self.is_end = np.zeros(self.tokenizer.get_vocab_size(), np.bool_)
         self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
@@ -98,17 +100,30 @@ class WordTokens(dict):
                 self.remember(word, data[start:end])
                 start = end
 
-    def encode(self, text: str) -> bytes:
-        words = self.split(text)
-        ids = list(map(self.get, words))
-        if None in ids:
-            new = {stem(w) for w, known in zip(words, ids) if known is None}
-            new = [w for w in new if w.isalpha() and w not in self and w not in self.earlier]
-            for plain in (True, False):
-                if some := [w for w in new if w.isascii() == plain]:
-                    self.learn(some)
-            ids = map(self.__getitem__, words)
-        return b"".join(ids)
+    def of_words(self, words: list[str]) -> list[bytes]:
+        new = {stem(w) for w in words if w not in self}
+        new = [w for w in new if w.isalpha() and w not in self and w not in self.earlier]
+        for plain in (True, False):
+            some = [w for w in new if w.isascii() == plain]
+            for i in range(0, len(some), LEARNED):
+                self.learn(some[i:i + LEARNED])
+        return [self[w] for w in words]
+
+    def of_texts(self, part: ta.Slice) -> list[np.ndarray]:
+        """The token ids of each text of a slice. Words that recur in the slice are looked up once."""
+        starts, ends, rows = ta.words(part, ta.WHITE_SPACE)
+        _, first, which = np.unique(ta.span_hashes(part.data, starts, ends), return_index=True, return_inverse=True)
+        same = first[which]
+        length = ends - starts
+        if (length[same] != length).any() or not ta.same_bytes(part.data, starts[same], starts, length).all():
+            first = which = np.arange(len(starts))  # two words share a hash
+        data = part.data.tobytes()
+        found = self.of_words([data[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+        last = np.cumsum([len(ids) // ID_BYTES for ids in found], dtype=np.int64)
+        begin = np.append(0, last)[:-1]
+        ids = ta.spans(np.frombuffer(b"".join(found), "<u4"), begin[which], last[which])
+        tokens = np.append(0, np.cumsum((last - begin)[which]))
+        return np.split(ids, tokens[np.searchsorted(rows, np.arange(1, part.rows))])
 
 
 @lru_cache(maxsize=1)
@@ -222,19 +237,18 @@ def packed(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = C
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokens(path).encode
-        end = np.array([end_token], "<u4").tobytes()
+        tokens, end = word_tokens(path), np.array([end_token], "<u4")
         sequence = TaskContext.get().partitionId() << 40
 
-        def sealed(names: list[int | None], texts: list[bytes]) -> pa.RecordBatch:
+        def sealed(names: list[int | None], texts: list[np.ndarray]) -> pa.RecordBatch:
             nonlocal sequence
-            lengths = [len(t) // ID_BYTES for t in texts]
+            lengths = [len(t) for t in texts]
             rows = []
             for pieces in sequences_of(lengths, capacity):
                 offset = 0
                 for doc, start, length in pieces:
-                    ids = texts[doc][start * ID_BYTES:(start + length) * ID_BYTES]
-                    rows.append((names[doc], start, length, ids, lengths[doc], sequence, offset))
+                    ids = texts[doc][start:start + length]
+                    rows.append((names[doc], start, length, ids.tobytes(), lengths[doc], sequence, offset))
                     offset += length
                 sequence += 1
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
@@ -243,13 +257,14 @@ def packed(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = C
 
         names, texts, waiting = [], [], 0
         for batch in batches:
-            for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                names.append(name)
-                texts.append(encode(text.as_py() or "") + end)
-                waiting += len(texts[-1]) // ID_BYTES
-                if waiting >= WINDOWS * capacity:
-                    yield sealed(names, texts)
-                    names, texts, waiting = [], [], 0
+            for part in ta.slices(batch.column("text"), SLICE_BYTES):
+                for name, ids in zip(batch.column("doc_id").slice(part.first, part.rows).to_pylist(), tokens.of_texts(part)):
+                    names.append(name)
+                    texts.append(np.append(ids, end))
+                    waiting += len(texts[-1])
+                    if waiting >= WINDOWS * capacity:
+                        yield sealed(names, texts)
+                        names, texts, waiting = [], [], 0
         if names:
             yield sealed(names, texts)
 

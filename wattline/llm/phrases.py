@@ -7,10 +7,11 @@ may reach beyond them, and a phrase belongs to the chunk in which it begins. Spa
 counts equal chunks; phrases are then read from each different chunk once and weighted
 with its count.
 
-Each word sends the longest phrase that begins with it. Shorter phrases are beginnings of
-longer ones, so their counts follow by shortening step by step, down to the empty phrase,
-whose count is the number of words. Parts of a phrase are at least as frequent as the
-whole, so only phrases above the threshold are kept for scoring.
+A phrase is at most as frequent as its parts. So words are counted first, then pairs of
+frequent words, then longer phrases whose beginning and end are both frequent. A bitmap
+of hashes tells which those are; where two share a bit, a phrase is counted in vain, but
+none is missed. The bitmap grows with the frequent phrases up to ``MOST_BITS``; beyond
+that it leaves more phrases to be counted, with the same result.
 
 Texts are split into pieces at stops and line ends, and phrases stay within a piece. Only
 A-Z change to lower case. Null texts count as empty, a null language as ``und``. Rows
@@ -21,14 +22,16 @@ table gives no phrases.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.llm import text_arrays as ta
-from wattline.llm.common import materialize, read_table
+from wattline.llm.common import materialize, read_table, stored
 
 LONGEST = 3
 LEAST_COUNT = 10
@@ -37,6 +40,10 @@ CONTAINED_PERCENT = 50
 REPORTED = 2000
 #: Mean number of words in a chunk.
 PERIOD = 32
+#: Bits of the bitmap for each frequent phrase, in all at most (128 MB), and in one block.
+BITS_EACH = 16
+MOST_BITS = 1 << 30
+BLOCK_BITS = 1 << 15
 
 BREAKS = ta.table(b".,;:!?\n\x0b\x0c\r")
 SEPARATORS = BREAKS | ta.table(b" \t")
@@ -88,35 +95,64 @@ def chunks(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
             .groupBy("lang", "chunk", "own").agg(F.count("*").alias("times")))
 
 
-def longest_phrases(dictionary: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """``lang, phrase, a``: how often each phrase is the longest that begins with some word."""
+def phrase_counts(dictionary: DataFrame, size: int, known: Broadcast | None = None) -> DataFrame:
+    """``lang, phrase, a``: phrases of ``size`` words, those whose beginning and end are both in the bitmap ``known``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in ta.slices(batch.column("chunk")):
                 starts, ends, rows = ta.words(part, SEPARATORS)
                 ends_piece = np.append((rows[1:] != rows[:-1]) | (part.data[ends[:-1]] == NEW_PIECE), True)
-                first = np.searchsorted(rows, np.arange(part.rows))
                 own = batch.column("own").slice(part.first, part.rows).to_numpy()
-                counted = np.arange(len(rows)) < (first + own)[rows]
-                phrases = ta.strings(part.data, starts[counted], ends[last_in_reach(ends_piece, longest - 1)[counted]])
-                at = pa.array(rows[counted] + part.first)
-                yield pa.RecordBatch.from_arrays([batch.column("lang").take(at), phrases, batch.column("times").take(at)],
-                                                 ["lang", "phrase", "times"])
+                place = np.arange(len(rows))
+                begins = np.flatnonzero((place < (np.searchsorted(rows, np.arange(part.rows)) + own)[rows])
+                                        & (last_in_reach(ends_piece, size - 1) == place + size - 1))
+                if known is not None:
+                    for shift in (0, 1):
+                        begins = begins[is_set(known.value, ta.span_hashes(part.data, starts[begins + shift], ends[begins + shift + size - 2]))]
+                at = pa.array(rows[begins] + part.first)
+                found = pa.table({"lang": batch.column("lang").take(at), "phrase": ta.strings(part.data, starts[begins], ends[begins + size - 1]),
+                                  "times": batch.column("times").take(at)})
+                yield from found.group_by(["lang", "phrase"]).aggregate([("times", "sum")]).rename_columns(
+                    ["lang", "phrase", "times"]).combine_chunks().to_batches()
 
     return dictionary.mapInArrow(read, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("a"))
 
 
+def is_set(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = (hashes & np.uint64(8 * len(bitmap) - 1)).astype(np.int64)
+    return (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(np.bool_)
+
+
+def bitmap_of(phrases: DataFrame) -> np.ndarray:
+    """A bitmap with the bits set that the hashes of the phrases name."""
+    bits = min(max(1 << (BITS_EACH * phrases.count()).bit_length(), BLOCK_BITS), MOST_BITS)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in ta.slices(batch.column("phrase")):
+                hashes = ta.span_hashes(part.data, part.offsets[:-1], part.offsets[1:])
+                yield pa.RecordBatch.from_arrays([pa.array((hashes & np.uint64(bits - 1)).astype(np.int64))], ["bit"])
+
+    blocks = (phrases.select("phrase").mapInArrow(place, "bit long")
+              .groupBy(F.expr(f"bit div {BLOCK_BITS}").alias("block")).agg(F.bitmap_construct_agg(F.expr(f"bit % {BLOCK_BITS}")).alias("bits")))
+    bitmap = np.zeros(bits // 8, np.uint8)
+    for block, data in blocks.collect():
+        bitmap[block * BLOCK_BITS // 8:(block + 1) * BLOCK_BITS // 8] = np.frombuffer(data, np.uint8)
+    return bitmap
+
+
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> DataFrame:
     """``lang, phrase, words, a``: all phrases found ``least`` times or more, and each language's words as the empty phrase."""
-    counts = longest_phrases(chunks(docs, longest), longest)
-    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    for length in range(longest, 0, -1):
-        # phrases of this length are counted in full now: those kept stay as they are, and all but longer ones go on shortened
-        kept = F.when((F.col("words") >= length) & (F.col("a") >= least), F.col("phrase"))
-        shortened = F.when(F.col("words") <= length, F.substring_index("phrase", " ", length - 1))
-        counts = (counts.withColumn("words", words).select("lang", "a", F.explode(F.array(kept, shortened)).alias("phrase"))
-                  .where("phrase IS NOT NULL").groupBy("lang", "phrase").agg(F.sum("a").alias("a")))
-    return counts.withColumn("words", words)
+    spark = docs.sparkSession
+    dictionary = stored(chunks(docs, longest), "phrase-chunks")
+    levels = [dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("a")).select("lang", F.lit("").alias("phrase"), F.lit(0).alias("words"), "a")]
+    known = None
+    for size in range(1, longest + 1):
+        level = materialize(phrase_counts(dictionary, size, known).where(F.col("a") >= least))
+        levels.append(level.select("lang", "phrase", F.lit(size).alias("words"), "a"))
+        if size < longest:
+            known = spark.sparkContext.broadcast(bitmap_of(level))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, reported: int = REPORTED) -> DataFrame:
@@ -125,7 +161,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     ``a`` counts the phrase, ``l`` and ``r`` its two parts at the cut with the lowest score,
     and ``n`` all words. The score is a million times ``a * a / (l * r)``, rounded down.
     """
-    frequent = materialize(frequent_phrases(docs, longest, least))
+    frequent = frequent_phrases(docs, longest, least)
     whole = frequent.where("words >= 2")
 
     def counts(of: str, name: str) -> DataFrame:

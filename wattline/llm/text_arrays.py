@@ -15,6 +15,8 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
+#: Longer spans are compared one by one.
+LONG_SPAN = 64
 BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 _powers: dict[str, np.ndarray] = {}
@@ -92,6 +94,20 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def same_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Whether the spans of equal length that begin at ``a`` and ``b`` hold equal bytes."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    same = np.ones(len(a), np.bool_)
+    for k in range(0, min(int(length.max(initial=0)), LONG_SPAN), 8):
+        rows = np.flatnonzero(length > k)
+        unused = (8 * np.maximum(8 - (length[rows] - k), 0)).astype(np.uint64)
+        same[rows] &= ((eights[a[rows] + k] ^ eights[b[rows] + k]) << unused) == 0
+    for i in np.flatnonzero(same & (length > LONG_SPAN)):
+        same[i] = np.array_equal(data[a[i]:a[i] + length[i]], data[b[i]:b[i] + length[i]])
+    return same
+
+
 def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The bytes of all spans, one after the other; spans may overlap."""
     lengths = ends - starts

@@ -69,3 +69,33 @@ def ranked(df: DataFrame, by: list[str], order: list[Column], name: str = "posit
     cond = [F.col("_pid") == F.col("_opid")] + [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in by]
     joined = local.join(offsets, cond).drop("_opid", *[f"_o_{c}" for c in by])
     return joined.withColumn(name, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")
+
+
+def laid_out(df: DataFrame, by: list[str], order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Range-partition rows on (group, order) and write them once; ``_pid`` numbers the partitions in that order."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(n, *[F.col(c) for c in by], *order).withColumn("_pid", F.spark_partition_id()))
+
+
+def running(laid: DataFrame, by: list[str], order: list[Column], name: str, value: Column, agg: str = "max",
+            before: bool = False) -> DataFrame:
+    """Add ``name``: the maximum or sum of ``value`` over a group's rows up to this one, or ``before`` it.
+
+    A parallel scan over :func:`laid_out` rows: each partition runs through its own part of
+    a group and adds what the parts before it came to. Only groups that span partitions
+    carry anything over, so those totals are fewer than the partitions and are broadcast.
+    """
+    total = {"max": F.max, "sum": F.sum}[agg]
+    rows = laid.withColumn("_value", value)
+    part = Window.partitionBy("_pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy("_pid", *by).agg(total("_value").alias("_total"))
+               .withColumn("_carried", total("_total").over(earlier)).where(F.col("_carried").isNotNull())
+               .select(F.col("_pid").alias("_cpid"), *[F.col(c).alias(f"_c_{c}") for c in by], "_carried"))
+    same = [F.col("_pid") == F.col("_cpid")] + [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in by]
+    joined = rows.withColumn("_part", total("_value").over(part)).join(F.broadcast(carried), same, "left")
+    if agg == "max":
+        result = F.greatest("_part", "_carried")
+    else:
+        result = F.coalesce(F.col("_part") + F.col("_carried"), "_part", "_carried")
+    return joined.withColumn(name, result).drop("_value", "_part", "_carried", "_cpid", *[f"_c_{c}" for c in by])

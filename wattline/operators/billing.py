@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.ordering import assign_ids, first_per_key, ranked
+from wattline.session import materialize
 
 ENERGY_SUM = "decimal(20,3)"
 MONEY_SUM = "decimal(20,2)"
@@ -234,3 +235,39 @@ def revenue_by_station_day(invoices: DataFrame, sessions: DataFrame) -> DataFram
                  F.coalesce(F.sum("tax_amount"), F.lit(0)).cast(MONEY_SUM).alias("tax_amount"),
                  F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY_SUM).alias("total_amount"),
                  F.coalesce(F.sum(F.when(paid, F.col("total_amount"))), F.lit(0)).cast(MONEY_SUM).alias("paid_amount")))
+
+
+def statement_entries(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """``entity, id, user_id, created_at, charged, paid``: invoices that are not void, and completed payments."""
+    nothing = F.lit(None).cast("decimal(10,2)")
+    charges = invoices.where("status IS NULL OR status != 'void'").select(
+        F.lit("invoice").alias("entity"), "id", "user_id", "created_at", F.col("total_amount").alias("charged"), nothing.alias("paid"))
+    credits = payments.where("status = 'completed'").select(
+        F.lit("payment").alias("entity"), "id", "user_id", "created_at", nothing.alias("charged"), F.col("amount").alias("paid"))
+    return charges.unionByName(credits)
+
+
+def monthly_statements(invoices: DataFrame, payments: DataFrame) -> dict[str, DataFrame]:
+    """Monthly account statements without gaps, and the entries that no statement can hold.
+
+    ``statements`` has a row per user and month, from the user's first entry to the last
+    month of any user: what was carried over, charged and paid, and the closing balance.
+    ``set_aside`` lists charges and credits without a user, time or amount. Entries are
+    summed per month before balances run, so a busy account costs a row per month.
+    """
+    entries = statement_entries(invoices, payments)
+    usable = F.col("user_id").isNotNull() & F.col("created_at").isNotNull() & F.coalesce("charged", "paid").isNotNull()
+    months = (entries.where(usable).groupBy("user_id", F.trunc("created_at", "month").alias("month"))
+              .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM).alias(c) for c in ("charged", "paid")]))
+    months = materialize(months)
+    last = months.agg(F.max("month").alias("_last"))
+    calendar = (months.groupBy("user_id").agg(F.min("month").alias("_first")).crossJoin(F.broadcast(last))
+                .select("user_id", F.explode(F.expr("sequence(_first, _last, INTERVAL 1 MONTH)")).alias("month")))
+    change = F.coalesce("charged", F.lit(0)) - F.coalesce("paid", F.lit(0))
+    so_far = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    statements = (calendar.join(months, ["user_id", "month"], "left")
+                  .withColumn("closing_balance", F.sum(change).over(so_far))
+                  .select("user_id", "month", (F.col("closing_balance") - change).cast(MONEY_SUM).alias("opening_balance"),
+                          *[F.coalesce(c, F.lit(0)).cast(MONEY_SUM).alias(c) for c in ("charged", "paid")],
+                          F.col("closing_balance").cast(MONEY_SUM).alias("closing_balance")))
+    return {"statements": statements, "set_aside": entries.where(~usable)}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.intervals import overlap_candidates, with_days
-from wattline.functions.ordering import assign_ids, first_per_key, ranked
+from wattline.functions.ordering import assign_ids, first_per_key, laid_out, ranked, running
 from wattline.functions.timeparse import iso_to_utc
 from wattline.operators.grouped import fold_booking_islands
 from wattline.session import materialize
@@ -148,21 +148,55 @@ def admission_fold(candidates: DataFrame) -> DataFrame:
 
     ``candidates`` carries req_id, req_ts, connector_id, start_time, end_time and
     active_session. Windows of a connector are ordered by start; a new island
-    starts where a window begins at or after every earlier end. Islands cannot
-    affect each other, so they are dealt out, a busy connector's too, and each is
+    starts where a window begins at or after every earlier end, and is named by that
+    start. The running maximum that finds islands is a parallel scan, so no task holds a
+    whole connector. Islands cannot affect each other, so they are dealt out, and each is
     folded in request order as its sorted rows stream by.
     """
-    by_start = Window.partitionBy("connector_id").orderBy("start_time", "req_ts", "req_id")
-    prev_end = F.max("end_time").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return (candidates
-            .withColumn("_new", F.when(prev_end.isNull() | (F.col("start_time") >= prev_end), 1).otherwise(0))
-            .withColumn("_island", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    by, order = ["connector_id"], [F.col("start_time"), F.col("req_ts"), F.col("req_id")]
+    laid = running(laid_out(candidates, by, order), by, order, "_reach", F.col("end_time"), before=True)
+    begins = F.when(F.col("_reach").isNull() | (F.col("start_time") >= F.col("_reach")), F.col("start_time"))
+    return (running(laid, by, order, "_island", begins)
             .repartition("connector_id", "_island")
             .sortWithinPartitions("connector_id", "_island", "req_ts", "req_id")
             .select("req_id", "connector_id", "_island", "start_time", "end_time", "active_session")
             .mapInPandas(fold_booking_islands, "req_id long, fold_reason string"))
 
 
+def taken_spans(bookings: DataFrame, sessions: DataFrame) -> DataFrame:
+    """``connector_id, taken_from, taken_to`` of blocking bookings and active sessions; ``taken_to`` is NULL while open.
+
+    Times in the wrong order take the span between them. A booking without both times, or
+    a session without a start, takes nothing.
+    """
+    booked = blocking_bookings(bookings).where("start_time IS NOT NULL AND end_time IS NOT NULL")
+    charging = sessions.where("status = 'active' AND connector_id IS NOT NULL AND start_time IS NOT NULL")
+    both = booked.select("connector_id", "start_time", "end_time").unionByName(charging.select("connector_id", "start_time", "end_time"))
+    return both.select("connector_id", F.least("start_time", "end_time").alias("taken_from"),
+                       F.when(F.col("end_time").isNotNull(), F.greatest("start_time", "end_time")).alias("taken_to"))
+
+
+def free_slots(connectors: DataFrame, bookings: DataFrame, sessions: DataFrame, start: str, end: str) -> DataFrame:
+    """The longest unbroken free windows of each usable connector between two instants (ISO text, UTC).
+
+    Taken spans are cut to the range and put in order of their start. Where one begins
+    after all earlier ones have ended, the time between is free. Each connector also gets
+    an empty span at the end of the range, which closes its last window.
+    """
+    first, last = (F.lit(t).cast("timestamp_ntz") for t in (start, end))
+    usable = (connectors.where("status IS NULL OR status NOT IN ('offline', 'maintenance')")
+              .select(F.col("id").alias("connector_id"), "station_id").distinct())
+    spans = (taken_spans(bookings, sessions)
+             .select("connector_id", F.greatest("taken_from", first).alias("taken_from"), F.least(F.coalesce("taken_to", last), last).alias("taken_to"))
+             .where((F.col("taken_to") > first) & (F.col("taken_from") < last)).distinct()
+             .unionByName(usable.select("connector_id", last.alias("taken_from"), last.alias("taken_to"))))
+    by, order = ["connector_id"], [F.col("taken_from"), F.col("taken_to")]
+    reach = running(laid_out(spans, by, order), by, order, "_reach", F.col("taken_to"), before=True)
+    free = reach.select("connector_id", F.coalesce("_reach", first).alias("free_from"), F.col("taken_from").alias("free_to"))
+    return (free.where("free_from < free_to").join(usable, "connector_id")
+            .select("connector_id", "station_id", "free_from", "free_to"))
+
+
 def admit_bookings(requests: DataFrame, bookings: DataFrame, sessions: DataFrame,
                    connectors: DataFrame) -> dict[str, DataFrame]:
     """Admit a batch of parsed booking calls in request order.

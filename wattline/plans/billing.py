@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import billing
-from wattline.plans.common import table
+from wattline.plans.common import published_results, table
 
 
 def billing_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +43,10 @@ def list_tariffs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_station_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoiced amount, tax, total and paid total per station and day."""
     return billing.revenue_by_station_day(table(spark, data_dir, "invoices"), table(spark, data_dir, "sessions"))
+
+
+def monthly_statements_job(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Every user's monthly statements, published with the charges and credits that were set aside."""
+    out = billing.monthly_statements(table(spark, data_dir, "invoices"), table(spark, data_dir, "payments"))
+    return published_results(spark, "monthly_statements", {
+        "monthly_statements": out["statements"], "monthly_statements_set_aside": out["set_aside"]}, dest)

@@ -34,6 +34,13 @@ def published(spark: SparkSession, name: str, outcomes: DataFrame, changed: dict
     return snapshots.read_published(spark, root, f"{name}_outcomes")
 
 
+def published_results(spark: SparkSession, name: str, results: dict[str, DataFrame], dest: str | None = None) -> DataFrame:
+    """Publish all ``results`` as one snapshot version; returns the one called ``name``."""
+    root = dest or output_folder(spark, name)
+    snapshots.write_snapshot(spark, {n: df.select(TABLES[n].fieldNames()) if n in TABLES else df for n, df in results.items()}, root)
+    return snapshots.read_published(spark, root, name)
+
+
 def output_folder(spark: SparkSession, name: str) -> str:
     """A fresh output folder for one run of a job, inside the cluster's shared checkpoint folder."""
     import uuid

@@ -404,7 +404,6 @@ def create_banners(data_dir: str) -> dict[int, tuple]:
 
 def rotate_tokens(data_dir: str) -> dict[int, tuple]:
     ledger = [dict(t) for t in rows(data_dir, "refresh_tokens")]
-    issued: list = []
     out = {}
 
     def sha(t):
@@ -418,7 +417,7 @@ def rotate_tokens(data_dir: str) -> dict[int, tuple]:
                    and t["token_hash"] == d]
         live = [t for t in matches if t["revoked_at"] is None]
         if not matches:
-            reason = "deferred" if (uid, d) in issued else "token_unknown"
+            reason = "token_unknown"
         elif not live:
             reason = "token_revoked"
         elif all(t["expires_at"] < r["req_ts"] for t in live):
@@ -430,7 +429,7 @@ def rotate_tokens(data_dir: str) -> dict[int, tuple]:
         if reason is None:
             for t in live:
                 t["revoked_at"] = r["req_ts"]
-            issued.append((uid, sha(new)))
+            ledger.append({"user_id": uid, "token_hash": sha(new), "revoked_at": None, "expires_at": r["req_ts"] + dt.timedelta(days=30)})
             out[r["req_id"]] = (None, sha(new))
         else:
             out[r["req_id"]] = (reason, None)
@@ -482,7 +481,7 @@ def patch_banners(data_dir: str) -> dict[int, str | None]:
             out[r["req_id"]] = "forbidden"
         elif r["path_id"] not in known:
             out[r["req_id"]] = "not_found"
-        elif b is None or any(b.get(k) is not None and parse_time(b.get(k)) is None for k in ("start_at", "end_at")):
+        elif any((b or {}).get(k) is not None and parse_time(b.get(k)) is None for k in ("start_at", "end_at")):
             out[r["req_id"]] = "bad_timestamp"
         else:
             out[r["req_id"]] = None

@@ -38,6 +38,7 @@ LEAST_COUNT = 10
 #: A phrase is dropped if a longer one that holds it is at least this often found, in percent.
 CONTAINED_PERCENT = 50
 REPORTED = 2000
+SHARES = 16
 #: Mean number of words in a chunk.
 PERIOD = 32
 #: Bits of the bitmap for each frequent phrase, in all at most (128 MB), and in one block.
@@ -180,8 +181,11 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     held = (whole.where("words >= 3").select("lang", F.explode(inner).alias("phrase"), "a")
             .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
     left = best.join(held, ["lang", "phrase"], "left").where(f"longer IS NULL OR 100 * longer < {CONTAINED_PERCENT} * a")
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    top = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= reported)
+    # the best of each share first, so that one task ranks no more than SHARES times the reported phrases
+    top = left.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    for keys in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        top = top.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= reported)
     totals = frequent.where("words = 0").select("lang", F.col("a").alias("n"))
     return top.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n",
                                            F.col("cut.score").cast("long").alias("score"))

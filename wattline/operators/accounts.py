@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.ordering import assign_ids, first_per_key, order_key, ranked
+from wattline.operators.grouped import fold_token_chains
+from wattline.session import materialize
 
 TOKEN_DAYS = 30
 PROFILE_COLUMNS = ["id", "email", "name", "phone", "role", "created_at"]
@@ -95,17 +97,18 @@ def add_vehicles(adds: DataFrame, vehicles: DataFrame) -> dict[str, DataFrame]:
     with_ids = assign_ids(r, vehicles, id_col="vehicle_id")
     flag = F.coalesce(F.col("is_default"), F.lit(False))
     new_rows = with_ids.select(F.col("vehicle_id").alias("id"), "user_id",
-                               *[F.col(c).cast(VEHICLE_TYPES.get(c, "string")).alias(c) for c in VEHICLE_ATTRIBUTES],
+                               *[F.col(c).try_cast(VEHICLE_TYPES.get(c, "string")).alias(c) for c in VEHICLE_ATTRIBUTES],
                                flag.alias("is_default"), F.col("req_ts").alias("created_at"),
                                F.col("req_ts").alias("updated_at"))
     chosen = (with_ids.where(flag).groupBy("user_id")
               .agg(F.max(F.struct(order_key().alias("o"), F.col("vehicle_id").alias("v"))).alias("_m"))
               .select("user_id", F.col("_m.v").alias("_chosen"), F.col("_m.o.ts").alias("_ts")))
     all_rows = vehicles.unionByName(new_rows)
-    # Only the default flag changes for the displaced vehicles; their updated_at is kept.
+    # the default add touches all vehicles that its owner has by then; later ones have higher ids
     j = all_rows.join(chosen, "user_id", "left")
-    table = (j.withColumn("is_default", F.when(F.col("_chosen").isNotNull(), F.col("id") == F.col("_chosen"))
-                          .otherwise(F.col("is_default"))).drop("_chosen", "_ts"))
+    table = (j.withColumn("is_default", F.when(F.col("_chosen").isNotNull(), F.col("id") == F.col("_chosen")).otherwise(F.col("is_default")))
+             .withColumn("updated_at", F.when(F.col("id") <= F.col("_chosen"), F.col("_ts")).otherwise(F.col("updated_at")))
+             .drop("_chosen", "_ts"))
     outcomes = with_ids.select("req_id", "vehicle_id", "user_id", flag.alias("is_default"))
     return {"outcomes": outcomes, "new_vehicles": new_rows, "vehicles": table}
 
@@ -117,15 +120,18 @@ def _owned(refs: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def patch_vehicles(patches: DataFrame, vehicles: DataFrame) -> dict[str, DataFrame]:
-    """Patch owned vehicles: latest non-NULL attribute values win; only ``is_default`` true moves the default."""
-    r = _owned(patches, vehicles)
+    """Patch owned vehicles: latest non-NULL attribute values win; only ``is_default`` true moves the default.
+
+    A value that does not fit its column counts as NULL.
+    """
+    r = _owned(patches.withColumns({c: F.col(c).try_cast(kind) for c, kind in VEHICLE_TYPES.items()}), vehicles)
     outcomes = r.select("req_id", "vehicle_id", F.when(~F.col("_ok"), F.lit("not_found")).alias("reason"))
     ok = r.where("_ok")
     latest = ok.groupBy("vehicle_id").agg(*[latest_non_null(c).alias(f"_{c}") for c in VEHICLE_ATTRIBUTES],
                                           F.max("req_ts").alias("_ts"))
     patched = vehicles.join(latest.withColumnRenamed("vehicle_id", "id"), "id", "left")
     for c in VEHICLE_ATTRIBUTES:
-        patched = patched.withColumn(c, F.coalesce(F.col(f"_{c}").cast(VEHICLE_TYPES.get(c, "string")), F.col(c)))
+        patched = patched.withColumn(c, F.coalesce(f"_{c}", c))
     patched = patched.withColumn("updated_at", F.coalesce("_ts", "updated_at")).drop(
         *[f"_{c}" for c in VEHICLE_ATTRIBUTES], "_ts")
     chosen = (ok.where(F.coalesce(F.col("is_default"), F.lit(False))).groupBy(F.col("_owner").alias("user_id"))
@@ -201,22 +207,27 @@ def delete_vehicles(refs: DataFrame, vehicles: DataFrame, bookings: DataFrame,
     return {"outcomes": r.select("req_id", "vehicle_id", "reason"), "vehicles": table}
 
 
-def classify_tokens(reqs: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Adds ``token_reason``: token_unknown, token_revoked, token_expired, or NULL when the token is valid.
+def presented_tokens(reqs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Adds what the ledger holds of each presented token: ``_digest``, ``_known``, ``_live`` and ``_live_until``.
 
     The ledger is reduced to one row per (user, digest) before the join.
     """
-    ledger = (tokens.groupBy("user_id", "token_hash")
-              .agg(F.count(F.lit(1)).alias("_n"),
-                   F.count(F.when(F.col("revoked_at").isNull(), 1)).alias("_live"),
-                   F.max(F.when(F.col("revoked_at").isNull(), F.col("expires_at"))).alias("_live_until")))
-    r = reqs.withColumn("_digest", digest(F.col("refresh_token")))
-    j = r.join(ledger, (r["user_id"] == ledger["user_id"]) & (r["_digest"] == ledger["token_hash"]), "left") \
-        .drop(ledger["user_id"])
-    reason = (F.when(F.col("_n").isNull(), F.lit("token_unknown"))
-              .when(F.col("_live") == 0, F.lit("token_revoked"))
-              .when(F.col("_live_until") < F.col("req_ts"), F.lit("token_expired")))
-    return j.withColumn("token_reason", reason).drop("_n", "_live", "_live_until", "token_hash")
+    unrevoked = F.col("revoked_at").isNull()
+    ledger = (tokens.groupBy("user_id", F.col("token_hash").alias("_digest"))
+              .agg(F.lit(True).alias("_known"), F.max(unrevoked).alias("_live"), F.max(F.when(unrevoked, F.col("expires_at"))).alias("_live_until")))
+    return (reqs.withColumn("_digest", digest(F.col("refresh_token"))).join(ledger, ["user_id", "_digest"], "left")
+            .withColumn("_known", F.coalesce("_known", F.lit(False))).withColumn("_live", F.coalesce("_live", F.lit(False))))
+
+
+def token_reason() -> Column:
+    """token_unknown, token_revoked, token_expired, or NULL for a valid token."""
+    return (F.when(~F.col("_known"), F.lit("token_unknown")).when(~F.col("_live"), F.lit("token_revoked"))
+            .when(F.col("_live_until") < F.col("req_ts"), F.lit("token_expired")))
+
+
+def classify_tokens(reqs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Adds ``token_reason``: token_unknown, token_revoked, token_expired, or NULL when the token is valid."""
+    return presented_tokens(reqs, tokens).withColumn("token_reason", token_reason()).drop("_known", "_live", "_live_until")
 
 
 def record_tokens(logins: DataFrame, users: DataFrame, tokens: DataFrame, days: int = TOKEN_DAYS) -> DataFrame:
@@ -229,44 +240,64 @@ def record_tokens(logins: DataFrame, users: DataFrame, tokens: DataFrame, days:
                            F.lit(None).cast("timestamp_ntz").alias("revoked_at"), F.col("req_ts").alias("created_at"))
 
 
+def chain_reasons(presented: DataFrame, decided: DataFrame, days: int) -> DataFrame:
+    """``req_id, chain_reason`` of requests whose token is the successor that another request of the user names.
+
+    ``decided`` holds the accepted requests among the others. Each user's chains are
+    followed in request order as their sorted rows stream by.
+    """
+    named = presented.where("_chained").select("user_id", F.col("_digest").alias("_successor")).distinct()
+    makers = decided.join(named, ["user_id", "_successor"], "left_semi")
+    rows = presented.where("_chained").withColumn("decided", F.lit(False)).unionByName(makers.withColumn("decided", F.lit(True)))
+    at = F.unix_micros(F.col("req_ts").cast("timestamp"))
+    return (rows.repartition("user_id").sortWithinPartitions("user_id", "req_ts", "req_id")
+            .select("req_id", "user_id", F.col("_digest").alias("token"), F.col("_successor").alias("successor"), at.alias("at"),
+                    (at + days * 86_400_000_000).alias("valid_until"), "decided", F.col("_known").alias("known"), F.col("_live").alias("live"),
+                    F.coalesce(F.unix_micros(F.col("_live_until").cast("timestamp")), F.lit(0)).alias("live_until"))
+            .mapInPandas(fold_token_chains, "req_id long, chain_reason string"))
+
+
 def rotate_tokens(refreshes: DataFrame, tokens: DataFrame, days: int = TOKEN_DAYS) -> dict[str, DataFrame]:
-    """Refresh calls in request order: a valid token is revoked and its successor recorded.
+    """Refresh calls in request order: a valid token is revoked and its successor recorded, which can be rotated in turn.
 
-    Reasons are those of :func:`classify_tokens`; a token rotated by an earlier
-    request of the batch is ``token_revoked``, a token first issued by an
-    earlier rotation of this batch is ``deferred`` to the next batch, and a
-    valid token sent without its successor is ``bad_request``. Returns
-    ``outcomes`` and the updated ``tokens`` ledger.
+    Reasons are those of :func:`classify_tokens`, judged by the ledger as earlier requests
+    left it, and ``bad_request`` for a valid token sent without a successor. The first use
+    of a stored token wins, which is an aggregate; only requests whose token the batch
+    itself may have made depend on each other and are followed one by one. Returns
+    ``outcomes``, ``new_tokens`` and the updated ``tokens`` ledger.
     """
-    r = classify_tokens(refreshes, tokens)
-    no_successor = F.col("new_refresh_token").isNull()
-    valid = F.col("token_reason").isNull() & ~no_successor
-    winners = first_per_key(r.where(valid), ["user_id", "_digest"])
-    r = r.join(winners, ["user_id", "_digest"], "left")
-    won = valid & (F.col("_first") == F.col("req_id"))
-    # only accepted rotations issue a successor that a later request may present
-    issued = (r.where(won)
-              .select(F.col("user_id").alias("_iu"), digest(F.col("new_refresh_token")).alias("_id_digest"),
-                      order_key().alias("_io")))
-    born = (r.join(issued, (r["user_id"] == issued["_iu"]) & (r["_digest"] == issued["_id_digest"])
-                   & (issued["_io"] < order_key()), "left_semi").select("req_id", F.lit(True).alias("_deferred")))
-    r = r.join(born, "req_id", "left")
-    r = r.withColumn("_reason0", F.when((F.col("token_reason") == "token_unknown") & F.col("_deferred").isNotNull(),
-                                        F.lit("deferred")).otherwise(F.col("token_reason")))
-    r = r.withColumn("reason", F.when(F.col("_reason0").isNotNull(), F.col("_reason0"))
-                     .when(no_successor, F.lit("bad_request"))
-                     .when(~won, F.lit("token_revoked")))
-    accepted = r.where(F.col("reason").isNull())
-    outcomes = r.select("req_id", "reason", F.when(F.col("reason").isNull(),
-                                                   digest(F.col("new_refresh_token"))).alias("new_token_hash"))
-    revoke = accepted.select(F.col("user_id").alias("_ru"), F.col("_digest").alias("_rd"), F.col("req_ts").alias("_rt"))
-    t = tokens.join(revoke, (tokens["user_id"] == revoke["_ru"]) & (tokens["token_hash"] == revoke["_rd"]), "left")
-    t = t.withColumn("revoked_at", F.coalesce("revoked_at", "_rt")).drop("_ru", "_rd", "_rt")
-    succ = assign_ids(accepted.select("req_id", "req_ts", "user_id", "new_refresh_token"), tokens)
-    new_rows = succ.select("id", "user_id", digest(F.col("new_refresh_token")).alias("token_hash"),
-                           (F.col("req_ts") + F.expr(f"INTERVAL {int(days)} DAYS")).alias("expires_at"),
-                           F.lit(None).cast("timestamp_ntz").alias("revoked_at"), F.col("req_ts").alias("created_at"))
-    return {"outcomes": outcomes, "new_tokens": new_rows, "tokens": t.unionByName(new_rows)}
+    columns = ["req_id", "req_ts", "user_id", "_digest", "_successor", "_known", "_live", "_live_until", "_chained"]
+    r = presented_tokens(refreshes, tokens).withColumn("_successor", digest(F.col("new_refresh_token")))
+    named = (r.where("user_id IS NOT NULL AND _successor IS NOT NULL").select("user_id", F.col("_successor").alias("_digest")).distinct()
+             .withColumn("_chained", F.lit(True)))
+    r = materialize(r.join(named, ["user_id", "_digest"], "left").withColumn("_chained", F.coalesce("_chained", F.lit(False))).select(columns))
+    valid = token_reason().isNull() & F.col("_successor").isNotNull()
+    rotated = r.where(valid & ~F.col("_chained")).groupBy("user_id", "_digest").agg(F.min(order_key()).alias("_rotated"))
+    used = F.col("_known") & (F.col("_rotated") < order_key())
+    plain = (r.where(~F.col("_chained")).join(rotated, ["user_id", "_digest"], "left")
+             .withColumn("reason", F.when(used, F.lit("token_revoked")).when(token_reason().isNotNull(), token_reason())
+                         .when(F.col("_successor").isNull(), F.lit("bad_request"))))
+    chains = chain_reasons(r, plain.where("reason IS NULL").select(columns), days)
+    chained = r.where("_chained").join(chains, "req_id").withColumnRenamed("chain_reason", "reason")
+    judged = materialize(plain.select(*columns, "reason").unionByName(chained.select(*columns, "reason")))
+    accepted = judged.where("reason IS NULL")
+    outcomes = judged.select("req_id", "reason", F.when(F.col("reason").isNull(), F.col("_successor")).alias("new_token_hash"))
+    new_rows = assign_ids(accepted.select("req_id", "req_ts", "user_id", "_successor"), tokens).select(
+        "id", "user_id", F.col("_successor").alias("token_hash"), (F.col("req_ts") + F.expr(f"INTERVAL {int(days)} DAYS")).alias("expires_at"),
+        F.lit(None).cast("timestamp_ntz").alias("revoked_at"), F.col("req_ts").alias("created_at"), F.col("req_id").alias("_made_by"))
+    return {"outcomes": outcomes, "new_tokens": new_rows.drop("_made_by"), "tokens": revoked_when_rotated(tokens, new_rows, accepted)}
+
+
+def revoked_when_rotated(tokens: DataFrame, new_rows: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Stored and new ledger rows; each still valid one is revoked by the first accepted rotation of its token after it was made."""
+    ledger = tokens.withColumn("_made_by", F.lit(None).cast("long")).unionByName(new_rows)
+    uses = accepted.select("user_id", F.col("_digest").alias("token_hash"), order_key().alias("_use"))
+    made = F.struct(F.col("created_at").alias("ts"), F.col("_made_by").alias("rid"))
+    first = (ledger.where("revoked_at IS NULL").join(uses, ["user_id", "token_hash"])
+             .where(F.col("_made_by").isNull() | (F.col("_use") > made))
+             .groupBy("id", "token_hash", "user_id").agg(F.min("_use.ts").alias("_at")))
+    return (ledger.join(first, ["id", "token_hash", "user_id"], "left")
+            .withColumn("revoked_at", F.coalesce("revoked_at", "_at")).select(tokens.columns))
 
 
 def revoke_tokens(logouts: DataFrame, tokens: DataFrame) -> DataFrame:

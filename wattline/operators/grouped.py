@@ -43,4 +43,38 @@ def fold_booking_islands(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         yield pd.DataFrame({"req_id": pdf["req_id"], "fold_reason": pd.Series(reasons, dtype=object, index=pdf.index)})
 
 
+def fold_token_chains(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decide refresh requests whose token an earlier request of the same user may have made.
+
+    Rows come user by user in request order. ``decided`` rows are accepted already and only
+    record their successor. ``known``, ``live`` and ``live_until`` (microseconds) say what the
+    stored ledger holds of the presented token; ``made`` holds what the batch has changed since:
+    whether the stored rows are revoked, and until when a new row is valid.
+    """
+    user, made = None, {}
+    for pdf in frames:
+        reasons = []
+        for who, token, successor, at, until, decided, known, live, live_until in zip(
+                *(pdf[c] for c in ("user_id", "token", "successor", "at", "valid_until", "decided", "known", "live", "live_until"))):
+            if who != user:
+                user, made = who, {}
+            reason = None
+            if not decided:
+                revoked, renewed = made.get(token, (False, None))
+                valid = ([live_until] if live and not revoked else []) + ([renewed] if renewed is not None else [])
+                if not valid:
+                    reason = "token_revoked" if known or token in made else "token_unknown"
+                elif max(valid) < at:
+                    reason = "token_expired"
+                elif not isinstance(successor, str):
+                    reason = "bad_request"
+                else:
+                    made[token] = (True, None)
+            if reason is None:
+                revoked, renewed = made.get(successor, (False, None))
+                made[successor] = (revoked, max(until, renewed or until))
+            reasons.append(reason)
+        yield pd.DataFrame({"req_id": pdf["req_id"], "chain_reason": pd.Series(reasons, dtype=object, index=pdf.index)})
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

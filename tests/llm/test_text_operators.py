@@ -271,6 +271,37 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_no_link_is_lost_among_near_copies(spark, monkeypatch):
+    # made-up copies of one text, each edited in its own places, some beyond the threshold to the original
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    rng = np.random.default_rng(4)
+    base = prose(20, 150).split()
+    texts = {1: base}
+    for i in range(2, 200):
+        parent = texts[int(rng.integers(1, i))] if i % 3 else base
+        edited = list(parent)
+        for at in rng.integers(0, len(base), int(rng.integers(0, 6))):
+            edited[at] = f"edit{i}x{at}"
+        texts[i] = edited
+    texts |= {i: prose(i, 150).split() for i in range(200, 220)}
+    shingles = {i: {tuple(t[j:j + 5]) for j in range(len(t) - 4)} for i, t in texts.items()}
+    root = {i: i for i in texts}
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i in texts:
+        for j in range(1, i):
+            if len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j]):
+                a, b = sorted((find(i), find(j)))
+                root[b] = a
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table).collect()}
+    assert got == {i: find(i) for i in texts} and len(set(got.values())) > 21
+
+
 def test_signatures_estimate_similarity():
     part = next(text_arrays.slices(pa.array([prose(1, 2000), prose(1, 1800) + " " + prose(2, 200)])))
     rows, elements = near_duplicates.shingles(part)

@@ -9,9 +9,10 @@ takes one pass over the darts instead of one pass over the text per coordinate.
 Documents that share a band of their signatures are candidates. Copies with equal
 shingles are first reduced to one document. In each bucket every document is then
 compared with one hub, the one that shares most buckets, as an original does with
-its edited copies. Documents that fail against their hub are blocked again on pairs
-of bands, which keeps only likely links together. All comparisons are exact, on the
-shingles themselves, and no bucket is cut short or expanded into all its pairs.
+its edited copies. Few documents remain that share a bucket with a hub's class but are
+not in it. These strangers are compared with all of that class and with each other, in
+blocks, so every two documents of a bucket end in one class or have been compared. All
+comparisons are exact, on the shingles themselves; no bucket is cut short.
 
 Linked documents form classes, named by their smallest id. Texts without words are
 never duplicates. Texts of under five words have one shingle. Rows that share an id
@@ -24,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ BAND_ROWS = 5
 COORDINATES = BANDS * BAND_ROWS
 #: Darts per document, on average; leaves few coordinates empty.
 DARTS = COORDINATES * (np.log(COORDINATES) + 2)
+#: Bytes of shingle hashes on either side of one block of comparisons, about.
+BLOCK_BYTES = 2 << 20
 
 
 def powers_of(n: int) -> np.ndarray:
@@ -140,13 +144,13 @@ def element_lists(docs: DataFrame) -> DataFrame:
 
 
 def with_hubs(blocked: DataFrame) -> DataFrame:
-    """Pairs ``doc_id, hub`` from ``doc_id, bucket``: each bucket's members with the member that shares most buckets."""
+    """``doc_id, bucket, hub, count`` from ``doc_id, bucket``: each bucket's members with the member that shares most buckets."""
     shared = blocked.groupBy("bucket").count().where("count > 1")
     members = blocked.join(shared, "bucket")
     reach = members.groupBy("doc_id").agg(F.sum("count").alias("reach"))
     hubs = (members.join(reach, "doc_id").groupBy("bucket")
             .agg(F.max(F.struct("reach", (-F.col("doc_id")).alias("id"))).alias("hub")).select("bucket", (-F.col("hub.id")).alias("hub")))
-    return members.select("doc_id", "bucket").join(hubs, "bucket").where("doc_id != hub")
+    return members.select("doc_id", "bucket", "count").join(hubs, "bucket").where("doc_id != hub")
 
 
 def similar(pairs: DataFrame, elements: DataFrame, at_least: float) -> DataFrame:
@@ -168,6 +172,58 @@ def similar(pairs: DataFrame, elements: DataFrame, at_least: float) -> DataFrame
         "doc_id", "hub", "elements", "others").mapInArrow(run, "doc_id long, hub long")
 
 
+def strangers_of(tried: DataFrame, roots: DataFrame) -> DataFrame:
+    """``class, doc_id``: documents that share a bucket of three or more with a hub, but not its class."""
+    own = roots.select("doc_id", F.col("root").alias("own"))
+    of_hub = roots.select(F.col("doc_id").alias("hub"), F.col("root").alias("class"))
+    return (tried.where("count > 2").join(own, "doc_id", "left").join(of_hub, "hub", "left")
+            .select(F.coalesce("class", "hub").alias("class"), "doc_id", F.coalesce("own", "doc_id").alias("own"))
+            .where("class != own").select("class", "doc_id").distinct())
+
+
+def links_of_strangers(strangers: DataFrame, roots: DataFrame, elements: DataFrame, at_least: float) -> DataFrame:
+    """Links ``doc_id, hub`` between strangers of a class and its members, or each other.
+
+    Both sides of a class are dealt into blocks of bounded size, and every two blocks meet in a task of their own.
+    """
+    classes = strangers.select("class").distinct()
+    members = (roots.select(F.col("root").alias("class"), "doc_id").join(classes, "class", "left_semi")
+               .unionByName(classes.select("class", F.col("class").alias("doc_id"))).unionByName(strangers))
+    left, right = (materialize(side.join(elements, "doc_id")) for side in (strangers, members))
+
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("class").agg(F.ceil(F.sum(F.length("elements")) / BLOCK_BYTES).alias(name))
+
+    sizes = parts(left, "lefts").join(parts(right, "rights"), "class")
+
+    def dealt(side: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        return (side.join(sizes, "class").withColumn(own, F.pmod(F.xxhash64("doc_id"), own)).withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .select("class", F.col("lefts").cast("long").alias("l"), F.col("rights").cast("long").alias("r"), F.lit(asks).alias("asks"), "doc_id", "elements"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        some, others = block.filter(block.column("asks")), block.filter(pc.invert(block.column("asks")))
+        found = [np.empty(0, np.int64)] * 2
+        if some.num_rows and others.num_rows:
+            lists = [np.frombuffer(x.as_buffer(), np.uint32) for t in (some, others) for x in t.column("elements")]
+            lengths = np.array([len(x) for x in lists])
+            numbers = np.unique(np.concatenate(lists), return_inverse=True)[1]
+            ends = np.cumsum(lengths)
+            first, n = ends[some.num_rows - 1], some.num_rows
+            ids = others.column("doc_id").to_numpy()
+            mark = np.zeros(len(numbers), np.bool_)
+            for i, doc_id in enumerate(some.column("doc_id").to_pylist()):
+                own = numbers[ends[i] - lengths[i]:ends[i]]
+                mark[own] = True
+                both = np.add.reduceat(mark[numbers[first:]], ends[n:] - lengths[n:] - first, dtype=np.int64)
+                mark[own] = False
+                like = ids[(both >= at_least * (lengths[i] + lengths[n:] - both)) & (ids != doc_id)]
+                found = [np.append(found[0], np.full(len(like), doc_id)), np.append(found[1], like)]
+        return pa.table({"doc_id": pa.array(found[0], pa.int64()), "hub": pa.array(found[1], pa.int64())})
+
+    return (dealt(left, "lefts", "rights", True).unionByName(dealt(right, "rights", "lefts", False))
+            .groupBy("class", "l", "r").applyInArrow(compare, "doc_id long, hub long"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``doc_id, root`` of every linked document, the root being the smallest id that links lead to.
 
@@ -205,14 +261,10 @@ def near_duplicates(docs: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
     elements = materialize(element_lists(docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").join(wanted, "doc_id"))
                            .groupBy("doc_id").agg(F.min("elements").alias("elements")))
     links = materialize(similar(pairs, elements, at_least))
-    # who failed against a hub may still be like another member of that bucket
-    failed = tried.join(links, ["doc_id", "hub"], "left_anti").select("doc_id", "bucket")
-    # bands that no other document has, or where it is the hub and so compared with all, add nothing
-    others = tried.select("doc_id", F.col("bucket").alias("other"))
-    paired = (failed.join(others, "doc_id").where("bucket != other")
-              .select("doc_id", F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket")).distinct())
-    more = with_hubs(paired).select("doc_id", "hub").distinct().join(pairs, ["doc_id", "hub"], "left_anti")
-    roots = components(links.unionByName(similar(more, elements, at_least)))
+    roots = components(links)
+    more = materialize(links_of_strangers(strangers_of(tried, roots), roots, elements, at_least))
+    if not more.isEmpty():
+        roots = components(links.unionByName(more))
     same = firsts.select("content", F.col("doc_id").alias("first_id")).join(
         roots.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "content", F.coalesce("root", "first_id").alias("root"))

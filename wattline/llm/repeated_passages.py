@@ -343,10 +343,11 @@ def removed_bytes(block: Block, shared: list[dict], repeated: list[dict], groups
     return np.cumsum(change[:-1]) > 0
 
 
-def without_repeats(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+def without_repeats(docs: DataFrame, others: Sequence[str] = (), as_text: bool = False) -> DataFrame:
     """``row, doc_id, n_bytes, n_removed, n_spans, kept`` of every row.
 
     ``kept`` holds the remaining bytes, and ``row`` the id and the ``others`` columns as they were.
+    ``as_text`` gives the bytes as text; where a cut splits a character, its other bytes go too.
     """
     packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct("doc_id", *others).alias("row"))
     blocks = write_blocks(packed)
@@ -371,32 +372,24 @@ def without_repeats(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
                     spans = int(np.count_nonzero(flags[1:] & ~flags[:-1])) + int(flags[0]) if n else 0
                     rows.append((int(b - a), n, spans, (block.data[a:b][~flags] if n else block.data[a:b]).tobytes()))
                 ids = pa.array(block.ids, pa.int64(), mask=block.ids == LAST)
+                kept = [r[3].decode("utf-8", "ignore") if as_text else r[3] for r in rows]
                 yield pa.RecordBatch.from_arrays(
-                    [own.values, ids, *(pa.array([r[i] for r in rows], pa.int64()) for i in range(3)), pa.array([r[3] for r in rows], pa.binary())],
+                    [own.values, ids, *(pa.array([r[i] for r in rows], pa.int64()) for i in range(3)), pa.array(kept, pa.string() if as_text else pa.binary())],
                     ["row", "doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     judged = blocks.select("block", "ids", "offsets", "text", "rows").join(shared, "block", "left").join(repeated, "block", "left")
     schema = StructType().add("row", packed.schema["row"].dataType).add("doc_id", "long")
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, "long")
-    return judged.mapInArrow(finish, schema.add("kept", "binary"))
+    return judged.mapInArrow(finish, schema.add("kept", "string" if as_text else "binary"))
 
 
 def with_shortened_text(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated passages cut from ``text``; rows left without text go.
-
-    Where a cut splits a character, its remaining bytes go too.
-    """
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [bytes(x.as_buffer()).decode("utf-8", "ignore") for x in batch.column("kept")]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
-
+    """``docs`` with the repeated passages cut from ``text``; rows left without text go."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = without_repeats(docs, others).where("n_removed < n_bytes").select("row", "kept")
-    texts = kept.mapInArrow(decode, StructType().add("row", kept.schema["row"].dataType).add("text", "string")).where("text != ''")
-    new = {"doc_id": F.col("row.doc_id").cast("long"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return texts.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
+    kept = without_repeats(docs, others, as_text=True).where("n_removed < n_bytes AND kept != ''")
+    new = {"doc_id": F.col("row.doc_id").cast("long"), "text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    return kept.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:

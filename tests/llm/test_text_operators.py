@@ -105,8 +105,36 @@ def test_templates_are_removed_from_pages_with_an_article(spark):
 @pytest.mark.parametrize("wrapper", ['div class="layout has-sidebar"', 'div class="no-sidebar"', 'div class="widget"', "form"])
 def test_wrappers_of_the_article_stay(wrapper):
     page = PAGE % f"<{wrapper}><article><p>A long story</p></article><aside><article>teaser</article></aside></{wrapper.split()[0]}>"
-    assert [text for text, *_ in html_text.parse(page)] == ["A long story"]
-    assert "plain story" in [text for text, *_ in html_text.parse('<div class="layout has-sidebar"><p>plain story</p></div>')]
+    assert [text for text, _ in html_text.parse(page)[0] if text] == ["A long story"]
+    assert "plain story" in [text for text, _ in html_text.parse('<div class="layout has-sidebar"><p>plain story</p></div>')[0]]
+
+
+def test_lists_of_articles_stay_and_menus_are_found_by_counting(spark):
+    # made-up recipes that share steps, on a site whose menu has no telling names
+    rows = [(i, f"http://a.org/{i}", PAGE % f"<div><ul><li>Start</li><li>Shop</li></ul></div><article><h1>dish {i}</h1><svg width='1'/>"
+             f"<ul><li>Add salt</li><li>cook {i} minutes</li></ul><table><tr><td>serves</td><td>4</td></tr></table></article>") for i in range(10)]
+    got = {r.page_id: (r.text, r.template_blocks) for r in
+           html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i: t.split("\n\n") for i, (t, _) in got.items()} == {i: [f"dish {i}", "Add salt", f"cook {i} minutes", "serves", "4"] for i in range(10)}
+    assert all(n >= 2 for _, n in got.values())
+
+
+def test_deeply_nested_pages_take_linear_time(spark):
+    page = "<div><b>x</b>" * 20_000 + "<p>end"
+    blocks, subtrees = html_text.parse(page)
+    assert len(blocks) == 20_001 and blocks[-1][0] == "end" and len(subtrees) == 20_001
+
+
+def test_templates_equal_counting_by_hand(spark):
+    # made-up pages of divs: a div is a template if five pages and a fifth of the host's pages hold it
+    rng = np.random.default_rng(6)
+    pages = [(i, f"h{i % 3}.org", [f"part {rng.integers(0, 12) if rng.random() < .7 else 100 + i}" for _ in range(6)]) for i in range(90)]
+    rows = [(i, f"http://{h}/{i}", "<html><body>" + "".join(f"<div>{t}</div>" for t in texts)) for i, h, texts in pages]
+    counts = collections.Counter((h, t) for _, h, texts in pages for t in set(texts))
+    want = {i: "\n\n".join(t for t in texts if counts[h, t] < max(5, 0.2 * 30)) for i, h, texts in pages}
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.main_text(table).collect()} == want and any(want.values())
+    assert html_text.main_text(table.limit(0)).count() == 0
 
 
 def brute_passages(rows):

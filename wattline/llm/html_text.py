@@ -1,15 +1,16 @@
 """Main text of web pages, with the templates of each site removed.
 
-Each page is parsed once into text blocks. The elements that hold them are hashed as
-subtrees and counted per host over all pages; a subtree found on many pages of its
-host belongs to the site's template and is deleted with all its blocks. Menus, forms,
-adverts, comments and the like are also recognised by their tags and class names,
-which serves hosts with too few pages to compare; an element around the article is
-never one of these. Paragraphs, headings and quotes inside an ``article`` or ``main``
-element are never taken for a template, so that passages which many articles quote stay.
+Each page is parsed once into text blocks and the elements around them. Every element's
+subtree is hashed from its own text and the hashes of its children, and counted per host
+over all pages. One found on many pages of its host belongs to the site's template and is
+deleted with all its blocks. What changes from page to page, such as adverts, forms and
+comments, and the menus of hosts with too few pages to compare, is then recognised by
+tags and class names; an element around the article is never one of these. Paragraphs,
+headings, quotes, lists and tables inside an ``article`` or ``main`` element are never
+taken for a template, so that passages which many articles share stay.
 
 Null and empty pages give an empty text. Copies of a page count once towards the
-templates of their host and each keep their own row.
+templates of their host and each keep their own row. Pages without a URL count as one host.
 """
 
 from __future__ import annotations
@@ -17,21 +18,22 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-import uuid
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.common import materialize, read_table
-from wattline.session import checkpoint_dir
+from wattline.llm.common import materialize, read_table, stored
 
 MIN_PAGES = 5
 MIN_SHARE = 0.2
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*/>"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title|select|object|canvas)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
@@ -44,7 +46,7 @@ ul""".split())
 DROPPED = frozenset("nav footer aside form button dialog head".split())
 #: What never holds the article itself, whatever articles are listed in it.
 ASIDE = frozenset("nav footer aside dialog head".split())
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th figcaption".split())
 MAIN = frozenset(["main", "main-content", "maincontent"])
 #: Words of class, id and role names that mark what is not article text.
 CHROME = frozenset("""ad ads advert advertisement adverts advertising sponsor sponsored promo banner cookie cookies consent
@@ -59,19 +61,28 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 
 class Element:
-    """An open element: the dropped elements around it, and whether it lies beside the article, in one, or in its prose."""
-    __slots__ = ("tag", "start", "drops", "beside", "article", "prose", "blocks")
+    """An open element: the innermost dropped element around it, whether it lies beside the article, in one, or in its prose.
+
+    ``content`` hashes its own text and its children; ``blocks`` and ``others`` count all blocks, and those outside prose, before it.
+    """
+    __slots__ = ("tag", "drop", "beside", "article", "prose", "content", "blocks", "others")
+
+    def __init__(self, tag: str, drop: int, beside: bool, article: int, prose: bool, blocks: int, others: int) -> None:
+        self.tag, self.drop, self.beside, self.article, self.prose = tag, drop, beside, article, prose
+        self.content, self.blocks, self.others = hashlib.blake2b(digest_size=8), blocks, others
 
-    def __init__(self, tag: str, start: int, drops: frozenset[int], beside: bool, article: int, prose: bool, blocks: int) -> None:
-        self.tag, self.start, self.drops, self.beside = tag, start, drops, beside
-        self.article, self.prose, self.blocks = article, prose, blocks
 
+class Block(NamedTuple):
+    text: str
+    drop: int
+    prose: bool
 
-class Block:
-    __slots__ = ("text", "drops", "prose", "spans")
 
-    def __init__(self, text: str, drops: frozenset[int], prose: bool) -> None:
-        self.text, self.drops, self.prose, self.spans = text, drops, prose, []
+class Subtree(NamedTuple):
+    """The hash of an element and the first and last block that it holds."""
+    subtree: int
+    first: int
+    last: int
 
 
 def names_of(attributes: str) -> set[str]:
@@ -88,42 +99,52 @@ def marks_of(names: set[str]) -> set[str]:
     return marks
 
 
-def parse(page: str) -> list[tuple[str, list[int]]]:
-    """The text blocks of a page, each with the hashes of the subtrees that may condemn it.
+def parse(page: str) -> tuple[list[tuple[str | None, bool]], list[Subtree]]:
+    """The text blocks of a page, each with whether a template may hold it, and the elements around those.
 
-    Blocks of dropped elements are left out, and the article's prose has no hashes.
+    Blocks of dropped elements have no text.
     """
     blocks: list[Block] = []
-    #: for each article, the dropped elements around it and whether it lies beside the main one; then the length of its text
-    articles: list[tuple[frozenset[int], bool]] = []
+    others = 0
+    #: the dropped element around each dropped one, by position
+    outer_drop: dict[int, int] = {}
+    #: for each article, the dropped element around it and whether it lies beside the main one; then the length of its text
+    articles: list[tuple[int, bool]] = []
     lengths: list[int] = []
-    stack = [Element("", 0, frozenset(), False, -1, False, 0)]
+    found: list[Subtree] = []
+    stack = [Element("", -1, False, -1, False, 0, 0)]
+    open_tags: Counter[str] = Counter()
     pieces: list[str] = []
 
     def flush() -> None:
+        nonlocal others
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
             inner = stack[-1]
-            blocks.append(Block(text, inner.drops, inner.prose))
+            inner.content.update(text.encode("utf-8", "replace"))
+            blocks.append(Block(text, inner.drop, inner.prose))
+            others += not inner.prose
             if inner.article >= 0:
                 lengths[inner.article] += len(text)
 
-    def close(depth: int, end: int) -> None:
+    def close(depth: int) -> None:
         flush()
         while len(stack) > depth:
             element = stack.pop()
-            if element.tag in BLOCK and element.tag not in ("html", "body"):
-                for block in blocks[element.blocks:]:
-                    if not block.prose:
-                        block.spans.append((element.start, end))
+            open_tags[element.tag] -= 1
+            digest = element.content.digest()
+            stack[-1].content.update(digest)
+            if others > element.others and element.tag not in ("html", "body"):
+                found.append(Subtree(int.from_bytes(digest, "big", signed=True), element.blocks, len(blocks) - 1))
 
     def open_at(tags: set[str], barrier: frozenset[str] | set[str]) -> int:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in tags:
-                return depth
-            if stack[depth].tag in barrier:
-                return 0
+        if any(open_tags[t] for t in tags):
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth].tag in tags:
+                    return depth
+                if stack[depth].tag in barrier:
+                    return 0
         return 0
 
     at = 0
@@ -136,7 +157,7 @@ def parse(page: str) -> list[tuple[str, list[int]]]:
         if token["end"]:
             if tag in BLOCK:
                 depth = open_at({tag}, set())
-                close(depth, at) if depth else flush()
+                close(depth) if depth else flush()
             continue
         if tag not in BLOCK:
             if tag in ("br", "img"):
@@ -144,63 +165,53 @@ def parse(page: str) -> list[tuple[str, list[int]]]:
             continue
         flush()
         if depth := open_at({"p"}, BLOCK - {"p"}):
-            close(depth, token.start())
+            close(depth)
         if tag in CLOSES and (depth := open_at(CLOSES[tag], {"ul", "ol", "dl", "table"})):
-            close(depth, token.start())
+            close(depth)
         if tag not in VOID:
             outer = stack[-1]
             names = names_of(token["attrs"]) if token["attrs"] else set()
             marks = marks_of(names)
             comments = not marks.isdisjoint(COMMENTS)
-            drops, article = outer.drops, outer.article
+            drop, article = outer.drop, outer.article
             if tag in DROPPED or tag == "header" and article < 0 or marks and (
                     tag not in ("body", "html", "article", "main") or comments):
-                drops = drops | {token.start()}
+                outer_drop[token.start()] = drop
+                drop = token.start()
             beside = outer.beside or tag in ASIDE or comments
             if tag in ("article", "main") or not names.isdisjoint(MAIN):
                 article = len(articles)
-                articles.append((drops, beside))
+                articles.append((drop, beside))
                 lengths.append(0)
-            stack.append(Element(tag, token.start(), drops, beside, article, outer.prose or article >= 0 and tag in PROSE, len(blocks)))
+            stack.append(Element(tag, drop, beside, article, outer.prose or article >= 0 and tag in PROSE, len(blocks), others))
+            stack[-1].content.update(token[0].encode("utf-8", "replace"))
+            open_tags[tag] += 1
     pieces.append(page[at:])
-    close(1, len(page))
-    around = max(((n, drops) for n, (drops, beside) in zip(lengths, articles) if not beside),
-                 key=lambda x: x[0], default=(0, frozenset()))[1]
-    hashes: dict[tuple[int, int], int] = {}
-
-    def hash_of(span: tuple[int, int]) -> int:
-        if span not in hashes:
-            subtree = hashlib.blake2b(page[slice(*span)].encode(), digest_size=8).digest()
-            hashes[span] = int.from_bytes(subtree, "big", signed=True)
-        return hashes[span]
-
-    return [(b.text, [hash_of(x) for x in b.spans]) for b in blocks if b.drops <= around]
+    close(1)
+    drop = max(((n, drop) for n, (drop, beside) in zip(lengths, articles) if not beside), key=lambda x: x[0], default=(0, -1))[1]
+    around = {-1}
+    while drop >= 0:
+        around.add(drop)
+        drop = outer_drop[drop]
+    return [(b.text if b.drop in around else None, not b.prose) for b in blocks], found
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """``page_id, url, host, content, text, blocks, subtrees`` of every page.
-
-    ``content`` is a hash of the page and ``subtrees`` has the hashes to count.
-    Where a template may hold some of the text, ``text`` is null and ``blocks`` are left to judge.
-    """
+    """``page_id, url, host, content, blocks, subtrees`` of every page; ``content`` is a hash of the page."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, rest, subtrees = [], [], []
-            for page in batch.column("html").to_pylist():
-                blocks = parse(page or "")
-                hashes = {h for _, found in blocks for h in found}
-                texts.append(None if hashes else "\n\n".join(text for text, _ in blocks))
-                rest.append([{"text": t, "subtrees": h} for t, h in blocks] if hashes else None)
-                subtrees.append(sorted(hashes))
-            kind = pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))
+            parsed = [parse(page or "") for page in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("page_id", "url", "host", "content")), pa.array(texts, pa.string()),
-                 pa.array(rest, kind), pa.array(subtrees, pa.list_(pa.int64()))],
-                ["page_id", "url", "host", "content", "text", "blocks", "subtrees"])
+                [*(batch.column(c) for c in ("page_id", "url", "host", "content")),
+                 pa.array([[{"text": t, "judged": j} for t, j in blocks] for blocks, _ in parsed],
+                          pa.list_(pa.struct([("text", pa.string()), ("judged", pa.bool_())]))),
+                 pa.array([[s._asdict() for s in found] for _, found in parsed],
+                          pa.list_(pa.struct([("subtree", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])))],
+                ["page_id", "url", "host", "content", "blocks", "subtrees"])
 
     return with_host(pages).mapInArrow(
-        run, "page_id long, url string, host string, content long, text string, "
-             "blocks array<struct<text:string,subtrees:array<long>>>, subtrees array<long>")
+        run, "page_id long, url string, host string, content long, blocks array<struct<text:string,judged:boolean>>, "
+             "subtrees array<struct<subtree:long,first:long,last:long>>")
 
 
 def with_host(pages: DataFrame) -> DataFrame:
@@ -215,7 +226,7 @@ def site_templates(parsed: DataFrame, min_pages: int = MIN_PAGES, min_share: flo
     share of the pages, so a host's list is short however many pages it has.
     """
     # the hash 0 stands for the page itself
-    different = parsed.select("host", "content", F.array_union(F.array(F.lit(0).cast("long")), "subtrees").alias("subtrees"))
+    different = parsed.select("host", "content", F.array_union(F.array(F.lit(0).cast("long")), "subtrees.subtree").alias("subtrees"))
     counts = materialize(different.dropDuplicates(["host", "content"])
                          .select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count())
     total = counts.where("subtree = 0").select("host", F.col("count").alias("pages"))
@@ -225,21 +236,27 @@ def site_templates(parsed: DataFrame, min_pages: int = MIN_PAGES, min_share: flo
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text`` of every page.
+    """``page_id, url, text, template_blocks, other_blocks`` of every page.
 
-    Pages are parsed once, into a compressed table in the shared checkpoint folder.
+    The last two count the blocks removed as part of the site's template, and those
+    removed for their tags or names. Pages are parsed once, into a compressed table in the
+    shared checkpoint folder.
     """
-    spark = pages.sparkSession
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/pages-{uuid.uuid4().hex}"
-    parsed_pages(pages).write.option("compression", "zstd").parquet(folder)
-    parsed = spark.read.parquet(folder)
-    decided = parsed.where(F.col("text").isNotNull()).select("page_id", "url", "text")
-    kept: Column = F.filter("blocks", lambda b: ~F.arrays_overlap(b["subtrees"], F.coalesce("template", F.array().cast("array<long>"))))
-    judged = (parsed.where(F.col("text").isNull()).join(site_templates(parsed), "host", "left")
-                .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text")))
-    return decided.unionByName(judged)
+    parsed = stored(parsed_pages(pages), "pages")
+    template = F.coalesce("template", F.array().cast("array<long>"))
+    judged = parsed.join(site_templates(parsed), "host", "left").select(
+        "page_id", "url", "blocks", F.filter("subtrees", lambda s: F.array_contains(template, s["subtree"])).alias("hits"))
+
+    def in_template(block: Column, place: Column) -> Column:
+        return block["judged"] & F.exists("hits", lambda s: (s["first"] <= place) & (place <= s["last"]))
+
+    rest = judged.select("page_id", "url", F.size("blocks").alias("all"), F.filter("blocks", lambda b, i: ~in_template(b, i)).alias("rest"))
+    kept = F.array_compact("rest.text")
+    return rest.select("page_id", "url", F.array_join(kept, "\n\n").alias("text"), (F.col("all") - F.size("rest")).cast("long").alias("template_blocks"),
+                       (F.size("rest") - F.size(kept)).cast("long").alias("other_blocks"))
 
 
 def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main text and its length of every page."""
-    return main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    """Main text and its length of every page, and how many blocks each rule removed."""
+    return main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "template_blocks", "other_blocks")

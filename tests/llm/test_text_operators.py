@@ -350,6 +350,26 @@ def test_segmentations_restore_texts_and_differ(docs, nothing):
     assert segmentation.sampled_segmentations(nothing).count() == 0
 
 
+def test_tables_of_segmentations_are_decoded(spark, docs):
+    # made-up texts without spaces among them
+    rows = [(i, t) for i, t in TEXTS if i] + [(50, "日本語の長い文章です。" * 30), (51, "漢字kanji" * 40), (52, "no" * 200), (53, "é" * 90)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = segmentation.decoded(segmentation.sampled_segmentations(table))
+    assert {(r.doc_id, r.text) for r in got.collect()} == {(i, t or "") for i, t in rows}
+    assert segmentation.decoded(got.limit(0)).count() == 0
+
+
+def test_long_words_are_cut_only_where_no_piece_crosses():
+    pieces = vocabulary.read_pieces()
+    known = {t.encode() for t in pieces.texts if t}
+    text = ("日本語の文章と東京都の人口についてabcの大きな" * 6).encode()
+    cuts = segmentation.uncrossed(np.frombuffer(text, np.uint8), np.array([0]), np.array([len(text)]), segmentation.build_trie(pieces))
+    longest = max(map(len, known))
+    leads = [i for i in range(1, len(text)) if text[i] & 0xC0 != 0x80]
+    want = [c for c in leads if not any(text[a:b] in known for a in range(max(0, c - longest), c) for b in range(c + 1, min(len(text), a + longest) + 1))]
+    assert cuts.tolist() == want and len(want) > 50
+
+
 def test_segmentations_follow_their_probabilities():
     pieces = vocabulary.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary.MODEL_FILE))
     ids = {t: i for i, t in enumerate(pieces.texts) if t}

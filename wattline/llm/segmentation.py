@@ -29,6 +29,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wattline.llm import text_arrays as ta
 from wattline.llm.common import read_table
@@ -43,6 +44,8 @@ SLICE_BYTES = 1 << 20
 CHUNK = 1 << 15
 #: Pieces of a path looked at first for departures.
 FIRST_LOOK = 512
+#: Words of more bytes, as in languages without spaces, are cut wherever no piece can cross.
+LONG_WORD = 64
 #: No noise drawn from 53 random bits is larger.
 MAX_NOISE = 38.0
 NONE = -np.inf
@@ -159,6 +162,24 @@ def build_lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, trie:
     return Lattice(distance, edges, target, piece, log_p, up_to, np.repeat(degree, degree)), first
 
 
+def uncrossed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, trie: Trie) -> np.ndarray:
+    """The places in long words that no piece of any segmentation crosses, so that both sides are independent."""
+    long = ends - starts > LONG_WORD
+    at = ta.spans(np.arange(len(data)), starts[long], ends[long])
+    is_lead = (data[at] & 0xC0) != 0x80
+    lead, limit = at[is_lead], np.repeat(ends[long], (ends - starts)[long])[is_lead]
+    reach = lead + character_size(data[lead])
+    who, state, steps = np.arange(len(lead)), np.ones(len(lead), np.int64), 0
+    while len(who):
+        state = trie.ways[state, data[lead[who] + steps]].astype(np.int64)
+        steps += 1
+        hit = who[trie.piece[state] >= 0]
+        reach[hit] = np.maximum(reach[hit], lead[hit] + steps)
+        on = (state > 0) & (lead[who] + steps < limit[who])
+        who, state = who[on], state[on]
+    return lead[1:][lead[1:] >= np.maximum.accumulate(reach)[:-1]]
+
+
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One index for each distinct value, and which of them each value is."""
     order = np.argsort(hashes)
@@ -279,6 +300,9 @@ def slice_samples(part: ta.Slice, keys: np.ndarray, trie: Trie, k: int) -> Itera
     space, line = data == 32, data == 10
     begins[1:-1] |= (space[1:] & ~space[:-1]) | line[1:] | line[:-1]
     cuts = np.flatnonzero(begins)
+    if (np.diff(cuts) > LONG_WORD).any():
+        begins[uncrossed(data, cuts[:-1], cuts[1:], trie)] = True
+        cuts = np.flatnonzero(begins)
     starts, ends = cuts[:-1], cuts[1:]
     row_of = np.searchsorted(offsets, starts, side="right") - 1
     sample_of, kind = distinct(ta.span_hashes(data, starts, ends))
@@ -348,11 +372,33 @@ def sampled_segmentations(docs: DataFrame, samples: int = SAMPLES, seed: int = S
         run, "doc_id long, sample int, pieces array<int>, log_p double, log_inclusion double")
 
 
+def piece_bytes(pieces: Pieces) -> list[bytes]:
+    """What each piece id stands for."""
+    values = [(text or "").encode() for text in pieces.texts]
+    for byte, i in enumerate(pieces.byte_ids):
+        values[i] = bytes([byte])
+    return values
+
+
 def decode(ids: list[int], pieces: Pieces) -> str:
     """The text of a segmentation."""
-    values = {i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
-    text = b"".join(values[i] if pieces.texts[i] is None else pieces.texts[i].encode() for i in ids).decode()
-    return text[1:]
+    values = piece_bytes(pieces)
+    return b"".join([values[i] for i in ids]).decode()[1:]
+
+
+def decoded(segmentations: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``segmentations`` with the column ``text``, restored from ``pieces``; null pieces give a null text."""
+    model = read_pieces(model_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = piece_bytes(model)
+        for batch in batches:
+            texts = [None if ids.as_py() is None else b"".join([values[i] for i in ids.as_py()]).decode("utf-8", "replace")[1:]
+                     for ids in batch.column("pieces")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+
+    others = segmentations.drop("text")
+    return others.mapInArrow(run, StructType([*others.schema.fields, StructField("text", StringType())]))
 
 
 def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -243,3 +243,27 @@ def test_admission_of_a_busy_connector_equals_one_by_one(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert got == want
+
+
+def test_worldwide_radius_needs_few_stations(spark):
+    # made-up stations in a few towns; every probe asks for its nearest anywhere
+    rng = random.Random(9)
+    towns = [(52.0, 13.0), (-33.9, 151.2), (89.0, 10.0), (0.0, 179.9), (40.7, -74.0)]
+    places = [(i, "s", "active", round(min(90, lat + rng.random()), 5), round(lng + rng.random() / 12, 5)) for i in range(600) for lat, lng in [towns[i % 5]]]
+    table = spark.createDataFrame(places, "id long, name string, status string, latitude double, longitude double")
+    probes = [(i, rng.uniform(-90, 90), rng.uniform(-180, 180), rng.choice([150.0, 3000.0, 20100.0]), rng.choice([1, 7, 200])) for i in range(60)]
+    frame = spark.createDataFrame(probes, "req_id long, lat double, lng double, radius_km double, k int")
+    got = {}
+    for r in stations.nearby_join(frame, table).collect():
+        got.setdefault(r.req_id, {})[r.rank] = r.station_id
+
+    def km(a, b, c, d):
+        a, b, c, d = map(math.radians, (a, b, c, d))
+        return 6371.0 * math.acos(max(-1.0, min(1.0, math.sin(a) * math.sin(c) + math.cos(a) * math.cos(c) * math.cos(d - b))))
+
+    for i, lat, lng, radius, k in probes:
+        near = sorted((km(lat, lng, p[3], p[4]), p[0]) for p in places)
+        want = [s for d, s in near if d < radius][:k]
+        assert [got.get(i, {}).get(n + 1) for n in range(len(want))] == want and len(got.get(i, {})) == len(want)
+    narrowed = stations.certain_radius(frame, stations.located_stations(table)).where("k = 1 AND radius_km > 19000").count()
+    assert narrowed == 0

@@ -24,7 +24,7 @@ def _int(c: Column, scale_pow: int) -> Column:
     return (c.cast("decimal(38,10)") * F.lit(10 ** scale_pow)).cast(BIG)
 
 
-def _round_div(n: Column, d: int) -> Column:
+def round_div(n: Column, d: int) -> Column:
     """n / d rounded half away from zero, as a long number of cents."""
     half = F.lit(d // 2).cast(BIG)
     mag = (F.abs(n) + half).cast(BIG)
@@ -41,9 +41,9 @@ def rate_amounts(energy_kwh: Column, price_per_kwh: Column, price_per_minute: Co
     m = _int(F.coalesce(price_per_minute, F.lit(0)), 4)
     us = duration_us.cast(BIG)
     n = (F.lit(60).cast(BIG) * e * p + us * m).cast(BIG)
-    amount = _round_div(n, 6 * 10 ** 9)
-    tax = _round_div((n * F.lit(bps).cast(BIG)).cast(BIG), 6 * 10 ** 13)
-    total = _round_div((n * F.lit(10_000 + bps).cast(BIG)).cast(BIG), 6 * 10 ** 13)
+    amount = round_div(n, 6 * 10 ** 9)
+    tax = round_div((n * F.lit(bps).cast(BIG)).cast(BIG), 6 * 10 ** 13)
+    total = round_div((n * F.lit(10_000 + bps).cast(BIG)).cast(BIG), 6 * 10 ** 13)
 
     def cents(c: Column) -> Column:
         return (c.cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)")

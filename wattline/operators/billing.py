@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.functions.money import BIG, duration_micros, rate_amounts, round_div
 from wattline.functions.ordering import assign_ids, first_per_key, ranked
 from wattline.session import materialize
+from wattline.sources.tables import decode_price_snapshot
 
 ENERGY_SUM = "decimal(20,3)"
 MONEY_SUM = "decimal(20,2)"
@@ -271,3 +273,29 @@ def monthly_statements(invoices: DataFrame, payments: DataFrame) -> dict[str, Da
                           *[F.coalesce(c, F.lit(0)).cast(MONEY_SUM).alias(c) for c in ("charged", "paid")],
                           F.col("closing_balance").cast(MONEY_SUM).alias("closing_balance")))
     return {"statements": statements, "set_aside": entries.where(~usable)}
+
+
+def refund_overbilled_sessions(sessions: DataFrame, invoices: DataFrame) -> dict[str, DataFrame]:
+    """Completed sessions billed for more energy than their connector can deliver in that time.
+
+    ``judged`` gives what was possible, billed and right, and the refund; ``refunds`` the
+    rows with money to return; ``set_aside`` the completed sessions that lack what is
+    needed to judge them. All amounts are exact decimals.
+    """
+    price, minute, power, *_ = decode_price_snapshot("tariff_snapshot", False)
+    completed = sessions.where("status = 'completed'").select(
+        "id", "user_id", "energy_kwh", "start_time", "end_time", price, minute, power)
+    usable = F.coalesce(F.col("energy_kwh").isNotNull() & (F.col("start_time") <= F.col("end_time")) & (F.col("max_power_kw") > 0), F.lit(False))
+    us = duration_micros(F.col("start_time"), F.col("end_time"))
+    # kW times microseconds over 3.6 million is thousandths of a kWh
+    milli = round_div((F.col("max_power_kw").cast("decimal(20,4)") * 10_000).cast(BIG) * us.cast("decimal(18,0)"), 36_000_000_000)
+    possible = (milli.cast("decimal(20,0)") / 1000).cast("decimal(20,3)")
+    over = completed.where(usable).withColumn("possible_kwh", possible).where("energy_kwh > possible_kwh")
+    right = rate_amounts(F.col("possible_kwh"), F.col("price_per_kwh"), F.col("price_per_minute"), us)[2]
+    billed = (invoices.where("session_id IS NOT NULL AND (status IS NULL OR status != 'void')").groupBy(F.col("session_id").alias("id"))
+              .agg(F.sum("total_amount").alias("billed_total")))
+    judged = materialize(over.join(billed, "id", "left").select(
+        F.col("id").alias("session_id"), "user_id", "energy_kwh", "possible_kwh",
+        F.coalesce("billed_total", F.lit(0)).cast(MONEY_SUM).alias("billed_total"), right.cast(MONEY_SUM).alias("corrected_total"))
+        .withColumn("refund", F.greatest(F.col("billed_total") - F.col("corrected_total"), F.lit(0)).cast(MONEY_SUM)))
+    return {"judged": judged, "refunds": judged.where("refund > 0"), "set_aside": completed.where(~usable)}

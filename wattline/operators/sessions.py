@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wattline.functions.money import duration_micros, rate_amounts
 from wattline.functions.ordering import assign_ids, first_per_key, order_key
 from wattline.operators.bookings import snapshot_json, snapshot_prices
-from wattline.session import checkpoint_dir
+from wattline.session import checkpoint_dir, materialize
 from wattline.sources.tables import decode_price_snapshot
 
 GRACE_MINUTES = 15
@@ -159,6 +159,7 @@ def start_sessions(spark: SparkSession, starts: DataFrame, sessions: DataFrame,
     j = j.withColumn("reason", reason).withColumn(
         "session_id", F.when(F.col("reason").isNull(), F.col("_new_sid"))
         .when(F.col("reason") == "replayed", replay_sid))
+    j = materialize(j)  # read for the outcomes and for every table written
     outcomes = j.select("req_id", "reason", "session_id")
     won = j.where(F.col("reason").isNull())
     prices = snapshot_prices(won.select("req_id", "req_ts", "connector_id", "idempotency_key"), connectors,
@@ -237,6 +238,7 @@ def stop_sessions(stops: DataFrame, sessions: DataFrame, connectors: DataFrame,
     won = F.col("stop_reason").isNull() & (F.col("_first") == F.col("req_id"))
     j = j.withColumn("reason", F.when(F.col("stop_reason").isNotNull(), F.col("stop_reason"))
                      .when(~won, F.lit("session_not_active")))
+    j = materialize(j)  # read for the outcomes and for every table written
     accepted = rate(j.where(F.col("reason").isNull()), tax_rate).withColumnRenamed("_owner", "owner_id")
     issued = issue_invoices(accepted.select("req_id", "req_ts", "session_id", F.col("owner_id").alias("user_id"),
                                             "amount", "tax_amount", "total_amount"), invoices)

@@ -50,3 +50,9 @@ def monthly_statements_job(spark: SparkSession, data_dir: str, dest: str | None
     out = billing.monthly_statements(table(spark, data_dir, "invoices"), table(spark, data_dir, "payments"))
     return published_results(spark, "monthly_statements", {
         "monthly_statements": out["statements"], "monthly_statements_set_aside": out["set_aside"]}, dest)
+
+
+def refund_overbilled_sessions_job(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Sessions billed for impossible amounts of energy, published with the refunds due and the sessions set aside."""
+    out = billing.refund_overbilled_sessions(table(spark, data_dir, "sessions"), table(spark, data_dir, "invoices"))
+    return published_results(spark, "judged", out, dest)

@@ -249,6 +249,32 @@ def test_mix_meets_targets(spark, docs, nothing):
     assert mixing.mixed(docs, size, flat).count() == len(TEXTS) and mixing.mixed(nothing, size, flat).count() == 0
 
 
+def test_source_targets_equal_sharing_by_hand(spark):
+    # made-up sizes; shares above a source's cap go to the others by weight until none is above
+    rng = np.random.default_rng(11)
+    for n in (1, 2, 5, 9):
+        sizes = {name: int(rng.integers(0, 1000) ** rng.choice([1, 2])) for name in [*"zyxwvuts"[:n - 1], None]}
+        order = sorted(sizes, key=lambda x: (x is None, x or ""))
+        weight = {name: (3, 1, 2)[i % 3] for i, name in enumerate(order)}
+        want, left, free = {}, 1.5 * sum(sizes.values()), set(order)
+        while full := {s for s in free if left * weight[s] / sum(weight[o] for o in free) > 2 * sizes[s]}:
+            want |= {s: 2 * sizes[s] for s in full}
+            left -= sum(2 * sizes[s] for s in full)
+            free -= full
+        want |= {s: left * weight[s] / sum(weight[o] for o in free) for s in free}
+        table = spark.createDataFrame([(s, v) for s, v in sizes.items()], "source string, source_size long")
+        got = {r.source: r.target for r in mixing.source_targets(table).collect()}
+        assert got == pytest.approx(want, abs=1e-6)
+
+
+def test_budgets_are_met_at_any_quality(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_ROWS", 100)
+    rows = spark.range(4000).selectExpr("id AS doc_id", "'s' AS source", "concat('text ', id) AS text")
+    for quality in (F.lit(0.1), F.when(F.col("doc_id") % 3 == 0, 0.1).otherwise(1.0)):
+        got = mixing.mixed(rows, F.lit(2).cast("long"), quality, share=0.5).agg(F.sum("taken")).first()[0]
+        assert abs(got - 4000) <= 2
+
+
 def test_token_counts_equal_greedy_matching(docs, nothing):
     texts = vocabulary.read_pieces().texts
     first = {t[1:] for t in texts if t and t[0] == " " and t.strip()}

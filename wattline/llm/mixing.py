@@ -5,8 +5,9 @@ first; the rest is filled with documents in the order of exponential keys, divid
 by the document's quality weight, so better documents tend to come earlier
 (Efraimidis and Spirakis). Keys are a hash of the row and a seed: reruns agree.
 
-No source is sorted whole. Keys fall into ranges of near-equal size; only the range
-in which a source's budget ends is summed document by document.
+No source is sorted whole. Keys fall into ranges of near-equal size, by how they are
+distributed given the source's quality weights; only the range in which a source's
+budget ends is summed document by document.
 
 A null text has size 0 and takes nothing. Rows with the same id and text are told
 apart by nothing and are taken together or not at all, within the range in which
@@ -28,6 +29,8 @@ SEED = 17
 RANGE_ROWS = 5000
 #: Tasks that may share the rows of one source when they are joined to its plan.
 PARTS = 64
+#: Quality weights are counted in this many classes.
+CLASSES = 10
 
 
 def text_size(text: Column) -> Column:
@@ -72,11 +75,13 @@ def mixed(docs: DataFrame, size: Column, quality: Column, seed: int = SEED, **ta
     content = F.xxhash64("text")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / F.lit(float(1 << 53))
     rows = materialize(docs.select(
-        "doc_id", "source", content.alias("row_key"), size.alias("size"), (-F.log(uniform) / quality).alias("key")))
-    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"))
+        "doc_id", "source", content.alias("row_key"), size.alias("size"), (-F.log(uniform) / quality).alias("key"),
+        F.greatest(F.lit(1), F.least(F.lit(CLASSES), F.ceil(quality * CLASSES))).cast("int").alias("class")))
+    shares = F.array(*[F.avg((F.col("class") == c).cast("double")) for c in range(1, CLASSES + 1)])
+    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"), shares.alias("_shares"))
     plan = materialize(source_targets(totals.select("source", "source_size"), **targets)
-                       .join(totals.select(F.col("source").alias("_source"), "_rows"), F.col("source").eqNullSafe(F.col("_source")))
-                       .select("source", "source_size", "target", "_rows",
+                       .join(totals.select(F.col("source").alias("_source"), "_rows", "_shares"), F.col("source").eqNullSafe(F.col("_source")))
+                       .select("source", "source_size", "target", "_rows", "_shares",
                                F.coalesce(F.floor(F.col("target") / F.when(F.col("source_size") > 0, F.col("source_size"))),
                                           F.lit(0)).alias("_epochs"))
                        .withColumn("_budget", F.col("target") - F.col("_epochs") * F.col("source_size")))
@@ -87,7 +92,9 @@ def mixed(docs: DataFrame, size: Column, quality: Column, seed: int = SEED, **ta
         part = F.pmod(F.xxhash64("doc_id", "row_key"), F.lit(PARTS)) == F.col("_part")
         return left.join(copies, F.col("source").eqNullSafe(F.col("_source")) & part, how).drop("_source", "_part")
 
-    ranges = F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("_rows") / RANGE_ROWS)).alias("_range")
+    # the share of documents with larger keys, which falls as the key grows
+    later = sum(F.col("_shares")[c - 1] * F.exp(-F.col("key") * ((c - 0.5) / CLASSES)) for c in range(1, CLASSES + 1))
+    ranges = F.floor((1 - later) * F.ceil(F.col("_rows") / RANGE_ROWS)).alias("_range")
     ranged = by_source(rows, plan).select("*", ranges)
     up_to = Window.partitionBy("source").orderBy("_range")
     ends = (ranged.groupBy("source", "_range").agg(F.sum("size").alias("_words"), F.first("_budget").alias("_budget"))

@@ -4,7 +4,8 @@
 each text; ``THRESHOLDS`` bounds their ratios. A text is kept if it passes the
 base rules (enough words, not mostly repeated word windows) and every threshold.
 Null and empty texts count as having no words and are not kept. Rows are judged
-one by one, so repeated rows get equal verdicts; no column but the text is read.
+one by one, so repeated rows get equal verdicts; no column but the text is read. Stop
+words are known for four languages; texts in others lack them and are not kept.
 """
 
 from __future__ import annotations
@@ -115,4 +116,7 @@ def kept_documents(docs: DataFrame) -> DataFrame:
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures and verdict of every document."""
     docs = judged(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", "quality.m.*", "quality.base_failed", "quality.broken", "quality.kept")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    others = ["n_stop_words", "n_exclamations", "n_lines"]
+    return docs.select("doc_id", *[f"quality.m.{c}" for c in counts], "quality.base_failed", "quality.kept", "quality.broken",
+                       *[f"quality.m.{c}" for c in others])

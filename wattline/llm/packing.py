@@ -41,9 +41,8 @@ END_TOKEN = 2
 WINDOWS = 128
 #: Neighbouring documents are divided as one until they have this many tokens.
 LEAST_ITEM = 64
-#: New words remembered before those not met since the last time are forgotten, and the longest of them.
-REMEMBERED = 500_000
-LONGEST_REMEMBERED = 64
+#: Characters of new words remembered before those not met since the last time are forgotten.
+REMEMBERED = 8_000_000
 #: Bytes of text in which each word is looked up once, and new words encoded together.
 SLICE_BYTES = 4 << 20
 LEARNED = 500
@@ -68,46 +67,48 @@ class WordTokens(dict):
         self.is_end = np.zeros(self.tokenizer.get_vocab_size(), np.bool_)
         self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self.earlier: dict[str, bytes] = {}
+        self.held = 0
 
     def ids(self, text: str) -> np.ndarray:
         tokenizer = self.of_plain if text.isascii() and text.islower() else self.tokenizer
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __missing__(self, word: str) -> bytes:
-        found, letters = self.earlier.get(word), stem(word)
-        if found is None:
-            if letters != word and letters.isalpha():
-                found = self[letters] + (self[word[len(letters):]] if len(letters) < len(word) else b"")
-            else:
-                found = self.ids(word).tobytes()
-        return self.remember(word, found)
-
-    def remember(self, word: str, ids: bytes) -> bytes:
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.earlier = dict(self)
-                self.clear()
-            self[word] = ids
-        return ids
+        found = self.earlier.get(word)
+        self[word] = found = self.ids(word).tobytes() if found is None else found
+        return found
 
     def learn(self, words: list[str]) -> None:
         """Encode words of letters together, which is faster. Each has one end at least; with no more in all, they tell them apart."""
         ids = self.ids(" ".join(words))
         ends = np.flatnonzero(self.is_end[ids]) + 1
         if len(ends) == len(words):
-            data, start = ids.tobytes(), 0
-            for word, end in zip(words, (ends * ID_BYTES).tolist()):
-                self.remember(word, data[start:end])
-                start = end
+            data, ends = ids.tobytes(), (ends * ID_BYTES).tolist()
+            self.update(zip(words, [data[a:b] for a, b in zip([0, *ends], ends)]))
 
     def of_words(self, words: list[str]) -> list[bytes]:
-        new = {stem(w) for w in words if w not in self}
-        new = [w for w in new if w.isalpha() and w not in self and w not in self.earlier]
+        """The ids of different words; new ones are put together from their letters and the stops after them."""
+        found = list(map(self.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        stems = [words[i].rstrip(".,;:!?") for i in missing]
+        # in lower case if all tokenizers agree on what that is
+        stems = [w.lower() if w.isascii() else w for w in stems]
+        new = [w for w in set(stems) if w not in self and w not in self.earlier and w.isalpha()]
         for plain in (True, False):
             some = [w for w in new if w.isascii() == plain]
             for i in range(0, len(some), LEARNED):
                 self.learn(some[i:i + LEARNED])
-        return [self[w] for w in words]
+        for i, letters in zip(missing, stems):
+            word = words[i]
+            if letters == word or not letters.isalpha():
+                found[i] = self[word]
+            else:
+                found[i] = self[word] = self[letters] + self[word[len(letters):]] if len(letters) < len(word) else self[letters]
+        self.held += sum(map(len, new)) + sum([len(words[i]) for i in missing])
+        if self.held > REMEMBERED:
+            self.earlier, self.held = dict(self), 0
+            self.clear()
+        return found
 
     def of_texts(self, part: ta.Slice) -> list[np.ndarray]:
         """The token ids of each text of a slice. Words that recur in the slice are looked up once."""
@@ -132,12 +133,6 @@ def word_tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
-def stem(word: str) -> str:
-    """The word without stops after it; in lower case if all tokenizers agree on what that is."""
-    word = word.rstrip(".,;:!?")
-    return word.lower() if word.isascii() else word
-
-
 class Piece(NamedTuple):
     """A run of tokens of one document: the document's number in its share, first token and length."""
     doc: int

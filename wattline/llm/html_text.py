@@ -244,7 +244,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     parsed = stored(parsed_pages(pages), "pages")
     template = F.coalesce("template", F.array().cast("array<long>"))
-    judged = parsed.join(site_templates(parsed), "host", "left").select(
+    # from a written table Spark knows the size of the lists, and sends them to the pages if they are short
+    judged = parsed.join(stored(site_templates(parsed), "templates"), "host", "left").select(
         "page_id", "url", "blocks", F.filter("subtrees", lambda s: F.array_contains(template, s["subtree"])).alias("hits"))
 
     def in_template(block: Column, place: Column) -> Column:

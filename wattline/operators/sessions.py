@@ -101,6 +101,37 @@ def _rounds(spark: SparkSession, candidates: DataFrame) -> DataFrame:
     return winners
 
 
+def session_rows(won: DataFrame, connectors: DataFrame) -> DataFrame:
+    """The active sessions that accepted starts create, at their connector's present prices.
+
+    ``won`` holds the parsed starts with their ``session_id`` and the connector's station as ``_cstation``.
+    """
+    prices = snapshot_prices(won.select("req_id", "req_ts", "connector_id", "idempotency_key"), connectors,
+                             with_key=True).drop("req_ts")
+    return (won.drop("idempotency_key").join(prices, "req_id")
+            .select(F.col("session_id").alias("id"), "user_id", "vehicle_id",
+                    F.col("_cstation").alias("station_id"), "connector_id", "booking_id",
+                    F.lit("active").alias("status"), F.col("req_ts").alias("start_time"),
+                    F.lit(None).cast("timestamp_ntz").alias("end_time"),
+                    F.lit(None).cast("decimal(10,3)").alias("energy_kwh"),
+                    F.lit(None).cast("decimal(10,2)").alias("cost"),
+                    snapshot_json(True).alias("tariff_snapshot"), F.lit("client").alias("energy_source"),
+                    F.col("req_ts").alias("created_at"), F.col("req_ts").alias("updated_at")))
+
+
+def close_sessions(sessions: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``sessions`` with those that the rated stops in ``accepted`` end completed."""
+    done = accepted.select(F.col("session_id").alias("id"), F.col("req_ts").alias("_end"),
+                           F.col("energy_kwh").cast("decimal(10,3)").alias("_energy"), F.col("amount").alias("_cost"))
+    return (sessions.join(done, "id", "left")
+            .withColumn("status", F.when(F.col("_end").isNotNull(), F.lit("completed")).otherwise(F.col("status")))
+            .withColumn("end_time", F.coalesce("_end", "end_time"))
+            .withColumn("energy_kwh", F.when(F.col("_end").isNotNull(), F.col("_energy")).otherwise(F.col("energy_kwh")))
+            .withColumn("cost", F.when(F.col("_end").isNotNull(), F.col("_cost")).otherwise(F.col("cost")))
+            .withColumn("updated_at", F.coalesce("_end", "updated_at"))
+            .drop("_end", "_energy", "_cost"))
+
+
 def start_sessions(spark: SparkSession, starts: DataFrame, sessions: DataFrame, bookings: DataFrame,
                    connectors: DataFrame, grace_minutes: int = GRACE_MINUTES) -> dict[str, DataFrame]:
     """Start sessions from parsed start calls, one at a time in request order.
@@ -162,17 +193,7 @@ def start_sessions(spark: SparkSession, starts: DataFrame, sessions: DataFrame,
     j = materialize(j)  # read for the outcomes and for every table written
     outcomes = j.select("req_id", "reason", "session_id")
     won = j.where(F.col("reason").isNull())
-    prices = snapshot_prices(won.select("req_id", "req_ts", "connector_id", "idempotency_key"), connectors,
-                             with_key=True).drop("req_ts")
-    new_sessions = (won.drop("idempotency_key").join(prices, "req_id")
-                    .select(F.col("session_id").alias("id"), "user_id", "vehicle_id",
-                            F.col("_cstation").alias("station_id"), "connector_id", "booking_id",
-                            F.lit("active").alias("status"), F.col("req_ts").alias("start_time"),
-                            F.lit(None).cast("timestamp_ntz").alias("end_time"),
-                            F.lit(None).cast("decimal(10,3)").alias("energy_kwh"),
-                            F.lit(None).cast("decimal(10,2)").alias("cost"),
-                            snapshot_json(True).alias("tariff_snapshot"), F.lit("client").alias("energy_source"),
-                            F.col("req_ts").alias("created_at"), F.col("req_ts").alias("updated_at")))
+    new_sessions = session_rows(won, connectors)
     claimed = won.select(F.col("connector_id").alias("id"), F.col("req_ts").alias("_ts"))
     new_connectors = (connectors.join(claimed, "id", "left")
                       .withColumn("status", F.when(F.col("_ts").isNotNull(), F.lit("in_use")).otherwise(F.col("status")))
@@ -245,15 +266,7 @@ def stop_sessions(stops: DataFrame, sessions: DataFrame, connectors: DataFrame,
     outcomes = (j.select("req_id", "reason", "session_id")
                 .join(issued.select("req_id", "amount", "tax_amount", "total_amount", "invoice_id", "due_date"),
                       "req_id", "left"))
-    done = accepted.select(F.col("session_id").alias("id"), F.col("req_ts").alias("_end"),
-                           F.col("energy_kwh").cast("decimal(10,3)").alias("_energy"), F.col("amount").alias("_cost"))
-    new_sessions = (sessions.join(done, "id", "left")
-                    .withColumn("status", F.when(F.col("_end").isNotNull(), F.lit("completed")).otherwise(F.col("status")))
-                    .withColumn("end_time", F.coalesce("_end", "end_time"))
-                    .withColumn("energy_kwh", F.when(F.col("_end").isNotNull(), F.col("_energy")).otherwise(F.col("energy_kwh")))
-                    .withColumn("cost", F.when(F.col("_end").isNotNull(), F.col("_cost")).otherwise(F.col("cost")))
-                    .withColumn("updated_at", F.coalesce("_end", "updated_at"))
-                    .drop("_end", "_energy", "_cost"))
+    new_sessions = close_sessions(sessions, accepted)
     freed = (accepted.where(F.col("connector_id").isNotNull()).groupBy(F.col("connector_id").alias("id"))
              .agg(F.max("req_ts").alias("_ts")))
     new_connectors = (connectors.join(freed, "id", "left")

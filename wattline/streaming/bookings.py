@@ -1,221 +1,103 @@
 """Booking admission and cancellation over the request log read as a stream.
 
-Each micro-batch (``foreachBatch``) adds its calls to a buffer and releases the
-buffered calls older than the watermark (the largest request time seen in
-earlier batches, less the allowed lateness). Later calls are all newer than a
-released one, so the releases are in global request order. A release is
-decided per connector in request order, together with the existing bookings
-that matter to it, so a cancellation frees its window for every later call.
-New bookings are numbered above the largest id in request order. A
-cancellation may name a booking admitted in the same release; the release is
-then decided again with that cancellation routed to the booking's connector,
-until nothing changes.
-
-The bookings table, the buffer and the watermark are kept as one folder per
-micro-batch under the state root, written before a commit marker, so a batch
-that is run again after a stop starts from the last committed state.
+Each release of calls (see :mod:`wattline.streaming.releases`) is decided connector by
+connector in request order, against the bookings as earlier releases left them. So a
+cancellation frees its window for every later call. It names a booking by its id: one of the
+table, or one admitted earlier in the stream, also in the same release.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wattline.functions.intervals import overlap_candidates
-from wattline.functions.ordering import assign_ids
+from wattline.functions.intervals import with_days
 from wattline.operators import bookings as bk
 from wattline.session import materialize
 from wattline.sources import requests as rq
 from wattline.sources.schemas import TABLES
-from wattline.streaming.progress import run_to_end
-from wattline.streaming.state import BOOKING_EVENTS, BOOKING_OUTPUT, decide_connector_bookings
+from wattline.streaming import releases
+from wattline.streaming.folds import Calendar, decide_in_order
 
-LATENESS_MINUTES = 10
 ROUTES = [rq.BOOKING, rq.CANCEL]
+OUTCOMES = T.StructType([T.StructField("req_id", T.LongType()), T.StructField("reason", T.StringType()),
+                         T.StructField("booking_id", T.LongType())])
 
 
-def _us(c):
+def _us(c: str):
     return F.unix_micros(F.col(c).cast("timestamp"))
 
 
-def _fs(spark: SparkSession):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jvm, conf
-
-
-def _committed(spark: SparkSession, root: str) -> list[int]:
-    jvm, conf = _fs(spark)
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/state")
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/state/{name}/_meta.json")):
-            out.append(int(name))
-    return sorted(out)
-
-
-def _read_meta(spark: SparkSession, root: str, batch: int) -> dict:
-    jvm, conf = _fs(spark)
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/state/{batch}/_meta.json")
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(path.getFileSystem(conf).open(path), "UTF-8"))
-    try:
-        return json.loads(reader.readLine())
-    finally:
-        reader.close()
-
-
-def _write_meta(spark: SparkSession, root: str, batch: int, meta: dict) -> None:
-    jvm, conf = _fs(spark)
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/state/{batch}/_meta.json")
-    out = path.getFileSystem(conf).create(path, True)
-    out.write(bytearray(json.dumps(meta).encode("utf-8")))
-    out.close()
-
-
-def decide_release(released: DataFrame, bookings: DataFrame, sessions: DataFrame, connectors: DataFrame,
-                   max_rounds: int = 8) -> dict[str, DataFrame]:
-    """Decide one release of booking and cancel calls against the current bookings table."""
-    admits = bk.parse_windows(rq.parse_body(released.where(F.col("route") == rq.BOOKING), rq.BOOKING))
-    admits = admits.withColumn("reason", F.when(~F.col("body_ok"), F.lit("bad_request")).otherwise(bk.window_reason()))
-    admits = bk.check_booking_connector(admits, connectors)
-    admits = admits.withColumn("pre_reason", F.coalesce("reason", "connector_reason"))
-    valid = admits.where(F.col("pre_reason").isNull()).select("req_id", "req_ts", "connector_id", "start_time",
-                                                              "end_time")
-    busy = bk.active_session_ids(valid, sessions).withColumn("_busy", F.lit(True))
-    admit_ev = (admits.join(busy, "req_id", "left")
-                .select("connector_id", F.lit("admit").alias("kind"), "req_id", _us("req_ts").alias("ts_us"),
-                        "user_id", F.lit(None).cast("long").alias("booking_id"),
-                        F.lit(None).cast("long").alias("new_ref"), F.lit(None).cast("long").alias("b_user"),
-                        F.lit(None).cast("string").alias("b_status"), _us("start_time").alias("start_us"),
-                        _us("end_time").alias("end_us"), "pre_reason",
-                        F.coalesce("_busy", F.lit(False)).alias("active_session")))
-    cancels = released.where(F.col("route") == rq.CANCEL).select("req_id", "req_ts", "user_id",
-                                                                 F.col("path_id").alias("target"))
-    state = bookings.select(F.col("id").alias("target"), F.col("connector_id").alias("_conn"),
-                            F.lit(True).alias("_exists"))
-    cancels = cancels.join(state, "target", "left")
-    near = overlap_candidates(
-        valid.select("req_id", "connector_id", F.col("start_time").alias("r_s"), F.col("end_time").alias("r_e")),
-        bk.blocking_bookings(bookings).select(F.col("id").alias("bid"), "connector_id",
-                                              F.col("start_time").alias("b_s"), F.col("end_time").alias("b_e")),
-        "connector_id", "r_s", "r_e", "b_s", "b_e").select(F.col("bid").alias("id")).distinct()
-    named = cancels.where("_exists").select(F.col("target").alias("id")).distinct()
-    existing = (bookings.join(near.unionByName(named).distinct(), "id", "left_semi")
-                .select("connector_id", F.lit("existing").alias("kind"), F.lit(None).cast("long").alias("req_id"),
-                        F.lit(None).cast("long").alias("ts_us"), F.lit(None).cast("long").alias("user_id"),
-                        F.col("id").alias("booking_id"), F.lit(None).cast("long").alias("new_ref"),
-                        F.col("user_id").alias("b_user"), F.col("status").alias("b_status"),
-                        _us("start_time").alias("start_us"), _us("end_time").alias("end_us"),
-                        F.lit(None).cast("string").alias("pre_reason"), F.lit(None).cast("boolean").alias("active_session")))
-    base = bookings.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id"))
-    spark = released.sparkSession
-    unknown = materialize(cancels.where(F.col("_exists").isNull()).select("req_id", "target"))
-    needs_routing = not unknown.isEmpty()
-    # Cancellations naming a booking admitted in this release: (req_id, admitting req_id, connector).
-    routing: set = set()
-    decided = ids = None
-    for _ in range(max_rounds):
-        routed = spark.createDataFrame(sorted(routing), "req_id long, _ref long, _rconn long")
-        cancel_ev = (cancels.join(routed, "req_id", "left")
-                     .select(F.coalesce("_conn", "_rconn").alias("connector_id"), F.lit("cancel").alias("kind"),
-                             "req_id", _us("req_ts").alias("ts_us"), "user_id", F.col("target").alias("booking_id"),
-                             F.col("_ref").alias("new_ref"), F.lit(None).cast("long").alias("b_user"),
-                             F.lit(None).cast("string").alias("b_status"),
-                             F.lit(None).cast("long").alias("start_us"), F.lit(None).cast("long").alias("end_us"),
-                             F.lit(None).cast("string").alias("pre_reason"),
-                             F.lit(None).cast("boolean").alias("active_session")))
-        events = existing.unionByName(admit_ev).unionByName(cancel_ev).select(*BOOKING_EVENTS.fieldNames())
-        decided = materialize(events.groupBy("connector_id").applyInPandas(decide_connector_bookings, BOOKING_OUTPUT))
-        admitted = (decided.where((F.col("kind") == "admit") & F.col("reason").isNull())
-                    .join(admits.select("req_id", "req_ts", "connector_id"), "req_id"))
-        ids = materialize(assign_ids(admitted.select("req_id", "req_ts", "connector_id"), base, id_col="booking_id"))
-        if not needs_routing:
-            break
-        hits = {tuple(r) for r in unknown.join(
-            ids.select(F.col("booking_id").alias("target"), F.col("req_id").alias("_ref"),
-                       F.col("connector_id").alias("_rconn")), "target").select("req_id", "_ref", "_rconn").collect()}
-        if hits == routing:
-            break
-        routing = hits
-    new_ids = ids.select(F.col("req_id").alias("_rid"), F.col("booking_id").alias("_new_id"))
-    outcomes = (decided.join(new_ids, decided["req_id"] == new_ids["_rid"], "left")
-                .select("req_id", "reason", F.when(F.col("kind") == "admit", F.col("_new_id")).alias("booking_id")))
-    cancelled_new = decided.where((F.col("kind") == "cancel") & F.col("reason").isNull() & F.col("new_ref").isNotNull()) \
-        .select(F.col("new_ref").alias("_rid"), F.lit(True).alias("_gone"))
-    won = (admits.join(new_ids, admits["req_id"] == new_ids["_rid"]).join(cancelled_new, "_rid", "left"))
+def decide_bookings(calls: DataFrame, bookings: DataFrame, sessions: DataFrame, connectors: DataFrame) -> dict[str, DataFrame]:
+    """Apply booking and cancel calls together, one at a time in request order.
+
+    Returns ``outcomes`` and the new and cancelled rows of ``bookings``.
+    """
+    asked = bk.parse_windows(rq.parse_body(calls.where(F.col("route") == rq.BOOKING), rq.BOOKING))
+    asked = bk.check_booking_connector(asked, connectors).withColumn("refused", F.coalesce(
+        F.when(~F.col("body_ok"), F.lit("bad_request")).otherwise(bk.window_reason()), F.col("connector_reason")))
+    asked = materialize(asked)
+    valid = asked.where("refused IS NULL")
+    busy = bk.active_session_ids(valid, sessions).withColumn("reason", F.lit("active_session"))
+    known = bookings.select(F.col("id").alias("path_id"), "connector_id", F.lit(True).alias("known"))
+    cancels = materialize(calls.where(F.col("route") == rq.CANCEL).select("req_id", "req_ts", "user_id", "path_id")
+                          .join(known, "path_id", "left"))
+    wanted = with_days(valid.select("connector_id", "start_time", "end_time"), "start_time", "end_time", "_").select("connector_id", "_day")
+    near = (with_days(bk.blocking_bookings(bookings), "start_time", "end_time", "_")
+            .join(wanted, ["connector_id", "_day"], "left_semi").select("id"))
+    needed = near.unionByName(cancels.where("known").select(F.col("path_id").alias("id")))
+    state = (bookings.join(needed, "id", "left_semi")
+             .select("connector_id", F.lit("booking").alias("kind"), F.col("id").alias("row_id"), "user_id", "status",
+                     _us("start_time").alias("began"), _us("end_time").alias("ended")))
+    admits = valid.join(busy, "req_id", "left").select(
+        "connector_id", F.lit("admit").alias("kind"), _us("req_ts").alias("at"), "req_id", "user_id",
+        _us("start_time").alias("began"), _us("end_time").alias("ended"), "reason")
+    cancel_rows = cancels.select("connector_id", F.lit("cancel").alias("kind"), _us("req_ts").alias("at"), "req_id", "user_id",
+                                 F.col("path_id").alias("row_id"), "known")
+    strays = cancel_rows.where("known IS NULL").drop("known", "connector_id")
+    fixed = materialize(state.unionByName(admits, allowMissingColumns=True)
+                        .unionByName(cancel_rows.where("known").drop("known"), allowMissingColumns=True))
+
+    def decide(routes: DataFrame | None) -> DataFrame:
+        rows = fixed if routes is None else fixed.unionByName(strays.join(routes, "req_id"), allowMissingColumns=True)
+        return decide_in_order(rows, Calendar)
+
+    decided, ids = releases.settle(decide, strays.select("req_id", F.col("row_id").alias("path_id")), bookings)
+    answers = decided.select("req_id", "reason", F.lit(True).alias("answered"))
+    admitted = ids.withColumnRenamed("ref", "req_id")
+    asked = asked.join(answers, "req_id", "left").join(admitted, "req_id", "left")
+    cancelled = cancels.join(answers, "req_id", "left").withColumn(
+        "reason", F.when(F.col("answered").isNull(), F.lit("not_cancellable")).otherwise(F.col("reason")))
+    outcomes = (asked.select("req_id", F.coalesce("refused", "reason").alias("reason"), F.col("new_id").alias("booking_id"))
+                .unionByName(cancelled.select("req_id", "reason", F.lit(None).cast("long").alias("booking_id"))))
+    won = asked.where("new_id IS NOT NULL")
     prices = bk.snapshot_prices(won.select("req_id", "req_ts", "connector_id"), connectors).drop("req_ts")
-    new_rows = (won.join(prices, "req_id")
-                .select(F.col("_new_id").alias("id"), "user_id", "vehicle_id", "station_id", "connector_id",
-                        F.when(F.col("_gone").isNotNull(), F.lit("cancelled")).otherwise(F.lit("confirmed")).alias("status"),
-                        "start_time", "end_time", bk.snapshot_json(False).alias("pricing_snapshot"),
-                        F.col("req_ts").alias("created_at"), F.col("req_ts").alias("updated_at")))
-    gone = (decided.where((F.col("kind") == "cancel") & F.col("reason").isNull() & F.col("new_ref").isNull())
-            .join(cancels.select("req_id", "req_ts"), "req_id")
-            .select(F.col("booking_id").alias("id"), F.col("req_ts").alias("_ts")))
-    updated = (bookings.join(gone, "id", "left")
-               .withColumn("status", F.when(F.col("_ts").isNotNull(), F.lit("cancelled")).otherwise(F.col("status")))
-               .withColumn("updated_at", F.coalesce("_ts", "updated_at")).drop("_ts")
-               .unionByName(new_rows))
-    return {"outcomes": outcomes, "bookings": updated}
-
-
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, tables: dict[str, DataFrame],
-                  lateness_minutes: int = LATENESS_MINUTES) -> None:
-    """Buffer one micro-batch, release what the watermark has passed, decide it and commit the new state."""
-    prior = [b for b in _committed(spark, root) if b < batch_id]
-    if prior:
-        last = prior[-1]
-        meta = _read_meta(spark, root, last)
-        bookings = spark.read.parquet(f"{root}/state/{last}/bookings")
-        pending = spark.read.schema(TABLES["api_requests"]).parquet(f"{root}/state/{last}/pending")
-    else:
-        meta = {"max_ts_us": None}
-        bookings, pending = tables["bookings"], None
-    fresh = batch.select(*TABLES["api_requests"].fieldNames())
-    top = fresh.agg(F.max(_us("req_ts"))).first()[0]
-    calls = fresh.where(F.col("route").isin(ROUTES))
-    buffered = calls if pending is None else pending.unionByName(calls)
-    if meta["max_ts_us"] is None:
-        release_below = None
-    else:
-        release_below = meta["max_ts_us"] - lateness_minutes * 60 * 1_000_000
-    folder = f"{root}/state/{batch_id}"
-    if release_below is not None:
-        released = buffered.where(_us("req_ts") < F.lit(release_below))
-        keep = buffered.where(_us("req_ts") >= F.lit(release_below))
-        result = decide_release(released, bookings, tables["sessions"], tables["connectors"])
-        result["outcomes"].write.mode("overwrite").parquet(f"{root}/out/batch_id={batch_id}")
-        result["bookings"].write.mode("overwrite").parquet(f"{folder}/bookings")
-    else:
-        keep = buffered
-        bookings.write.mode("overwrite").parquet(f"{folder}/bookings")
-    keep.write.mode("overwrite").parquet(f"{folder}/pending")
-    seen = [v for v in (meta["max_ts_us"], top) if v is not None]
-    _write_meta(spark, root, batch_id, {"max_ts_us": max(seen) if seen else None})
+    new = (won.join(prices, "req_id")
+           .select(F.col("new_id").alias("id"), "user_id", "vehicle_id", "station_id", "connector_id",
+                   F.lit("confirmed").alias("status"), "start_time", "end_time", bk.snapshot_json(False).alias("pricing_snapshot"),
+                   F.col("req_ts").alias("created_at"), F.col("req_ts").alias("updated_at")))
+    gone = cancelled.where("reason IS NULL").select(F.col("path_id").alias("id"), F.lit("cancelled").alias("status"), "req_ts", "req_id")
+    columns = TABLES["bookings"].fieldNames()
+    freed = releases.last_status(bookings.select(columns).unionByName(new.select(columns)), gone)
+    return {"outcomes": outcomes,
+            "bookings": new.select(columns).join(gone.select("id"), "id", "left_anti").unionByName(freed)}
 
 
 def run_booking_stream(spark: SparkSession, source: str, tables: dict[str, DataFrame], root: str,
-                       lateness_minutes: int = LATENESS_MINUTES, max_files_per_trigger: int = 1) -> dict:
-    """Run the stream over ``source`` to its end; returns the count of rows dropped as late."""
-    log = (spark.readStream.schema(TABLES["api_requests"]).option("maxFilesPerTrigger", max_files_per_trigger)
-           .parquet(source)
-           .withColumn("event_ts", F.col("req_ts").cast("timestamp"))
-           .withWatermark("event_ts", f"{lateness_minutes} minutes")
-           .dropDuplicates(["req_id", "event_ts"]))
+                       lateness: str = releases.LATENESS, max_files_per_trigger: int = 1) -> dict:
+    """Run the stream to the end of ``source``; returns the number of calls dropped as late.
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, root, tables, lateness_minutes)
+    Outcomes and changed bookings are written under ``root``; a later run there resumes.
+    """
+    def step(calls: DataFrame, number: int) -> dict[str, DataFrame]:
+        bookings = releases.as_of(tables["bookings"], root, "bookings", number)
+        return decide_bookings(calls, bookings, tables["sessions"], tables["connectors"])
 
-    query = (log.writeStream.foreachBatch(step).option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    return {"late": run_to_end(query)}
+    calls = releases.calls_in_order(spark, source, ROUTES, lateness, max_files_per_trigger)
+    return releases.run_releases(calls, step, root, {"outcomes": OUTCOMES, "bookings": TABLES["bookings"]})
 
 
 def booking_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/out").select("req_id", "reason", "booking_id")
+    """``req_id, reason, booking_id`` of every released call."""
+    return releases.recorded(spark, root, "outcomes", OUTCOMES).drop("release")

@@ -1,141 +1,120 @@
 """Session starts and stops over the request log read as a stream.
 
-Events are grouped by connector (a stop by its session's connector) and kept
-in that connector's state until the watermark (the largest request time seen,
-less the allowed lateness) has passed them; they are then applied one at a time
-in request order. Every request released in a micro-batch is older than any
-request that can still arrive, so the released batches are in global request
-order, and new session ids are numbered per micro-batch above the largest id
-given out so far. Idempotency keys are matched within the connector.
-
-A request is late, and dropped, when its time is below the watermark that
-Spark uses for late rows of chained stateful operators (that of the previous
-micro-batch); the count of dropped rows is reported. A final event with a
-far-future request time, on a route the job ignores, moves the watermark past
-everything and releases the buffers.
+Each release of calls (see :mod:`wattline.streaming.releases`) is decided connector by
+connector in request order, against the tables as earlier releases left them. A stop may name
+any session, also one that started earlier in the stream or in the same release. Idempotency
+keys are matched within the connector.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wattline.functions.ordering import assign_ids
+from wattline.operators import sessions as ss
+from wattline.session import materialize
 from wattline.sources import requests as rq
 from wattline.sources.schemas import TABLES
 from wattline.sources.tables import decode_price_snapshot
-from wattline.streaming.progress import run_to_end
-from wattline.streaming.state import SESSION_OUTPUT, SESSION_STATE, connector_session_events
+from wattline.streaming import releases
+from wattline.streaming.folds import Charging, decide_in_order
 
-LATENESS = "10 minutes"
+ROUTES = [rq.START, rq.STOP]
+OUTCOMES = T.StructType([T.StructField("req_id", T.LongType()), T.StructField("reason", T.StringType()),
+                         T.StructField("session_id", T.LongType()), T.StructField("total_amount", T.DecimalType(10, 2))])
+CHANGED = ("sessions", "connectors", "bookings")
 
 
-def _us(c):
+def _us(c: str):
     return F.unix_micros(F.col(c).cast("timestamp"))
 
 
-def session_events(spark: SparkSession, source: str, sessions: DataFrame, bookings: DataFrame,
-                   connectors: DataFrame, lateness: str = LATENESS, max_files_per_trigger: int = 1) -> DataFrame:
-    """The start and stop calls of the stream, de-duplicated within the watermark and enriched.
+def decide_sessions(calls: DataFrame, sessions: DataFrame, bookings: DataFrame, connectors: DataFrame) -> dict[str, DataFrame]:
+    """Apply start and stop calls together, one at a time in request order.
 
-    Each event carries what its connector's rules need from the static tables:
-    the session being stopped, the booking being used, the connector's status
-    and prices, and the connector's snapshot of active sessions for the first
-    event that creates its state.
+    Returns ``outcomes`` and the changed rows of ``sessions``, ``connectors`` and ``bookings``.
     """
-    log = (spark.readStream.schema(TABLES["api_requests"]).option("maxFilesPerTrigger", max_files_per_trigger)
-           .parquet(source)
-           .withColumn("event_ts", F.col("req_ts").cast("timestamp"))
-           .withWatermark("event_ts", lateness)
-           .dropDuplicates(["req_id", "event_ts"]))
-    starts = rq.parse_body(log.where(F.col("route") == rq.START), rq.START)
-    stops = rq.parse_body(log.where(F.col("route") == rq.STOP), rq.STOP)
-    snap = sessions.select(F.col("id").alias("s_id"), F.col("user_id").alias("s_user"),
-                           F.col("status").alias("s_status"), F.col("connector_id").alias("s_conn"),
-                           _us("start_time").alias("s_start_us"),
-                           *[c.cast("string") if i < 2 else c for i, c in
-                             enumerate(decode_price_snapshot("tariff_snapshot", False)[:2])])
-    snap = snap.withColumnRenamed("price_per_kwh", "s_p").withColumnRenamed("price_per_minute", "s_m")
-    stop_ev = (stops.join(snap, stops["path_id"] == snap["s_id"], "left")
-               .select("req_id", "event_ts", "user_id", F.lit("stop").alias("kind"), "body_ok",
-                       F.col("s_conn").alias("gkey"), F.lit(None).cast("string").alias("idem"),
-                       F.lit(None).cast("long").alias("booking_id"), "energy_kwh", F.col("path_id").alias("target"),
-                       "s_user", "s_status", "s_start_us", "s_p", "s_m"))
-    book = bookings.select(F.col("id").alias("b_id"), F.col("user_id").alias("b_user"),
-                           F.col("status").alias("b_status"), F.col("connector_id").alias("b_conn"),
-                           _us("start_time").alias("b_start_us"), _us("end_time").alias("b_end_us"))
-    # A start naming its caller's booking goes to the booking's connector, so every use of one
-    # booking is decided in one group; the connector mismatch is then checked against the request.
-    owned = F.col("b_id").isNotNull() & (F.col("b_user") == F.col("user_id")) & F.col("b_conn").isNotNull()
-    start_ev = (starts.join(book, starts["booking_id"] == book["b_id"], "left")
-                .select("req_id", "event_ts", "user_id", F.lit("start").alias("kind"), "body_ok",
-                        F.when(owned, F.col("b_conn")).otherwise(F.col("connector_id")).alias("gkey"),
-                        F.col("connector_id").alias("req_conn"), F.col("idempotency_key").alias("idem"), "booking_id",
-                        F.lit(None).cast("double").alias("energy_kwh"), F.lit(None).cast("long").alias("target"),
-                        "b_user", "b_status", "b_conn", "b_start_us", "b_end_us"))
-    events = stop_ev.unionByName(start_ev, allowMissingColumns=True)
-    live = (sessions.where(F.col("status") == "active")
-            .select("connector_id", F.struct(F.col("id").alias("id"), F.col("user_id").alias("user"),
-                                             decode_price_snapshot("tariff_snapshot", True)[4].alias("key"),
-                                             _us("start_time").alias("start")).alias("s"))
-            .groupBy(F.col("connector_id").alias("gkey")).agg(F.to_json(F.collect_list("s")).alias("init_active")))
-    conn = connectors.select(F.col("id").alias("gkey"), F.col("status").alias("init_status"))
-    init = conn.join(live, "gkey", "full")
-    return (events.join(init, events["gkey"].eqNullSafe(init["gkey"]), "left").drop(init["gkey"])
-            .withColumn("ts_us", F.unix_micros("event_ts")))
-
-
-def run_session_stream(spark: SparkSession, source: str, tables: dict[str, DataFrame], sink: str, checkpoint: str,
-                       lateness: str = LATENESS, max_files_per_trigger: int = 1) -> dict:
-    """Run the stream to the end of ``source`` and write one outcome row per released request to ``sink``.
-
-    Returns the number of events dropped as late. Restarting with the same
-    checkpoint resumes after the last committed micro-batch; each batch writes
-    its own folder, so a replayed batch overwrites rather than duplicates.
+    starts = ss.check_start_booking(rq.parse_body(calls.where(F.col("route") == rq.START), rq.START), bookings)
+    place = connectors.select(F.col("id").alias("connector_id"), F.col("station_id").alias("_cstation"))
+    starts = materialize(starts.join(place, "connector_id", "left"))
+    energy = F.col("energy_kwh")
+    stops = (rq.parse_body(calls.where(F.col("route") == rq.STOP), rq.STOP)
+             .withColumn("usable", F.coalesce(~F.isnan(energy) & energy.between(0, ss.MAX_ENERGY_KWH), F.lit(False))))
+    known = sessions.select(F.col("id").alias("path_id"), "connector_id", F.lit(True).alias("known"))
+    stops = materialize(stops.join(known, "path_id", "left"))
+    named = stops.where("known").select(F.col("path_id").alias("id"))
+    touched = starts.select("connector_id").unionByName(stops.select("connector_id")).where("connector_id IS NOT NULL").distinct()
+    live = sessions.where("status = 'active'").join(starts.where("idempotency_key <> ''").select("connector_id"), "connector_id", "left_semi")
+    rows = [connectors.join(touched.select(F.col("connector_id").alias("id")), "id", "left_semi")
+            .select(F.col("id").alias("connector_id"), F.lit("connector").alias("kind"), "status")]
+    rows += [part.select("connector_id", F.lit("session").alias("kind"), F.col("id").alias("row_id"), "user_id", "status",
+                         _us("start_time").alias("began"), decode_price_snapshot("tariff_snapshot", True)[4].alias("key"))
+             for part in (live, sessions.join(named, "id", "left_semi"))]
+    rows.append(starts.where("body_ok").select(
+        "connector_id", F.lit("start").alias("kind"), _us("req_ts").alias("at"), "req_id", "user_id", "booking_id",
+        F.col("idempotency_key").alias("key"), F.col("booking_reason").alias("reason")))
+    stop_rows = stops.where("usable").select("connector_id", F.lit("stop").alias("kind"), _us("req_ts").alias("at"), "req_id",
+                                             "user_id", F.col("path_id").alias("row_id"), "known")
+    rows.append(stop_rows.where("known").drop("known"))
+    fixed = rows[0]
+    for part in rows[1:]:
+        fixed = fixed.unionByName(part, allowMissingColumns=True)
+    fixed = materialize(fixed)
+    strays = stop_rows.where("known IS NULL").drop("known", "connector_id")
+
+    def decide(routes: DataFrame | None) -> DataFrame:
+        routed = [] if routes is None else [strays.join(routes, "req_id")]
+        return decide_in_order(fixed if not routed else fixed.unionByName(routed[0], allowMissingColumns=True), Charging)
+
+    decided, ids = releases.settle(decide, strays.select("req_id", F.col("row_id").alias("path_id")), sessions)
+    answers = materialize(decided.join(ids, "ref", "left").select("req_id", "reason", "creates", F.coalesce("found_id", "new_id").alias("session_id")))
+
+    started = starts.join(answers, "req_id", "left").withColumn("reason", F.when(~F.col("body_ok"), F.lit("bad_request")).otherwise(F.col("reason")))
+    won = started.where("creates")
+    # A booking can be used on its own connector only; calls for another one learn of it here.
+    uses = won.where("booking_id IS NOT NULL").select("booking_id", F.struct("req_ts", "req_id").alias("used"))
+    spent = (F.col("reason") == "connector_mismatch") & (F.col("used") < F.struct("req_ts", "req_id"))
+    start_outcomes = started.join(uses, "booking_id", "left").select(
+        "req_id", F.when(spent, F.lit("booking_not_active")).otherwise(F.col("reason")).alias("reason"), "session_id",
+        F.lit(None).cast("decimal(10,2)").alias("total_amount"))
+
+    new = materialize(ss.session_rows(won, connectors).select(TABLES["sessions"].fieldNames()))
+    after = sessions.join(named, "id", "left_semi").unionByName(new)
+    answered = answers.select("req_id", "reason", F.lit(True).alias("answered"))
+    ended = stops.drop("connector_id", "known").join(answered, "req_id", "left").withColumn(
+        "reason", F.when(~F.col("usable"), F.lit("bad_energy")).when(F.col("answered").isNull(), F.lit("not_found"))
+        .otherwise(F.col("reason")))
+    accepted = materialize(ss.rate(ss.validate_stops(ended.where("reason IS NULL"), after)))
+    stop_outcomes = ended.join(accepted.select("req_id", "total_amount"), "req_id", "left").select(
+        "req_id", "reason", F.col("path_id").alias("session_id"), "total_amount")
+
+    def events(of: str, started_as: str, stopped_as: str) -> DataFrame:
+        return (won.select(F.col(of).alias("id"), F.lit(started_as).alias("status"), "req_ts", "req_id")
+                .unionByName(accepted.select(F.col(of).alias("id"), F.lit(stopped_as).alias("status"), "req_ts", "req_id")))
+
+    closed = ss.close_sessions(after, accepted)
+    changed = accepted.select(F.col("session_id").alias("id")).unionByName(new.select("id"))
+    return {"outcomes": start_outcomes.unionByName(stop_outcomes),
+            "sessions": closed.join(changed, "id", "left_semi"),
+            "connectors": releases.last_status(connectors, events("connector_id", "in_use", "available")),
+            "bookings": releases.last_status(bookings, events("booking_id", "in_progress", "completed"))}
+
+
+def run_session_stream(spark: SparkSession, source: str, tables: dict[str, DataFrame], root: str,
+                       lateness: str = releases.LATENESS, max_files_per_trigger: int = 1) -> dict:
+    """Run the stream to the end of ``source``; returns the number of calls dropped as late.
+
+    Outcomes and changed rows are written under ``root``; a later run there resumes.
     """
-    events = session_events(spark, source, tables["sessions"], tables["bookings"], tables["connectors"], lateness,
-                            max_files_per_trigger)
-    decided = events.groupBy("gkey").applyInPandasWithState(
-        connector_session_events, SESSION_OUTPUT, SESSION_STATE, "append", "EventTimeTimeout")
-    base = tables["sessions"].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        number_batch(spark, batch, batch_id, sink, base)
-        batch.unpersist()
-
-    query = (decided.writeStream.outputMode("append").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return {"late": run_to_end(query)}
-
-
-def _done_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
-    # every micro-batch writes its folder, so only the first one has none before it
-    return spark.read.parquet(sink).where(F.col("batch_id") < batch_id) if batch_id else None
-
-
-def number_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink: str, base: int) -> None:
-    """Give the sessions started in one released batch their ids and resolve replays of them."""
-    prior = _done_batches(spark, sink, batch_id)
-    high = base
-    known = None
-    if prior is not None:
-        high = max(base, prior.agg(F.max("session_id")).first()[0] or 0)
-        known = prior.where((F.col("kind") == "start") & F.col("reason").isNull()).select(
-            F.col("req_id").alias("ref"), F.col("session_id").alias("_sid"))
-    started = (batch.where((F.col("kind") == "start") & F.col("reason").isNull())
-               .select("req_id", F.timestamp_micros("ts_us").alias("req_ts")))
-    floor = spark.createDataFrame([(int(high),)], "id long")
-    new = assign_ids(started, floor, id_col="_sid").select(F.col("req_id").alias("ref"), "_sid")
-    ids = new if known is None else known.unionByName(new)
-    out = (batch.join(ids, "ref", "left")
-           .select("req_id", "kind", "reason",
-                   F.when(F.col("ref_is_new"), F.col("_sid")).otherwise(F.col("session_id")).alias("session_id"),
-                   F.col("total").cast("decimal(10,2)").alias("total_amount"), "ts_us",
-                   F.lit(batch_id).cast("long").alias("batch_id")))
-    out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
-
-def session_outcomes(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select("req_id", "reason", "session_id", "total_amount")
+    def step(calls: DataFrame, number: int) -> dict[str, DataFrame]:
+        now = {name: releases.as_of(tables[name], root, name, number) for name in CHANGED}
+        return decide_sessions(calls, **now)
 
+    calls = releases.calls_in_order(spark, source, ROUTES, lateness, max_files_per_trigger)
+    return releases.run_releases(calls, step, root, {"outcomes": OUTCOMES, **{name: TABLES[name] for name in CHANGED}})
+
+
+def session_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """``req_id, reason, session_id, total_amount`` of every released call."""
+    return releases.recorded(spark, root, "outcomes", OUTCOMES).drop("release")

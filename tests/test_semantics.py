@@ -267,3 +267,28 @@ def test_worldwide_radius_needs_few_stations(spark):
         assert [got.get(i, {}).get(n + 1) for n in range(len(want))] == want and len(got.get(i, {})) == len(want)
     narrowed = stations.certain_radius(frame, stations.located_stations(table)).where("k = 1 AND radius_km > 19000").count()
     assert narrowed == 0
+
+
+def test_crowded_places_are_searched_no_farther_than_needed(spark):
+    # made-up town of 900 stations within some 10 km, 300 more at one address, and pairs equally far from a probe
+    rng = random.Random(3)
+    points = [(round(50 + rng.random() / 10, 5), round(8 + rng.random() / 10, 5)) for _ in range(900)]
+    points += [(50.05, 8.05)] * 300 + [(50.5, 8.5 + x) for x in (-0.25, 0.25) for _ in range(5)]
+    table = _stations(spark, points)
+    probes = [(i, 50 + rng.random() / 10, 8 + rng.random() / 10, 100.0, rng.choice([1, 5, 50, 200])) for i in range(40)]
+    probes += [(40, 50.05, 8.05, 25.0, 200), (41, 50.5, 8.5, 20.0, 7)]
+    frame = spark.createDataFrame(probes, "req_id long, lat double, lng double, radius_km double, k int")
+    located = stations.located_stations(table)
+    far = geo.distance_km(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng"))
+    pairs = frame.crossJoin(located).withColumn("d", far).where("d < radius_km")
+    want = {}
+    for r in sorted(pairs.collect(), key=lambda r: (r.req_id, r.d, r.station_id)):
+        if len(want.setdefault(r.req_id, [])) < r.k:
+            want[r.req_id].append((r.station_id, r.d))
+    got = {}
+    for r in sorted(stations.nearby_join(frame, table).collect(), key=lambda r: (r.req_id, r.rank)):
+        got.setdefault(r.req_id, []).append((r.station_id, r.distance_km))
+    assert got == want
+    placed = stations.placed_sites(located)
+    cut = stations.crowded_radius(frame, placed).where("req_id < 40 AND k <= 5").agg(F.max("radius_km")).first()[0]
+    assert cut < 10

@@ -41,16 +41,17 @@ def decide_sessions(calls: DataFrame, sessions: DataFrame, bookings: DataFrame,
     energy = F.col("energy_kwh")
     stops = (rq.parse_body(calls.where(F.col("route") == rq.STOP), rq.STOP)
              .withColumn("usable", F.coalesce(~F.isnan(energy) & energy.between(0, ss.MAX_ENERGY_KWH), F.lit(False))))
-    known = sessions.select(F.col("id").alias("path_id"), "connector_id", F.lit(True).alias("known"))
+    # The table may be far larger than a release, so the sessions that it stops are looked up once.
+    named = materialize(sessions.join(stops.select(F.col("path_id").alias("id")), "id", "left_semi"))
+    known = named.select(F.col("id").alias("path_id"), "connector_id", F.lit(True).alias("known"))
     stops = materialize(stops.join(known, "path_id", "left"))
-    named = stops.where("known").select(F.col("path_id").alias("id"))
     touched = starts.select("connector_id").unionByName(stops.select("connector_id")).where("connector_id IS NOT NULL").distinct()
     live = sessions.where("status = 'active'").join(starts.where("idempotency_key <> ''").select("connector_id"), "connector_id", "left_semi")
     rows = [connectors.join(touched.select(F.col("connector_id").alias("id")), "id", "left_semi")
             .select(F.col("id").alias("connector_id"), F.lit("connector").alias("kind"), "status")]
     rows += [part.select("connector_id", F.lit("session").alias("kind"), F.col("id").alias("row_id"), "user_id", "status",
                          _us("start_time").alias("began"), decode_price_snapshot("tariff_snapshot", True)[4].alias("key"))
-             for part in (live, sessions.join(named, "id", "left_semi"))]
+             for part in (live, named)]
     rows.append(starts.where("body_ok").select(
         "connector_id", F.lit("start").alias("kind"), _us("req_ts").alias("at"), "req_id", "user_id", "booking_id",
         F.col("idempotency_key").alias("key"), F.col("booking_reason").alias("reason")))
@@ -80,7 +81,7 @@ def decide_sessions(calls: DataFrame, sessions: DataFrame, bookings: DataFrame,
         F.lit(None).cast("decimal(10,2)").alias("total_amount"))
 
     new = materialize(ss.session_rows(won, connectors).select(TABLES["sessions"].fieldNames()))
-    after = sessions.join(named, "id", "left_semi").unionByName(new)
+    after = named.select(TABLES["sessions"].fieldNames()).unionByName(new)
     answered = answers.select("req_id", "reason", F.lit(True).alias("answered"))
     ended = stops.drop("connector_id", "known").join(answered, "req_id", "left").withColumn(
         "reason", F.when(~F.col("usable"), F.lit("bad_energy")).when(F.col("answered").isNull(), F.lit("not_found"))

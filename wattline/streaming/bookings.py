@@ -40,14 +40,16 @@ def decide_bookings(calls: DataFrame, bookings: DataFrame, sessions: DataFrame,
     asked = materialize(asked)
     valid = asked.where("refused IS NULL")
     busy = bk.active_session_ids(valid, sessions).withColumn("reason", F.lit("active_session"))
-    known = bookings.select(F.col("id").alias("path_id"), "connector_id", F.lit(True).alias("known"))
-    cancels = materialize(calls.where(F.col("route") == rq.CANCEL).select("req_id", "req_ts", "user_id", "path_id")
-                          .join(known, "path_id", "left"))
+    cancels = calls.where(F.col("route") == rq.CANCEL).select("req_id", "req_ts", "user_id", "path_id")
+    # The table may be far larger than a release, so the bookings that it cancels are looked up once.
+    named = materialize(bookings.join(cancels.select(F.col("path_id").alias("id")), "id", "left_semi"))
+    known = named.select(F.col("id").alias("path_id"), "connector_id", F.lit(True).alias("known"))
+    cancels = materialize(cancels.join(known, "path_id", "left"))
     wanted = with_days(valid.select("connector_id", "start_time", "end_time"), "start_time", "end_time", "_").select("connector_id", "_day")
     near = (with_days(bk.blocking_bookings(bookings), "start_time", "end_time", "_")
-            .join(wanted, ["connector_id", "_day"], "left_semi").select("id"))
-    needed = near.unionByName(cancels.where("known").select(F.col("path_id").alias("id")))
-    state = (bookings.join(needed, "id", "left_semi")
+            .join(wanted, ["connector_id", "_day"], "left_semi"))
+    columns = TABLES["bookings"].fieldNames()
+    state = (near.select(columns).unionByName(named.select(columns)).dropDuplicates(["id"])
              .select("connector_id", F.lit("booking").alias("kind"), F.col("id").alias("row_id"), "user_id", "status",
                      _us("start_time").alias("began"), _us("end_time").alias("ended")))
     admits = valid.join(busy, "req_id", "left").select(
@@ -78,8 +80,7 @@ def decide_bookings(calls: DataFrame, bookings: DataFrame, sessions: DataFrame,
                    F.lit("confirmed").alias("status"), "start_time", "end_time", bk.snapshot_json(False).alias("pricing_snapshot"),
                    F.col("req_ts").alias("created_at"), F.col("req_ts").alias("updated_at")))
     gone = cancelled.where("reason IS NULL").select(F.col("path_id").alias("id"), F.lit("cancelled").alias("status"), "req_ts", "req_id")
-    columns = TABLES["bookings"].fieldNames()
-    freed = releases.last_status(bookings.select(columns).unionByName(new.select(columns)), gone)
+    freed = releases.last_status(named.select(columns).unionByName(new.select(columns)), gone)
     return {"outcomes": outcomes,
             "bookings": new.select(columns).join(gone.select("id"), "id", "left_anti").unionByName(freed)}
 
